@@ -1,0 +1,9 @@
+"""No streaming operators.
+
+The health reports are a full recompute over one snapshot of the inventory
+and the tracker: every metric is judged against a single as-of day, and the
+"last 12 months" of the compliance figures is a plain filter on that snapshot,
+not an event-time window. There is no watermark, late data or state to keep,
+so the reports are built as batch jobs (:mod:`catalog_pulse.plans`) that a
+scheduler reruns; each rerun replaces the published tables.
+"""
