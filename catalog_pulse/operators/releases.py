@@ -132,14 +132,15 @@ def deduped_tracker(tracker: DataFrame, statuses: Sequence[str] = KEPT_STATUSES)
     )
 
 
-# Inventory columns a tracker row picks up from its matched asset.
-INVENTORY_MATCH = (
-    F.col("uid"),
-    F.col("type"),
-    F.col("datasetinformation_agency").alias("inventory_agency"),
-    F.col("update_automation").alias("inventory_automation"),
-    F.col("update_updatefrequency").alias("inventory_frequency"),
-)
+def inventory_match_columns() -> list[Column]:
+    """Inventory columns a tracker row picks up from its matched asset."""
+    return [
+        F.col("uid"),
+        F.col("type"),
+        F.col("datasetinformation_agency").alias("inventory_agency"),
+        F.col("update_automation").alias("inventory_automation"),
+        F.col("update_updatefrequency").alias("inventory_frequency"),
+    ]
 
 
 def enrich_tracker(tracker: DataFrame, inventory: DataFrame, key: str = "u_id") -> DataFrame:
@@ -148,7 +149,7 @@ def enrich_tracker(tracker: DataFrame, inventory: DataFrame, key: str = "u_id")
     A left join on ``key = uid``; a null key never matches. Rows without a key
     skip the join and get null inventory columns.
     """
-    matched = inventory.select(*INVENTORY_MATCH)
+    matched = inventory.select(*inventory_match_columns())
     keyed = tracker.where(F.col(key).isNotNull()).join(
         matched, F.col(key) == F.col("uid"), "left"
     )

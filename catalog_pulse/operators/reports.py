@@ -105,7 +105,14 @@ def _metric_aggs() -> list:
 def report_citywide(scored_assets: DataFrame, releases: DataFrame) -> DataFrame:
     """One-row catalog summary; releases without an agency count here."""
     facts = _asset_facts(scored_assets).unionByName(_release_facts(releases))
-    return facts.agg(*_metric_aggs()).select(F.lit("Citywide").alias("scope"), "*")
+    return facts.agg(*_metric_aggs()).select(
+        F.lit("Citywide").alias("scope"),
+        "number_of_rows",
+        "number_of_datasets",
+        "pct_updated_on_time",
+        "pct_released_on_time",
+        "overdue_releases",
+    )
 
 
 def report_agency(scored_assets: DataFrame, releases: DataFrame) -> DataFrame:

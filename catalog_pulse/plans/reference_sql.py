@@ -1,0 +1,570 @@
+"""DuckDB SQL stating what each job returns, used to test the Spark jobs.
+
+Each constant is one SELECT over views named ``asset_inventory``,
+``release_plan`` and ``cadence_policy``, written independently of the Spark
+code: it spells out the rules from scratch (membership lists as ``IN``
+subqueries, outer joins, ``row_number`` windows) so that a mistake in the
+operators does not repeat itself here. Strict date parsing raises through
+DuckDB's ``error()`` as the Spark jobs fail on the same text.
+"""
+
+from __future__ import annotations
+
+from catalog_pulse.config import (
+    COUNTED_TYPES,
+    DATE_REPAIRS,
+    DEFAULT_AS_OF,
+    DEFAULT_THRESHOLD_HOURS,
+    GRACE_DAYS,
+    KEPT_STATUSES,
+    MISSING_AGENCY,
+    RUN_DATE_LABEL,
+    SCHEDULED,
+    SOURCE_LABELS,
+    WINDOW_DAYS,
+)
+
+import datetime as _dt
+
+
+def _quote(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _in_list(values) -> str:
+    return "(" + ", ".join(_quote(v) for v in values) + ")"
+
+
+AS_OF = DEFAULT_AS_OF.isoformat()
+WINDOW_START = (DEFAULT_AS_OF - _dt.timedelta(days=WINDOW_DAYS)).isoformat()
+ISO_RE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?"
+
+
+def iso_ts(expr: str) -> str:
+    """ISO text as TIMESTAMP, else NULL."""
+    return f"(CASE WHEN regexp_full_match({expr}, '{ISO_RE}') THEN try_cast({expr} AS TIMESTAMP) END)"
+
+
+def strict_ts(expr: str) -> str:
+    """ISO text as TIMESTAMP; NULL and '' give NULL, anything else raises."""
+    return (
+        f"(CASE WHEN {expr} IS NULL OR {expr} = '' THEN NULL::TIMESTAMP "
+        f"WHEN {iso_ts(expr)} IS NOT NULL THEN {iso_ts(expr)} "
+        f"ELSE error('unparseable date: ' || {expr}) END)"
+    )
+
+
+def repaired(expr: str) -> str:
+    out = expr
+    for bad, good in DATE_REPAIRS.items():
+        out = f"(CASE WHEN {expr} = {_quote(bad)} THEN {_quote(good)} ELSE {out} END)"
+    return out
+
+
+def lenient_date(expr: str) -> str:
+    """Free-text day: ISO, M/d/yyyy, 'Month d, yyyy', 'Mon d, yyyy'; years 1678-2261."""
+    parsed = (
+        "COALESCE("
+        f"CAST({iso_ts(expr)} AS DATE), "
+        f"CASE WHEN regexp_full_match({expr}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+        f"THEN CAST(try_strptime({expr}, '%m/%d/%Y') AS DATE) END, "
+        f"CASE WHEN regexp_full_match({expr}, '[A-Za-z]+ [0-9]{{1,2}}, [0-9]{{4}}') "
+        f"THEN CAST(COALESCE(try_strptime({expr}, '%B %d, %Y'), try_strptime({expr}, '%b %d, %Y')) AS DATE) END)"
+    )
+    return f"(CASE WHEN year({parsed}) BETWEEN 1678 AND 2261 THEN {parsed} END)"
+
+
+def agency_default(expr: str) -> str:
+    return f"(CASE WHEN {expr} IS NULL OR {expr} = '' THEN {_quote(MISSING_AGENCY)} ELSE {expr} END)"
+
+
+TRACKER_COLS = (
+    "u_id, agency, dataset, dataset_description, release_status, "
+    "original_plan_date, latest_plan_date, release_date, url1"
+)
+INVENTORY_COLS = (
+    "uid, datasetinformation_agency, name, url, update_datemadepublic, update_automation, "
+    "update_updatefrequency, last_data_updated_date, type, row_count, derived_view, parent_uid"
+)
+
+# --- assets -----------------------------------------------------------------
+
+FILTER_ASSET_TYPES_SQL = f"SELECT {INVENTORY_COLS} FROM asset_inventory WHERE type IN {_in_list(COUNTED_TYPES)}"
+
+DROP_DERIVED_ASSETS_SQL = f"""
+WITH typed AS ({FILTER_ASSET_TYPES_SQL}),
+viewed AS (
+  SELECT DISTINCT p.uid FROM typed p JOIN typed d ON d.parent_uid = p.uid WHERE d.derived_view
+)
+SELECT {INVENTORY_COLS} FROM typed
+WHERE parent_uid IS NULL OR parent_uid NOT IN (SELECT uid FROM viewed)
+"""
+
+REPAIR_VALUES_SQL = f"SELECT uid, {repaired('update_datemadepublic')} AS update_datemadepublic FROM asset_inventory"
+
+PARSE_DATES_LENIENT_SQL = (
+    f"SELECT uid, {lenient_date(repaired('update_datemadepublic'))} AS date_made_public FROM asset_inventory"
+)
+
+PARSE_LAST_UPDATED_SQL = (
+    f"SELECT uid, CAST({strict_ts('last_data_updated_date')} AS DATE) AS last_updated FROM asset_inventory"
+)
+
+DEFAULT_AGENCY_SQL = f"SELECT uid, {agency_default('datasetinformation_agency')} AS agency FROM asset_inventory"
+
+ASSET_AGE_SQL = (
+    f"SELECT uid, CAST(date_diff('day', CAST({strict_ts('last_data_updated_date')} AS DATE), "
+    f"DATE '{AS_OF}') AS BIGINT) AS age_days FROM asset_inventory"
+)
+
+CURATED_ASSETS_SQL = f"""
+SELECT uid, {agency_default('datasetinformation_agency')} AS agency, name, url, type,
+  {lenient_date(repaired('update_datemadepublic'))} AS date_made_public,
+  CAST({strict_ts('last_data_updated_date')} AS DATE) AS last_updated,
+  row_count, update_automation, update_updatefrequency
+FROM ({DROP_DERIVED_ASSETS_SQL}) kept
+"""
+
+QUANTITY_BY_AGENCY_SQL = f"""
+SELECT agency, CAST(count(*) AS BIGINT) AS number_of_datasets,
+  CAST(coalesce(sum(row_count), 0) AS BIGINT) AS number_of_rows
+FROM ({CURATED_ASSETS_SQL}) c GROUP BY agency
+"""
+
+TOTAL_QUANTITY_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS number_of_datasets,
+  CAST(coalesce(sum(row_count), 0) AS BIGINT) AS number_of_rows
+FROM ({CURATED_ASSETS_SQL}) c
+"""
+
+# --- freshness --------------------------------------------------------------
+
+
+def accepted_labels(policy: str) -> str:
+    return f"SELECT label FROM cadence_policy WHERE policy = '{policy}' AND rule = 'accept'"
+
+
+def measurable_assets(policy: str) -> str:
+    return (
+        f"SELECT * FROM ({CURATED_ASSETS_SQL}) c "
+        f"WHERE update_updatefrequency IN ({accepted_labels(policy)})"
+    )
+
+
+def scored_freshness(policy: str) -> str:
+    if policy == "prod":
+        fresh = "coalesce(age_days * 24 < threshold_hours, true)"
+    else:
+        fresh = "(coalesce(age_days * 24 < threshold_hours, false) OR update_automation = 'Yes')"
+    return f"""
+SELECT uid, agency, name, update_automation, cadence, last_updated, age_days, threshold_hours,
+  CASE WHEN {fresh} THEN 'Yes' ELSE 'No' END AS fresh
+FROM (
+  SELECT m.*, CAST(coalesce(t.hours, {DEFAULT_THRESHOLD_HOURS}) AS BIGINT) AS threshold_hours,
+    CAST(date_diff('day', m.last_updated, DATE '{AS_OF}') AS BIGINT) AS age_days
+  FROM (SELECT *, trim(update_updatefrequency, ' ') AS cadence FROM ({measurable_assets(policy)}) a) m
+  LEFT JOIN (
+    SELECT label, min(hours) AS hours FROM cadence_policy
+    WHERE policy = '{policy}' AND rule = 'threshold' GROUP BY label
+  ) t ON t.label = m.cadence
+) s
+"""
+
+
+FILTER_MEASURABLE_FREQUENCY_SQL = f"""
+SELECT uid, agency, name, url, type, date_made_public, last_updated, row_count,
+  update_automation, update_updatefrequency
+FROM ({measurable_assets('prod')}) m
+"""
+
+SCORED_FRESHNESS_SQL = scored_freshness("prod")
+SCORED_FRESHNESS_DEV_SQL = scored_freshness("dev")
+
+FREQUENCY_THRESHOLD_SQL = f"SELECT uid, cadence, threshold_hours FROM ({SCORED_FRESHNESS_SQL}) s"
+
+
+def freshness_by_agency(policy: str) -> str:
+    return f"""
+SELECT agency, CAST(count(*) AS BIGINT) AS measurable,
+  CAST(count(*) FILTER (WHERE fresh = 'Yes') AS BIGINT) AS fresh_count,
+  CAST(count(*) FILTER (WHERE fresh = 'Yes') AS DOUBLE) / count(*) AS pct_updated_on_time
+FROM ({scored_freshness(policy)}) s GROUP BY agency
+"""
+
+
+def total_freshness(policy: str) -> str:
+    return f"""
+SELECT CAST(count(*) AS BIGINT) AS measurable,
+  CAST(count(*) FILTER (WHERE fresh = 'Yes') AS BIGINT) AS fresh_count,
+  CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE fresh = 'Yes') AS DOUBLE) / count(*) END
+    AS pct_updated_on_time
+FROM ({scored_freshness(policy)}) s
+"""
+
+
+FRESHNESS_BY_AGENCY_SQL = freshness_by_agency("prod")
+FRESHNESS_BY_AGENCY_DEV_SQL = freshness_by_agency("dev")
+TOTAL_FRESHNESS_SQL = total_freshness("prod")
+TOTAL_FRESHNESS_DEV_SQL = total_freshness("dev")
+
+FRESHNESS_POLICY_DIFF_SQL = f"""
+SELECT coalesce(p.uid, d.uid) AS uid, coalesce(p.agency, d.agency) AS agency,
+  p.cadence AS prod_cadence, d.cadence AS dev_cadence, p.fresh AS prod_fresh, d.fresh AS dev_fresh
+FROM ({SCORED_FRESHNESS_SQL}) p FULL OUTER JOIN ({SCORED_FRESHNESS_DEV_SQL}) d ON p.uid = d.uid
+WHERE p.fresh IS DISTINCT FROM d.fresh
+"""
+
+
+def unknown_frequencies(policy: str) -> str:
+    return f"""
+SELECT DISTINCT update_updatefrequency AS value FROM ({CURATED_ASSETS_SQL}) c
+WHERE update_updatefrequency IS NULL
+   OR update_updatefrequency NOT IN ({accepted_labels(policy)})
+"""
+
+
+UNKNOWN_FREQUENCIES_SQL = unknown_frequencies("prod")
+UNKNOWN_FREQUENCIES_DEV_SQL = unknown_frequencies("dev")
+
+DISTINCT_FREQUENCIES_SQL = f"SELECT DISTINCT update_updatefrequency AS value FROM ({CURATED_ASSETS_SQL}) c"
+
+PROFILE_ASSET_TYPES_SQL = """
+SELECT type AS value, CAST(count(*) AS BIGINT) AS "rows" FROM asset_inventory
+GROUP BY type ORDER BY value ASC NULLS LAST
+"""
+
+PROFILE_FREQUENCIES_SQL = f"""
+SELECT update_updatefrequency AS value, CAST(count(*) AS BIGINT) AS "rows" FROM ({CURATED_ASSETS_SQL}) c
+GROUP BY update_updatefrequency ORDER BY value ASC NULLS LAST
+"""
+
+PROFILE_RELEASE_STATUS_SQL = """
+SELECT release_status AS value, CAST(count(*) AS BIGINT) AS "rows" FROM release_plan
+GROUP BY release_status ORDER BY value ASC NULLS LAST
+"""
+
+# --- releases ---------------------------------------------------------------
+
+FILTER_RELEASE_STATUS_SQL = f"SELECT {TRACKER_COLS} FROM release_plan WHERE release_status IN {_in_list(KEPT_STATUSES)}"
+
+PARSE_TRACKER_DATES_SQL = f"""
+SELECT u_id, release_status, {strict_ts('latest_plan_date')} AS latest_plan, {strict_ts('release_date')} AS release
+FROM ({FILTER_RELEASE_STATUS_SQL}) k
+"""
+
+LAG_DAYS = "CAST(floor((epoch_us(release) - epoch_us(latest_plan)) / 86400000000.0) AS BIGINT)"
+
+RELEASE_LAG_SQL = f"""
+SELECT u_id, latest_plan, release, lag_days, coalesce(lag_days < {GRACE_DAYS}, false) AS on_time,
+  CASE WHEN coalesce(lag_days < {GRACE_DAYS}, false) THEN 'Yes' ELSE 'No' END AS on_time_label
+FROM (SELECT *, {LAG_DAYS} AS lag_days FROM ({PARSE_TRACKER_DATES_SQL}) p) l
+"""
+
+FIRST_MEMBER = (
+    "(CASE WHEN json_valid(url1) AND json_type(url1) = 'OBJECT' "
+    "AND len(json_extract_string(url1, '$.*')) > 0 "
+    "THEN json_extract_string(url1, '$.*')[1] ELSE 'NA' END)"
+)
+
+EXTRACT_RELEASE_URL_SQL = f"SELECT u_id, url1, {FIRST_MEMBER} AS url FROM release_plan"
+
+TIE_BREAK = (
+    "agency ASC NULLS LAST, dataset_description ASC NULLS LAST, release_status ASC NULLS LAST, "
+    "original_plan_date ASC NULLS LAST, latest_plan_date ASC NULLS LAST, release_date ASC NULLS LAST, "
+    "url1 ASC NULLS LAST"
+)
+
+DEDUP_EARLIEST_RELEASE_SQL = f"""
+SELECT {TRACKER_COLS} FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY u_id ORDER BY release ASC NULLS LAST, latest_plan ASC NULLS LAST,
+    dataset ASC NULLS LAST, {TIE_BREAK}) AS rn
+  FROM (
+    SELECT *, {strict_ts('release_date')} AS release, {strict_ts('latest_plan_date')} AS latest_plan
+    FROM release_plan WHERE u_id IS NOT NULL
+  ) p
+) r WHERE rn = 1
+UNION ALL
+SELECT {TRACKER_COLS} FROM release_plan WHERE u_id IS NULL
+"""
+
+IN_WINDOW = f"(latest_plan > TIMESTAMP '{WINDOW_START} 00:00:00' AND latest_plan <= TIMESTAMP '{AS_OF} 00:00:00')"
+
+FILTER_TRAILING_WINDOW_SQL = f"""
+SELECT {TRACKER_COLS} FROM (SELECT *, {strict_ts('latest_plan_date')} AS latest_plan FROM release_plan) t
+WHERE {IN_WINDOW}
+"""
+
+ENRICH_TRACKER_SQL = f"""
+SELECT t.u_id, t.agency, t.dataset, t.dataset_description, t.release_status, t.original_plan_date,
+  t.latest_plan_date, t.release_date, t.url1, i.uid, i.type, i.datasetinformation_agency AS inventory_agency
+FROM release_plan t LEFT JOIN asset_inventory i ON t.u_id = i.uid
+"""
+
+RECONCILED = (
+    "CASE WHEN release_status = 'Released' AND inventory_agency IS NOT NULL "
+    "THEN inventory_agency ELSE agency END"
+)
+
+RECONCILE_AGENCY_SQL = f"""
+SELECT u_id, release_status, agency AS tracker_agency, {RECONCILED} AS agency FROM ({ENRICH_TRACKER_SQL}) e
+"""
+
+SCOPE_TRACKER_SQL = f"""
+SELECT {TRACKER_COLS} FROM release_plan
+WHERE u_id IN (SELECT uid FROM ({CURATED_ASSETS_SQL}) c) OR release_status = '{SCHEDULED}'
+"""
+
+DEDUPED_TRACKER_SQL = f"""
+SELECT u_id, agency, dataset, dataset_description, release_status, latest_plan, release, lag_days,
+  coalesce(lag_days < {GRACE_DAYS}, false) AS on_time,
+  CASE WHEN coalesce(lag_days < {GRACE_DAYS}, false) THEN 'Yes' ELSE 'No' END AS on_time_label, url
+FROM (
+  SELECT *, {LAG_DAYS} AS lag_days, row_number() OVER (
+    PARTITION BY u_id ORDER BY release ASC NULLS LAST, latest_plan ASC NULLS LAST,
+    dataset ASC NULLS LAST, {TIE_BREAK}) AS rn
+  FROM (
+    SELECT *, {strict_ts('latest_plan_date')} AS latest_plan, {strict_ts('release_date')} AS release,
+      {FIRST_MEMBER} AS url
+    FROM ({FILTER_RELEASE_STATUS_SQL}) k
+  ) p
+) r
+WHERE u_id IS NULL OR rn = 1
+"""
+
+SCORED_RELEASES_SQL = f"""
+SELECT uid, {RECONCILED} AS agency, dataset, dataset_description, type,
+  strftime(latest_plan, '%Y-%m-%d') AS latest_plan_date, release_status,
+  CAST(release AS DATE) AS release_date, lag_days, on_time, on_time_label, url
+FROM (
+  SELECT w.*, i.uid, i.type, i.datasetinformation_agency AS inventory_agency
+  FROM (SELECT * FROM ({DEDUPED_TRACKER_SQL}) d WHERE {IN_WINDOW}) w
+  LEFT JOIN asset_inventory i ON w.u_id = i.uid
+) e
+WHERE u_id IN (SELECT uid FROM ({CURATED_ASSETS_SQL}) c) OR release_status = '{SCHEDULED}'
+"""
+
+UNMATCHED_RELEASES_SQL = f"""
+SELECT * FROM ({SCORED_RELEASES_SQL}) r
+WHERE uid IS NULL OR uid NOT IN (SELECT uid FROM ({CURATED_ASSETS_SQL}) c)
+"""
+
+OVERDUE_BY_AGENCY_SQL = f"""
+SELECT agency, CAST(count(*) AS BIGINT) AS overdue_releases FROM ({SCORED_RELEASES_SQL}) r
+WHERE release_status = '{SCHEDULED}' AND agency IS NOT NULL GROUP BY agency
+"""
+
+COMPLIANCE_BY_AGENCY_SQL = f"""
+SELECT agency, CAST(count(*) AS BIGINT) AS planned,
+  CAST(count(*) FILTER (WHERE on_time) AS BIGINT) AS on_time_count,
+  CAST(count(*) FILTER (WHERE on_time) AS DOUBLE) / count(*) AS pct_released_on_time,
+  CAST(count(*) FILTER (WHERE release_status = '{SCHEDULED}') AS BIGINT) AS overdue_releases
+FROM ({SCORED_RELEASES_SQL}) r WHERE agency IS NOT NULL GROUP BY agency
+"""
+
+TOTAL_COMPLIANCE_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS planned,
+  CAST(count(*) FILTER (WHERE on_time) AS BIGINT) AS on_time_count,
+  CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE on_time) AS DOUBLE) / count(*) END
+    AS pct_released_on_time,
+  CAST(count(*) FILTER (WHERE release_status = '{SCHEDULED}') AS BIGINT) AS overdue_releases
+FROM ({SCORED_RELEASES_SQL}) r
+"""
+
+# --- reports ----------------------------------------------------------------
+
+
+def report_citywide(policy: str) -> str:
+    return f"""
+SELECT 'Citywide' AS scope,
+  (SELECT number_of_rows FROM ({TOTAL_QUANTITY_SQL}) q) AS number_of_rows,
+  (SELECT number_of_datasets FROM ({TOTAL_QUANTITY_SQL}) q) AS number_of_datasets,
+  (SELECT pct_updated_on_time FROM ({total_freshness(policy)}) f) AS pct_updated_on_time,
+  (SELECT pct_released_on_time FROM ({TOTAL_COMPLIANCE_SQL}) c) AS pct_released_on_time,
+  (SELECT overdue_releases FROM ({TOTAL_COMPLIANCE_SQL}) c) AS overdue_releases
+"""
+
+
+def join_agency_metrics(policy: str) -> str:
+    return f"""
+SELECT coalesce(q.agency, f.agency, c.agency) AS agency, q.number_of_datasets, q.number_of_rows,
+  f.measurable, f.fresh_count, f.pct_updated_on_time,
+  c.planned, c.on_time_count, c.pct_released_on_time, c.overdue_releases
+FROM ({QUANTITY_BY_AGENCY_SQL}) q
+FULL OUTER JOIN ({freshness_by_agency(policy)}) f ON f.agency = q.agency
+FULL OUTER JOIN ({COMPLIANCE_BY_AGENCY_SQL}) c ON c.agency = coalesce(q.agency, f.agency)
+"""
+
+
+def report_agency(policy: str) -> str:
+    return f"""
+SELECT agency, CAST(coalesce(number_of_datasets, 0) AS BIGINT) AS number_of_datasets,
+  CAST(coalesce(number_of_rows, 0) AS BIGINT) AS number_of_rows,
+  pct_updated_on_time, pct_released_on_time,
+  CAST(coalesce(overdue_releases, 0) AS BIGINT) AS overdue_releases
+FROM ({join_agency_metrics(policy)}) j
+"""
+
+
+def detail_rows(policy: str) -> str:
+    return f"""
+SELECT c.uid, c.agency, c.name AS dataset_name, c.url, c.type AS asset_type, c.date_made_public,
+  c.last_updated AS last_updated_on, c.update_automation AS automation,
+  coalesce(f.cadence, c.update_updatefrequency) AS update_frequency, f.fresh,
+  r.latest_plan_date, r.release_date, r.on_time_label, c.row_count, r.release_status,
+  r.dataset_description AS description
+FROM ({CURATED_ASSETS_SQL}) c
+LEFT JOIN ({scored_freshness(policy)}) f ON f.uid = c.uid
+LEFT JOIN ({SCORED_RELEASES_SQL}) r ON r.uid = c.uid
+UNION ALL
+SELECT u.uid, u.agency, u.dataset, u.url, u.type, NULL, NULL, i.update_automation,
+  i.update_updatefrequency, NULL, u.latest_plan_date, u.release_date, u.on_time_label, NULL,
+  u.release_status, u.dataset_description
+FROM ({UNMATCHED_RELEASES_SQL}) u LEFT JOIN asset_inventory i ON i.uid = u.uid
+"""
+
+
+def labelled_rows(policy: str) -> str:
+    return f"""
+SELECT *,
+  CASE WHEN release_status = '{SCHEDULED}' THEN 'Not yet released'
+       WHEN update_frequency IN (SELECT label FROM cadence_policy WHERE policy = '{policy}' AND rule = 'irregular')
+         THEN 'No regular updates'
+       WHEN fresh IN ('Yes', 'No') THEN fresh
+       ELSE 'Not determined' END AS updated_on_time,
+  coalesce(on_time_label, 'Not in Open Plan Tracker') AS released_on_time
+FROM ({detail_rows(policy)}) d
+"""
+
+
+def report_datasets(policy: str) -> str:
+    return f"""
+SELECT agency, dataset_name, url, asset_type, date_made_public, last_updated_on, automation,
+  update_frequency, updated_on_time, latest_plan_date, release_date, released_on_time, row_count,
+  release_status, description
+FROM ({labelled_rows(policy)}) l
+"""
+
+
+REPORT_CITYWIDE_SQL = report_citywide("prod")
+REPORT_CITYWIDE_DEV_SQL = report_citywide("dev")
+JOIN_AGENCY_METRICS_SQL = join_agency_metrics("prod")
+REPORT_AGENCY_SQL = report_agency("prod")
+REPORT_AGENCY_DEV_SQL = report_agency("dev")
+REPORT_DATASETS_SQL = report_datasets("prod")
+REPORT_DATASETS_DEV_SQL = report_datasets("dev")
+
+AGENCY_SCORECARD_TEXT_SQL = f"""
+SELECT agency, number_of_datasets, number_of_rows,
+  coalesce(CAST(CAST(pct_updated_on_time AS DECIMAL(7, 6)) AS VARCHAR), 'No automated datasets') AS updated_on_time,
+  coalesce(CAST(CAST(pct_released_on_time AS DECIMAL(7, 6)) AS VARCHAR), 'No datasets in the tracker')
+    AS released_on_time,
+  overdue_releases
+FROM ({REPORT_AGENCY_SQL}) a
+"""
+
+REPORT_NOT_RELEASED_SQL = f"""
+SELECT agency, dataset_name, description, latest_plan_date FROM ({REPORT_DATASETS_SQL}) d
+WHERE release_status = '{SCHEDULED}'
+"""
+
+_SOURCE_CASE = " ".join(f"WHEN uid = {_quote(uid)} THEN {_quote(label)}" for uid, label in SOURCE_LABELS)
+
+REPORT_SOURCE_DATES_SQL = f"""
+SELECT {_quote(RUN_DATE_LABEL)} AS source, '{AS_OF}' AS updated_on
+UNION ALL
+SELECT CASE {_SOURCE_CASE} END AS source,
+  strftime({lenient_date(repaired('last_data_updated_date'))}, '%Y-%m-%d') AS updated_on
+FROM asset_inventory WHERE uid IN {_in_list([uid for uid, _ in SOURCE_LABELS])}
+"""
+
+ASSET_RELEASE_DETAIL_SQL = f"""
+SELECT c.uid, c.agency, c.name, c.url, c.type, c.date_made_public, c.last_updated, c.row_count,
+  f.update_automation, f.cadence, f.fresh, r.dataset_description, r.latest_plan_date,
+  r.release_status, r.release_date, r.on_time_label, r.on_time
+FROM ({CURATED_ASSETS_SQL}) c
+LEFT JOIN ({SCORED_FRESHNESS_SQL}) f ON f.uid = c.uid
+LEFT JOIN ({SCORED_RELEASES_SQL}) r ON r.uid = c.uid
+"""
+
+BACKFILL_UPDATE_METADATA_SQL = f"""
+SELECT uid, dataset_name, automation, update_frequency FROM ({detail_rows('prod')}) d
+"""
+
+FRESHNESS_LABEL_SQL = f"SELECT dataset_name, release_status, updated_on_time FROM ({labelled_rows('prod')}) l"
+
+RELEASE_LABEL_SQL = f"SELECT dataset_name, released_on_time FROM ({labelled_rows('prod')}) l"
+
+# --- checks -----------------------------------------------------------------
+
+CHECK_INVENTORY_KEYS_SQL = """
+SELECT uid, CAST(count(*) AS BIGINT) AS copies FROM asset_inventory
+GROUP BY uid HAVING uid IS NULL OR count(*) > 1
+"""
+
+
+def _bad(col: str) -> str:
+    return f"({col} IS NOT NULL AND {col} <> '' AND {iso_ts(col)} IS NULL)"
+
+
+CHECK_TRACKER_DATES_SQL = f"""
+SELECT 'latest_plan_date' AS "column", latest_plan_date AS value, CAST(count(*) AS BIGINT) AS "rows"
+FROM ({FILTER_RELEASE_STATUS_SQL}) k WHERE {_bad('latest_plan_date')} GROUP BY latest_plan_date
+UNION ALL
+SELECT 'release_date', release_date, CAST(count(*) AS BIGINT)
+FROM ({FILTER_RELEASE_STATUS_SQL}) k WHERE {_bad('release_date')} GROUP BY release_date
+"""
+
+CHECK_REPORT_INVARIANTS_SQL = f"""
+SELECT 'agency_datasets_sum' AS "check",
+  (SELECT coalesce(sum(number_of_datasets), 0) FROM ({REPORT_AGENCY_SQL}) a)
+    = (SELECT number_of_datasets FROM ({REPORT_CITYWIDE_SQL}) c) AS passed
+UNION ALL SELECT 'agency_rows_sum',
+  (SELECT coalesce(sum(number_of_rows), 0) FROM ({REPORT_AGENCY_SQL}) a)
+    = (SELECT number_of_rows FROM ({REPORT_CITYWIDE_SQL}) c)
+UNION ALL SELECT 'datasets_rows',
+  (SELECT count(*) FROM ({REPORT_DATASETS_SQL}) d)
+    = (SELECT count(*) FROM ({CURATED_ASSETS_SQL}) c) + (SELECT count(*) FROM ({UNMATCHED_RELEASES_SQL}) u)
+UNION ALL SELECT 'not_released_count',
+  (SELECT count(*) FROM ({REPORT_NOT_RELEASED_SQL}) n)
+    = (SELECT overdue_releases FROM ({REPORT_CITYWIDE_SQL}) c)
+UNION ALL SELECT 'ratios_in_range',
+  (SELECT count(*) FROM ({REPORT_AGENCY_SQL}) a
+   WHERE pct_updated_on_time NOT BETWEEN 0 AND 1 OR pct_released_on_time NOT BETWEEN 0 AND 1) = 0
+  AND (SELECT count(*) FROM ({REPORT_CITYWIDE_SQL}) c
+   WHERE pct_updated_on_time NOT BETWEEN 0 AND 1 OR pct_released_on_time NOT BETWEEN 0 AND 1) = 0
+UNION ALL SELECT 'agency_unique',
+  (SELECT count(*) FROM ({REPORT_AGENCY_SQL}) a) = (SELECT count(DISTINCT agency) FROM ({REPORT_AGENCY_SQL}) a)
+"""
+
+# --- publishing -------------------------------------------------------------
+
+LOAD_INVENTORY_SQL = f"SELECT {INVENTORY_COLS} FROM asset_inventory"
+LOAD_TRACKER_SQL = f"SELECT {TRACKER_COLS} FROM release_plan"
+
+
+def refresh_counts(policy: str) -> str:
+    return f"""
+SELECT 'citywide' AS report, CAST(1 AS BIGINT) AS row_count
+UNION ALL SELECT 'agency', CAST(count(*) AS BIGINT) FROM ({report_agency(policy)}) a
+UNION ALL SELECT 'datasets', CAST(count(*) AS BIGINT) FROM ({report_datasets(policy)}) d
+UNION ALL SELECT 'datasets_not_released', CAST(count(*) AS BIGINT) FROM ({REPORT_NOT_RELEASED_SQL}) n
+UNION ALL SELECT 'dates', CAST(count(*) AS BIGINT) FROM ({REPORT_SOURCE_DATES_SQL}) s
+"""
+
+
+REFRESH_REPORTS_PROD_SQL = refresh_counts("prod")
+REFRESH_REPORTS_DEV_SQL = refresh_counts("dev")
+PUBLISH_REPORTS_SQL = REFRESH_REPORTS_PROD_SQL
+
+PUBLISH_DATASET_DETAIL_SQL = f"""
+SELECT 'datasets' AS report, CAST(count(*) AS BIGINT) AS row_count FROM ({REPORT_DATASETS_SQL}) d
+UNION ALL SELECT 'datasets_not_released', CAST(count(*) AS BIGINT) FROM ({REPORT_NOT_RELEASED_SQL}) n
+"""
+
+# Job name -> the SQL stating its result.
+REFERENCE_SQL = {
+    name[: -len("_SQL")].lower(): text
+    for name, text in dict(globals()).items()
+    if name.endswith("_SQL") and isinstance(text, str)
+}
