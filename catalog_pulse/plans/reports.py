@@ -15,7 +15,8 @@ from catalog_pulse.plans.run import CatalogRun
 
 
 def _run(spark: SparkSession, data_dir: str, rules: fr.FreshnessRules = fr.PROD, as_of=None) -> CatalogRun:
-    return CatalogRun.from_folder(spark, data_dir, rules=rules, as_of=as_of)
+    # Reports read the scored assets and releases several times; store them once.
+    return CatalogRun.from_folder(spark, data_dir, rules=rules, as_of=as_of, reuse=True)
 
 
 def report_citywide(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
@@ -108,6 +109,6 @@ def check_report_invariants(spark: SparkSession, data_dir: str, as_of: dt.date |
         agency=run.report_agency(),
         datasets=datasets,
         not_released=rp.report_not_released(datasets),
-        curated_rows=run.curated,
+        curated_rows=run.scored_assets,
         unmatched_rows=rp.unmatched_releases(run.releases),
     )

@@ -8,7 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catalog_pulse.config import resolve_as_of
+from catalog_pulse.config import SOURCE_LABELS, resolve_as_of
 from catalog_pulse.operators import freshness as fr
 from catalog_pulse.operators import releases as rl
 from catalog_pulse.operators import reports as rp
@@ -33,6 +33,7 @@ class CatalogRun:
     as_of: dt.date
     rules: fr.FreshnessRules = fr.PROD
     reuse: bool = False
+    sources: tuple[tuple[str, str], ...] = SOURCE_LABELS
     _stored: list = field(default_factory=list, repr=False)
 
     @classmethod
@@ -65,7 +66,14 @@ class CatalogRun:
     def with_rules(self, rules: fr.FreshnessRules) -> CatalogRun:
         """The same inputs and day under other freshness rules."""
         return CatalogRun(
-            self.spark, self.inventory, self.tracker, self.policy_table, self.as_of, rules, self.reuse
+            self.spark,
+            self.inventory,
+            self.tracker,
+            self.policy_table,
+            self.as_of,
+            rules,
+            self.reuse,
+            self.sources,
         )
 
     @cached_property
@@ -86,8 +94,9 @@ class CatalogRun:
     @cached_property
     def releases(self) -> DataFrame:
         """In-window, in-scope releases with the extra columns of the detail report."""
+        curated_uids = self.scored_assets if self.reuse else self.curated
         return self._keep(
-            rl.score_releases(self.tracker, self.inventory, self.curated, self.as_of)
+            rl.score_releases(self.tracker, self.inventory, curated_uids.select("uid"), self.as_of)
         )
 
     @cached_property
@@ -113,7 +122,7 @@ class CatalogRun:
         return rp.report_not_released(self.report_datasets())
 
     def report_source_dates(self) -> DataFrame:
-        return rp.report_source_dates(self.spark, self.inventory, self.as_of)
+        return rp.report_source_dates(self.spark, self.inventory, self.as_of, self.sources)
 
     def reports(self) -> dict[str, DataFrame]:
         """The five reports under their published table names."""
