@@ -7,13 +7,15 @@ from pyspark.sql.types import StructType
 
 from catalog_pulse.sources.schemas import INVENTORY, POLICY, TABLES, TRACKER
 
-# Reader options per export format. CSV keeps spaces and reads quoted empty
-# fields as '' and unquoted ones as null; descriptions may span lines.
+# Reader options per export format. CSV keeps spaces, marks null as \N so
+# that '' stays distinct from null, and lets descriptions span lines; pass
+# ``nullValue=""`` for exports that write null as an empty field.
 EXPORT_OPTIONS = {
     "parquet": {},
     "json": {"multiLine": "false"},
     "csv": {
         "header": "true",
+        "nullValue": "\\N",
         "multiLine": "true",
         "escape": '"',
         "ignoreLeadingWhiteSpace": "false",

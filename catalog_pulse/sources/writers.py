@@ -66,6 +66,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     if fmt == "csv":
         writer = writer.options(
             header="true",
+            nullValue="\\N",
             escape='"',
             ignoreLeadingWhiteSpace="false",
             ignoreTrailingWhiteSpace="false",
