@@ -143,28 +143,15 @@ def inventory_match_columns() -> list[Column]:
     ]
 
 
-def tracker_keys(tracker: DataFrame, key: str = "u_id") -> DataFrame:
-    """Distinct non-null asset ids named by ``tracker``, as column ``uid``."""
-    return tracker.where(F.col(key).isNotNull()).select(F.col(key).alias("uid")).distinct()
-
-
-def assets_named_by(assets: DataFrame, tracker: DataFrame, key: str = "u_id") -> DataFrame:
-    """The rows of ``assets`` whose ``uid`` the tracker names.
-
-    A semi join against the tracker's distinct ids: when those ids are few,
-    Spark broadcasts them (its size check decides) and filters the asset scan
-    in place, so the whole table is never shuffled for a handful of releases.
-    """
-    return assets.join(tracker_keys(tracker, key), "uid", "left_semi")
-
-
 def enrich_tracker(tracker: DataFrame, inventory: DataFrame, key: str = "u_id") -> DataFrame:
     """Attach the matched inventory asset's id, type, raw agency, automation and cadence.
 
     A left join on ``key = uid``; a null key never matches. Rows without a key
-    skip the join and get null inventory columns.
+    skip the join and get null inventory columns. When the tracker side is
+    small and the inventory large, Spark's runtime bloom-filter join prunes
+    the inventory scan by the tracker's ids before the shuffle.
     """
-    matched = assets_named_by(inventory, tracker, key).select(*inventory_match_columns())
+    matched = inventory.select(*inventory_match_columns())
     keyed = tracker.where(F.col(key).isNotNull()).join(
         matched, F.col(key) == F.col("uid"), "left"
     )
@@ -184,9 +171,7 @@ def reconciled_agency(
 
 def mark_counted(tracker: DataFrame, curated_uids: DataFrame, key: str = "u_id") -> DataFrame:
     """Add ``counted``: the row's ``key`` is the uid of a curated asset."""
-    flags = assets_named_by(curated_uids.select("uid"), tracker, key).select(
-        F.col("uid").alias("_counted_uid"), F.lit(True).alias("counted")
-    )
+    flags = curated_uids.select(F.col("uid").alias("_counted_uid"), F.lit(True).alias("counted"))
     keyed = (
         tracker.where(F.col(key).isNotNull())
         .join(flags, F.col(key) == F.col("_counted_uid"), "left")

@@ -14,7 +14,7 @@ from catalog_pulse.operators import releases as rl
 from catalog_pulse.operators import reports as rp
 from catalog_pulse.operators.assets import curate_assets
 from catalog_pulse.sources.readers import read_inventory, read_policy, read_tracker
-from catalog_pulse.sources.writers import materialize
+from catalog_pulse.sources.writers import discard, materialize
 
 
 @dataclass
@@ -150,6 +150,6 @@ class CatalogRun:
     def release(self) -> None:
         """Drop the stored intermediate frames."""
         for df in self._stored:
-            df.unpersist()
+            discard(df)
         self._stored.clear()
 

@@ -10,6 +10,7 @@ from catalog_pulse.sources.readers import (
 from catalog_pulse.sources.schemas import INVENTORY, POLICY, TRACKER
 from catalog_pulse.sources.writers import (
     checkpoint_dir,
+    discard,
     materialize,
     publish_root,
     write_table,
@@ -21,6 +22,7 @@ __all__ = [
     "POLICY",
     "TRACKER",
     "checkpoint_dir",
+    "discard",
     "materialize",
     "publish_root",
     "read_export",

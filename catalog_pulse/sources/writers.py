@@ -1,14 +1,15 @@
 """Writers: typed tables, published reports and lineage cuts.
 
 Reports are small but their inputs are not, so a job that reuses an
-intermediate result (the curated assets, the scored releases) cuts its lineage
-with a reliable checkpoint in the shared folder the cluster names in
+intermediate result (the scored assets, the scored releases) cuts its lineage
+by writing it as a Parquet table in the shared folder the cluster names in
 ``spark.checkpoint.dir``. A lost executor then costs a re-read of that folder,
 not a recomputation from the raw exports.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark import StorageLevel
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 
 from catalog_pulse.config import PUBLISH_ROOT_SETTING
 
+# Folders written by materialize(), keyed by the id of the frame reading them.
+_written: dict[int, str] = {}
+
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The session's checkpoint folder, or None when the cluster names none."""
@@ -32,15 +36,34 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Store ``df`` once for reuse by several reports.
 
-    With a checkpoint folder the result is written there and its lineage cut;
-    without one it is persisted to memory and disk, so a lost block is
-    recomputed from its lineage.
+    With a checkpoint folder the result is written there as a Parquet table
+    and read back, which cuts its lineage after a single computation and lets
+    each later reader prune columns. Without one it is persisted to memory and
+    disk, so a lost block is recomputed from its lineage.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if folder:
+        path = f"{folder.rstrip('/')}/catalog_pulse/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        stored = spark.read.schema(df.schema).parquet(path)
+        _written[id(stored)] = path
+        return stored
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def discard(df: DataFrame) -> None:
+    """Free what :func:`materialize` stored for ``df``: its folder or its cached blocks."""
+    path = _written.pop(id(df), None)
+    if path is None:
+        df.unpersist()
+        return
+    jvm = df.sparkSession.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    hadoop_path.getFileSystem(conf).delete(hadoop_path, True)
+
+
 def publish_root(spark: SparkSession, target: str | None = None) -> str:
     """Folder that receives published tables.
 
