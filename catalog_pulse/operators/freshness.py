@@ -168,3 +168,23 @@ def freshness_rate(scored: DataFrame, by: tuple[str, ...] = ("agency",)) -> Data
     return out.withColumn(
         "pct_updated_on_time", F.try_divide(F.col("fresh_count"), F.col("measurable")).cast("double")
     )
+
+
+def stale_assets(scored: DataFrame) -> DataFrame:
+    """Assets judged stale, with how many days they are past their last fresh day.
+
+    ``days_late`` is ``age_days`` minus the largest age still fresh under the
+    cadence (``ceil(threshold_hours / 24) - 1``); it is null when the last
+    update day is unknown (stale only under rules that treat that as stale).
+    """
+    last_fresh_age = F.ceil(F.col("threshold_hours") / F.lit(24)).cast("long") - F.lit(1)
+    return scored.where(F.col("fresh") == F.lit("No")).select(
+        "uid",
+        "agency",
+        "name",
+        "cadence",
+        "last_updated",
+        "age_days",
+        "threshold_hours",
+        (F.col("age_days") - last_fresh_age).alias("days_late"),
+    )

@@ -215,6 +215,20 @@ WHERE p.fresh IS DISTINCT FROM d.fresh
 """
 
 
+STALE_ASSETS_SQL = f"""
+SELECT uid, agency, name, cadence, last_updated, age_days, threshold_hours,
+  age_days - (CAST(ceil(threshold_hours / 24.0) AS BIGINT) - 1) AS days_late
+FROM ({SCORED_FRESHNESS_SQL}) s WHERE fresh = 'No'
+"""
+
+FRESHNESS_BY_CADENCE_SQL = f"""
+SELECT cadence, CAST(count(*) AS BIGINT) AS measurable,
+  CAST(count(*) FILTER (WHERE fresh = 'Yes') AS BIGINT) AS fresh_count,
+  CAST(count(*) FILTER (WHERE fresh = 'Yes') AS DOUBLE) / count(*) AS pct_updated_on_time
+FROM ({SCORED_FRESHNESS_SQL}) s GROUP BY cadence
+"""
+
+
 def unknown_frequencies(policy: str) -> str:
     return f"""
 SELECT DISTINCT update_updatefrequency AS value FROM ({CURATED_ASSETS_SQL}) c

@@ -202,3 +202,15 @@ def test_empty_inputs_give_zero_counts_and_null_ratios(spark, policy):
     releases = rl.score_releases(tracker, inventory, curated.select("uid"), AS_OF)
     row = report_citywide(scored, releases).collect()[0]
     assert tuple(row) == ("Citywide", 0, 0, None, None, 0)
+
+
+def test_stale_assets_count_days_past_the_last_fresh_day(spark, policy):
+    assets = [
+        _asset("daily-2", "Daily", AS_OF - dt.timedelta(days=2)),
+        _asset("weekly-7", "Weekly", AS_OF - dt.timedelta(days=7)),
+        _asset("weekly-10", "Weekly", AS_OF - dt.timedelta(days=10)),
+        _asset("weekly-6", "Weekly", AS_OF - dt.timedelta(days=6)),
+    ]
+    scored = fr.scored_freshness(fr.score_assets(spark.createDataFrame(assets, CURATED), policy, fr.PROD, AS_OF))
+    got = {r.uid: r.days_late for r in fr.stale_assets(scored).collect()}
+    assert got == {"daily-2": 1, "weekly-7": 1, "weekly-10": 4}
