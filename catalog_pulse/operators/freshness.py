@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from catalog_pulse.config import DEFAULT_THRESHOLD_HOURS
 from catalog_pulse.functions.dates import days_between
+from catalog_pulse.operators.sizing import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -55,21 +56,23 @@ RULES = {"prod": PROD, "dev": DEV}
 
 
 def policy_labels(policy_table: DataFrame, policy: str, rule: str) -> DataFrame:
-    """Distinct ``label`` values of one rule of one policy."""
-    return (
+    """Distinct ``label`` values of one rule of one policy, broadcast when small."""
+    labels = (
         policy_table.where((F.col("policy") == policy) & (F.col("rule") == rule))
         .select("label")
         .distinct()
     )
+    return broadcast_if_small(labels)
 
 
 def policy_thresholds(policy_table: DataFrame, policy: str) -> DataFrame:
-    """``label`` -> ``hours`` of one policy's threshold rows, one row per label."""
-    return (
+    """``label`` -> ``hours`` of one policy's threshold rows, one row per label, broadcast when small."""
+    thresholds = (
         policy_table.where((F.col("policy") == policy) & (F.col("rule") == "threshold"))
         .groupBy("label")
         .agg(F.min("hours").alias("hours"))
     )
+    return broadcast_if_small(thresholds)
 
 
 def trim_spaces(c: Column | str) -> Column:
@@ -82,8 +85,8 @@ def mark_measurable(
 ) -> DataFrame:
     """Add ``measurable``: the raw label is one of the policy's accepted labels.
 
-    The accepted labels are a handful of rows, so the join is planned as a
-    broadcast when Spark's size estimate allows it.
+    The accepted labels are a handful of rows and are broadcast after a size
+    check (:func:`~catalog_pulse.operators.sizing.broadcast_if_small`).
     """
     accepted = policy_labels(policy_table, rules.policy, "accept").select(
         F.col("label").alias("_accepted"), F.lit(True).alias("measurable")

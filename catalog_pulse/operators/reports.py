@@ -27,6 +27,7 @@ from catalog_pulse.config import RUN_DATE_LABEL, SCHEDULED, SOURCE_LABELS
 from catalog_pulse.functions.dates import day_text
 from catalog_pulse.functions.text import decimal_text
 from catalog_pulse.operators.assets import publication_date
+from catalog_pulse.operators.sizing import broadcast_if_small
 
 NO_MEASURABLE = "No automated datasets"
 NO_RELEASES = "No datasets in the tracker"
@@ -241,9 +242,9 @@ def label_detail_rows(details: DataFrame, irregular: DataFrame) -> DataFrame:
     cadence, the freshness verdict, else not determined. ``irregular`` is the
     small table of irregular labels (column ``label``).
     """
-    irregular_flags = irregular.select(
-        F.col("label").alias("_irregular_label"), F.lit(True).alias("_irregular")
-    ).distinct()
+    irregular_flags = broadcast_if_small(
+        irregular.select(F.col("label").alias("_irregular_label"), F.lit(True).alias("_irregular")).distinct()
+    )
     marked = details.join(
         irregular_flags, F.col("update_frequency") == F.col("_irregular_label"), "left"
     )
