@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,22 @@ from catalog_pulse.config import GRACE_DAYS, KEPT_STATUSES, RELEASED, SCHEDULED,
 from catalog_pulse.functions.dates import day_text, floor_days_between, midnight, strict_timestamp
 from catalog_pulse.functions.text import first_json_member, yes_no
 
+@dataclass(frozen=True)
+class ReleaseRules:
+    """How releases are scored.
+
+    ``statuses`` are the tracker statuses kept for scoring; a release is on
+    time when it lands fewer than ``grace_days`` days after its latest plan;
+    plans count when they fall in the ``window_days`` days up to the as-of day.
+    """
+
+    statuses: tuple[str, ...] = KEPT_STATUSES
+    grace_days: int = GRACE_DAYS
+    window_days: int = WINDOW_DAYS
+
+
+STANDARD_RELEASES = ReleaseRules()
+
 TRACKER_COLUMNS = (
     "u_id",
     "agency",
@@ -104,15 +121,15 @@ def in_trailing_window(plan: Column, as_of: dt.date, window_days: int = WINDOW_D
     return (plan > midnight(start)) & (plan <= midnight(as_of))
 
 
-def deduped_tracker(tracker: DataFrame, statuses: Sequence[str] = KEPT_STATUSES) -> DataFrame:
+def deduped_tracker(tracker: DataFrame, rules: ReleaseRules = STANDARD_RELEASES) -> DataFrame:
     """Kept statuses, parsed dates, lag, on-time flag and link; one row per asset id."""
     parsed = (
-        filter_release_status(tracker, statuses)
+        filter_release_status(tracker, rules.statuses)
         .withColumn("latest_plan", latest_plan())
         .withColumn("release", actual_release())
         .withColumn("url", first_json_member("url1"))
     )
-    scored = with_release_lag(parsed)
+    scored = with_release_lag(parsed, rules.grace_days)
     others = [F.col(c) for c in TRACKER_COLUMNS if c not in ("u_id", "dataset")]
     deduped = earliest_release_per_asset(
         scored, F.col("release"), [F.col("latest_plan"), F.col("dataset"), *others]
@@ -193,7 +210,7 @@ def score_releases(
     inventory: DataFrame,
     curated_uids: DataFrame,
     as_of: dt.date,
-    statuses: Sequence[str] = KEPT_STATUSES,
+    rules: ReleaseRules = STANDARD_RELEASES,
 ) -> DataFrame:
     """In-window, in-scope releases with reconciled agency, lag and on-time flags.
 
@@ -201,7 +218,8 @@ def score_releases(
     published columns the result keeps ``counted`` (the asset is a curated one) and the matched asset's raw automation and cadence, which the
     detail report needs for rows without a curated asset.
     """
-    windowed = deduped_tracker(tracker, statuses).where(in_trailing_window(F.col("latest_plan"), as_of))
+    in_window = in_trailing_window(F.col("latest_plan"), as_of, rules.window_days)
+    windowed = deduped_tracker(tracker, rules).where(in_window)
     enriched = enrich_tracker(windowed, inventory)
     scoped = mark_counted(enriched, curated_uids.select("uid")).where(in_scope())
     return scoped.select(

@@ -34,6 +34,7 @@ class CatalogRun:
     rules: fr.FreshnessRules = fr.PROD
     reuse: bool = False
     sources: tuple[tuple[str, str], ...] = SOURCE_LABELS
+    release_rules: rl.ReleaseRules = rl.STANDARD_RELEASES
     _stored: list = field(default_factory=list, repr=False)
 
     @classmethod
@@ -74,6 +75,7 @@ class CatalogRun:
             rules,
             self.reuse,
             self.sources,
+            self.release_rules,
         )
 
     @cached_property
@@ -96,7 +98,9 @@ class CatalogRun:
         """In-window, in-scope releases with the extra columns of the detail report."""
         curated_uids = self.scored_assets if self.reuse else self.curated
         return self._keep(
-            rl.score_releases(self.tracker, self.inventory, curated_uids.select("uid"), self.as_of)
+            rl.score_releases(
+                self.tracker, self.inventory, curated_uids.select("uid"), self.as_of, self.release_rules
+            )
         )
 
     @cached_property

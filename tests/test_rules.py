@@ -214,3 +214,26 @@ def test_stale_assets_count_days_past_the_last_fresh_day(spark, policy):
     scored = fr.scored_freshness(fr.score_assets(spark.createDataFrame(assets, CURATED), policy, fr.PROD, AS_OF))
     got = {r.uid: r.days_late for r in fr.stale_assets(scored).collect()}
     assert got == {"daily-2": 1, "weekly-7": 1, "weekly-10": 4}
+
+
+def test_release_rules_set_grace_and_window(spark):
+    # Invented releases: lag 10 days, one plan 20 days before the as-of day, one 100 days before.
+    inventory = spark.createDataFrame([], INVENTORY)
+    tracker = _tracker(
+        spark,
+        [
+            (None, "recent", "Released", "2026-06-11T00:00:00.000", "2026-06-21T00:00:00.000", None),
+            (None, "older", "Scheduled for release", "2026-03-23T00:00:00.000", None, None),
+        ],
+    )
+    no_uids = spark.createDataFrame([], "uid string")
+    standard = {r.dataset: r.on_time for r in rl.score_releases(tracker, inventory, no_uids, AS_OF).collect()}
+    assert standard == {"older": False}
+    strict = rl.ReleaseRules(statuses=("Released", "Scheduled for release"), grace_days=7, window_days=30)
+    scheduled_only = rl.score_releases(tracker, inventory, no_uids, AS_OF, strict).collect()
+    assert [r.dataset for r in scheduled_only] == []
+    loose = rl.ReleaseRules(grace_days=14, window_days=365)
+    released = rl.deduped_tracker(tracker, loose).collect()
+    assert {r.dataset: r.lag_days for r in released} == {"recent": 10, "older": None}
+    tight = rl.deduped_tracker(tracker, rl.ReleaseRules(grace_days=7)).collect()
+    assert {r.dataset: r.on_time for r in tight} == {"recent": False, "older": False}
