@@ -23,8 +23,14 @@ from pyspark.sql import functions as F
 # ``yyyy-MM-dd``, optionally followed by ``Thh:mm:ss`` and a fraction.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
 
-# Free-text publication date formats tried after ISO, in order.
-LENIENT_FORMATS = ("M/d/yyyy", "MMMM d, yyyy", "MMM d, yyyy")
+# Free-text publication date formats tried after ISO, in order, each with the
+# text shape it can read. The shape is checked first, so the formatter only
+# sees text it may accept; a failed parse costs far more than a regex test.
+LENIENT_FORMATS = (
+    ("M/d/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
+    ("MMMM d, yyyy", r"^[A-Za-z]{4,} [0-9]{1,2}, [0-9]{4}$"),
+    ("MMM d, yyyy", r"^[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}$"),
+)
 
 # Calendar years a parsed publication date may fall in; others read as null.
 YEAR_RANGE = (1678, 2261)
@@ -59,17 +65,19 @@ def strict_timestamp(c: Column | str, what: str) -> Column:
 
 def lenient_date(
     c: Column | str,
-    formats: Sequence[str] = LENIENT_FORMATS,
+    formats: Sequence[tuple[str, str]] = LENIENT_FORMATS,
     years: tuple[int, int] = YEAR_RANGE,
 ) -> Column:
     """Calendar day of a free-text date: ISO first, then each format; null when none fits.
 
-    Two-digit years do not fit ``yyyy`` and read as null, as do days outside ``years``.
+    ``formats`` pairs a Spark date pattern with the regular expression of the
+    text it reads. Two-digit years do not fit ``yyyy`` and read as null, as do
+    days outside ``years``.
     """
     c = _col(c)
     day = F.coalesce(
         iso_timestamp(c).cast("date"),
-        *[F.try_to_date(c, fmt) for fmt in formats],
+        *[F.when(c.rlike(shape), F.try_to_date(c, fmt)) for fmt, shape in formats],
     )
     return F.when(F.year(day).between(*years), day)
 

@@ -100,14 +100,23 @@ def release_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_report_invariants(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
-    """Cross-checks of the built prod reports: totals, counts, ratio ranges, unique agencies."""
-    run = _run(spark, data_dir, fr.PROD, as_of)
-    datasets = run.report_datasets()
-    return report_invariants(
-        citywide=run.report_citywide(),
-        agency=run.report_agency(),
-        datasets=datasets,
-        not_released=rp.report_not_released(datasets),
-        curated_rows=run.scored_assets,
-        unmatched_rows=rp.unmatched_releases(run.releases),
-    )
+    """Cross-checks of the built prod reports: totals, counts, ratio ranges, unique agencies.
+
+    The shared frames are stored once for the six reports the checks read, and
+    freed again once the six verdicts are computed.
+    """
+    run = CatalogRun.from_folder(spark, data_dir, rules=fr.PROD, as_of=as_of, reuse=True)
+    run.store()
+    try:
+        datasets = run.report_datasets()
+        verdicts = report_invariants(
+            citywide=run.report_citywide(),
+            agency=run.report_agency(),
+            datasets=datasets,
+            not_released=rp.report_not_released(datasets),
+            curated_rows=run.scored_assets,
+            unmatched_rows=rp.unmatched_releases(run.releases),
+        ).collect()
+    finally:
+        run.release()
+    return spark.createDataFrame(verdicts, "check string, passed boolean")
