@@ -132,17 +132,9 @@ def score_assets(
         measurable, F.coalesce(F.col("_hours"), F.lit(rules.default_hours)).cast("long")
     )
     age = F.when(measurable, days_between("last_updated", as_of))
-    return (
-        with_hours.withColumn("threshold_hours", threshold)
-        .withColumn("age_days", age)
-        .withColumn(
-            "fresh",
-            F.when(
-                measurable,
-                fresh_flag(F.col("age_days"), F.col("threshold_hours"), F.col("update_automation"), rules),
-            ),
-        )
-        .drop("_threshold_label", "_hours")
+    fresh = F.when(measurable, fresh_flag(age, threshold, F.col("update_automation"), rules))
+    return with_hours.withColumns({"threshold_hours": threshold, "age_days": age, "fresh": fresh}).drop(
+        "_threshold_label", "_hours"
     )
 
 

@@ -74,34 +74,39 @@ def with_release_lag(tracker: DataFrame, grace_days: int = GRACE_DAYS) -> DataFr
     late; the status is not consulted.
     """
     lag = floor_days_between("latest_plan", "release")
-    return (
-        tracker.withColumn("lag_days", lag)
-        .withColumn("on_time", F.coalesce(F.col("lag_days") < F.lit(grace_days), F.lit(False)))
-        .withColumn("on_time_label", yes_no("on_time"))
-    )
+    on_time = F.coalesce(lag < F.lit(grace_days), F.lit(False))
+    return tracker.withColumns({"lag_days": lag, "on_time": on_time, "on_time_label": yes_no(on_time)})
 
 
-def earliest_release_per_asset(
-    tracker: DataFrame,
+def earliest_per_key(
+    keyed: DataFrame,
     release: Column,
     tie_breakers: Sequence[Column],
     key: str = "u_id",
 ) -> DataFrame:
-    """Keep, per non-null ``key``, the row with the earliest ``release`` (nulls last).
+    """Keep, per ``key``, the row with the earliest ``release`` (nulls last).
 
-    ``tie_breakers`` order rows with equal releases, ascending with nulls last;
-    when they cover every column the winner does not depend on partitioning.
-    Rows with a null ``key`` are all kept. The top-1 filter lets Spark trim
+    ``keyed`` must hold non-null keys only. ``tie_breakers`` order rows with
+    equal releases, ascending with nulls last; when they cover every column the
+    winner does not depend on partitioning. The top-1 filter lets Spark trim
     each key to one row per task before the shuffle, so a hot key stays cheap.
     """
     order = [F.asc_nulls_last(c) for c in (release, *tie_breakers)]
     rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    keyed = (
-        tracker.where(F.col(key).isNotNull())
-        .withColumn("_rank", rank)
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
-    )
+    return keyed.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+
+def earliest_release_per_asset(
+    tracker: DataFrame,
+    release: Column,
+    tie_breakers: Sequence[Column],
+    key: str = "u_id",
+) -> DataFrame:
+    """One row per non-null ``key`` (:func:`earliest_per_key`); rows with a null key all kept.
+
+    The null-key rows bypass the window, so they never gather in one task.
+    """
+    keyed = earliest_per_key(tracker.where(F.col(key).isNotNull()), release, tie_breakers, key)
     return keyed.unionByName(tracker.where(F.col(key).isNull()))
 
 
@@ -121,32 +126,39 @@ def in_trailing_window(plan: Column, as_of: dt.date, window_days: int = WINDOW_D
     return (plan > midnight(start)) & (plan <= midnight(as_of))
 
 
-def deduped_tracker(tracker: DataFrame, rules: ReleaseRules = STANDARD_RELEASES) -> DataFrame:
-    """Kept statuses, parsed dates, lag, on-time flag and link; one row per asset id."""
-    parsed = (
-        filter_release_status(tracker, rules.statuses)
-        .withColumn("latest_plan", latest_plan())
-        .withColumn("release", actual_release())
-        .withColumn("url", first_json_member("url1"))
+DEDUPED_COLUMNS = (
+    "u_id",
+    "agency",
+    "dataset",
+    "dataset_description",
+    "release_status",
+    "latest_plan",
+    "release",
+    "lag_days",
+    "on_time",
+    "on_time_label",
+    "url",
+)
+
+
+def scored_tracker_rows(tracker: DataFrame, rules: ReleaseRules = STANDARD_RELEASES) -> DataFrame:
+    """Kept statuses with parsed dates, lag, on-time flag and link, before de-duplication."""
+    parsed = filter_release_status(tracker, rules.statuses).withColumns(
+        {"latest_plan": latest_plan(), "release": actual_release(), "url": first_json_member("url1")}
     )
-    scored = with_release_lag(parsed, rules.grace_days)
+    return with_release_lag(parsed, rules.grace_days)
+
+
+def _release_tie_breakers() -> list[Column]:
     others = [F.col(c) for c in TRACKER_COLUMNS if c not in ("u_id", "dataset")]
-    deduped = earliest_release_per_asset(
-        scored, F.col("release"), [F.col("latest_plan"), F.col("dataset"), *others]
-    )
-    return deduped.select(
-        "u_id",
-        "agency",
-        "dataset",
-        "dataset_description",
-        "release_status",
-        "latest_plan",
-        "release",
-        "lag_days",
-        "on_time",
-        "on_time_label",
-        "url",
-    )
+    return [F.col("latest_plan"), F.col("dataset"), *others]
+
+
+def deduped_tracker(tracker: DataFrame, rules: ReleaseRules = STANDARD_RELEASES) -> DataFrame:
+    """Kept statuses, parsed dates, lag, on-time flag and link; one row per asset id."""
+    scored = scored_tracker_rows(tracker, rules)
+    deduped = earliest_release_per_asset(scored, F.col("release"), _release_tie_breakers())
+    return deduped.select(*DEDUPED_COLUMNS)
 
 
 def inventory_match_columns() -> list[Column]:
@@ -215,14 +227,36 @@ def score_releases(
     """In-window, in-scope releases with reconciled agency, lag and on-time flags.
 
     ``curated_uids`` holds the uids of the curated assets. Besides the
-    published columns the result keeps ``counted`` (the asset is a curated one) and the matched asset's raw automation and cadence, which the
-    detail report needs for rows without a curated asset.
+    published columns the result keeps ``counted`` (the asset is a curated one)
+    and the matched asset's raw automation and cadence, which the detail report
+    needs for rows without a curated asset.
+
+    The tracker is split once on the asset id: rows with an id go through the
+    de-duplication window and the two joins on the id; rows without one skip
+    all three and are appended, so the null id never gathers in one task.
     """
+    scored = scored_tracker_rows(tracker, rules)
     in_window = in_trailing_window(F.col("latest_plan"), as_of, rules.window_days)
-    windowed = deduped_tracker(tracker, rules).where(in_window)
-    enriched = enrich_tracker(windowed, inventory)
-    scoped = mark_counted(enriched, curated_uids.select("uid")).where(in_scope())
-    return scoped.select(
+    has_id = F.col("u_id").isNotNull()
+    matched = inventory.select(*inventory_match_columns())
+    flags = curated_uids.select(F.col("uid").alias("_counted_uid"), F.lit(True).alias("counted"))
+    keyed = (
+        earliest_per_key(scored.where(has_id), F.col("release"), _release_tie_breakers())
+        .where(in_window)
+        .select(*DEDUPED_COLUMNS)
+        .join(matched, F.col("u_id") == F.col("uid"), "left")
+        .join(flags, F.col("u_id") == F.col("_counted_uid"), "left")
+        .drop("_counted_uid")
+    )
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in matched.schema.fields}
+    unkeyed = (
+        scored.where(~has_id)
+        .where(in_window)
+        .select(*DEDUPED_COLUMNS)
+        .withColumns({**missing, "counted": F.lit(None).cast("boolean")})
+    )
+    releases = keyed.unionByName(unkeyed).withColumn("counted", F.coalesce(F.col("counted"), F.lit(False)))
+    return releases.where(in_scope()).select(
         "uid",
         reconciled_agency().alias("agency"),
         "dataset",

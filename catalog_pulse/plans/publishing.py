@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,12 +112,18 @@ def published_forms(reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 def publish(
     spark: SparkSession, reports: Mapping[str, DataFrame], target_dir: str, fmt: str = "parquet"
 ) -> DataFrame:
-    """Write the reports in published form under ``target_dir``; return rows written per table."""
-    paths = {}
-    for name, df in published_forms(reports).items():
-        path = f"{target_dir.rstrip('/')}/{name}"
-        write_table(df, path, fmt)
-        paths[name] = path
+    """Write the reports in published form under ``target_dir``; return rows written per table.
+
+    The tables are independent Spark jobs and are submitted together, so the
+    small ones do not wait for the detail report. Each write replaces its
+    table; any failure is raised after all writes have finished.
+    """
+    forms = published_forms(reports)
+    paths = {name: f"{target_dir.rstrip('/')}/{name}" for name in forms}
+    with ThreadPoolExecutor(max_workers=len(forms)) as pool:
+        pending = [pool.submit(write_table, df, paths[name], fmt) for name, df in forms.items()]
+    for done in pending:
+        done.result()
     return written_row_counts(spark, paths, fmt)
 
 
