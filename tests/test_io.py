@@ -98,3 +98,18 @@ def test_refresh_stops_before_writing_on_bad_strict_dates(spark, scratch_dir):
     with pytest.raises(Exception, match="unparseable latest_plan_date: 'TBD'"):
         publishing.refresh_reports(spark, folder, "dev", out)
     assert not os.path.exists(f"{out}/test")
+
+
+def test_rerun_after_a_stop_rewrites_all_five_tables(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "published")
+    first = sorted(map(tuple, publishing.refresh_reports(spark, data_dir("sf0.001"), "dev", out).collect()))
+    # Simulate a run stopped part-way: one table gone, another left with a half-written attempt.
+    agency = f"{out}/test/agency"
+    for name in os.listdir(agency):
+        os.remove(os.path.join(agency, name))
+    os.rmdir(agency)
+    os.makedirs(f"{out}/test/datasets/_temporary/0")
+    again = sorted(map(tuple, publishing.refresh_reports(spark, data_dir("sf0.001"), "dev", out).collect()))
+    assert again == first
+    assert sorted(os.listdir(f"{out}/test")) == ["agency", "citywide", "datasets", "datasets_not_released", "dates"]
+    assert not os.path.exists(f"{out}/test/datasets/_temporary")
