@@ -62,7 +62,7 @@ def policy_labels(policy_table: DataFrame, policy: str, rule: str) -> DataFrame:
         .select("label")
         .distinct()
     )
-    return broadcast_if_small(labels)
+    return broadcast_if_small(labels, source=policy_table)
 
 
 def policy_thresholds(policy_table: DataFrame, policy: str) -> DataFrame:
@@ -72,7 +72,7 @@ def policy_thresholds(policy_table: DataFrame, policy: str) -> DataFrame:
         .groupBy("label")
         .agg(F.min("hours").alias("hours"))
     )
-    return broadcast_if_small(thresholds)
+    return broadcast_if_small(thresholds, source=policy_table)
 
 
 def trim_spaces(c: Column | str) -> Column:

@@ -243,7 +243,8 @@ def label_detail_rows(details: DataFrame, irregular: DataFrame) -> DataFrame:
     small table of irregular labels (column ``label``).
     """
     irregular_flags = broadcast_if_small(
-        irregular.select(F.col("label").alias("_irregular_label"), F.lit(True).alias("_irregular")).distinct()
+        irregular.select(F.col("label").alias("_irregular_label"), F.lit(True).alias("_irregular")).distinct(),
+        source=irregular,
     )
     marked = details.join(
         irregular_flags, F.col("update_frequency") == F.col("_irregular_label"), "left"
