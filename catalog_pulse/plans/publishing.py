@@ -136,7 +136,7 @@ def refresh_reports(
 ) -> DataFrame:
     """Read the inputs, build the five reports under one policy and replace the published copies.
 
-    The curated assets and the scored releases are stored once before any
+    The scored assets and the scored releases are stored once before any
     table is written; bad strict dates stop the run at that point, before a
     single report is replaced.
     """

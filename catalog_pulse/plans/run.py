@@ -21,9 +21,9 @@ from catalog_pulse.sources.writers import discard, materialize
 class CatalogRun:
     """Inputs, rules and as-of day of one run, with its shared intermediate frames.
 
-    ``reuse=True`` stores the curated assets and the scored releases once
+    ``reuse=True`` stores the scored assets and the scored releases once
     (:func:`catalog_pulse.sources.writers.materialize`), for jobs that build
-    several reports from them.
+    several reports from them; :meth:`release` frees them again.
     """
 
     spark: SparkSession
@@ -145,9 +145,9 @@ class CatalogRun:
         Strict date parsing runs here, so bad input stops the run before any
         report is written.
         """
+        if not self.reuse:
+            raise ValueError("store() needs a run built with reuse=True")
         for df in (self.scored_assets, self.releases):
-            if not self.reuse:
-                raise ValueError("store() needs a run built with reuse=True")
             if df.storageLevel.useMemory or df.storageLevel.useDisk:
                 df.count()
 
