@@ -314,3 +314,25 @@ def compliance(releases: DataFrame, by: tuple[str, ...] = ("agency",)) -> DataFr
         F.try_divide(F.col("on_time_count"), F.col("planned")).cast("double").alias("pct_released_on_time"),
         "overdue_releases",
     )
+
+
+def lag_profile(releases: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """Per agency (nulls dropped), releases early, within grace, late and never released.
+
+    ``early``: released before the latest plan day (``lag_days < 0``);
+    ``within_grace``: ``0 <= lag_days < grace_days``; ``late``: ``lag_days >=
+    grace_days``; ``no_release``: no release date, counted late in the on-time
+    share. The four add up to ``planned``.
+    """
+    lag = F.col("lag_days")
+    return (
+        releases.where(F.col("agency").isNotNull())
+        .groupBy("agency")
+        .agg(
+            F.count(F.lit(1)).alias("planned"),
+            F.count_if(lag < 0).alias("early"),
+            F.count_if((lag >= 0) & (lag < grace_days)).alias("within_grace"),
+            F.count_if(lag >= grace_days).alias("late"),
+            F.count_if(lag.isNull()).alias("no_release"),
+        )
+    )

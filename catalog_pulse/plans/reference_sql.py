@@ -385,6 +385,15 @@ SELECT CAST(count(*) AS BIGINT) AS planned,
 FROM ({SCORED_RELEASES_SQL}) r
 """
 
+RELEASE_LAG_PROFILE_SQL = f"""
+SELECT agency, CAST(count(*) AS BIGINT) AS planned,
+  CAST(count(*) FILTER (WHERE lag_days < 0) AS BIGINT) AS early,
+  CAST(count(*) FILTER (WHERE lag_days >= 0 AND lag_days < {GRACE_DAYS}) AS BIGINT) AS within_grace,
+  CAST(count(*) FILTER (WHERE lag_days >= {GRACE_DAYS}) AS BIGINT) AS late,
+  CAST(count(*) FILTER (WHERE lag_days IS NULL) AS BIGINT) AS no_release
+FROM ({SCORED_RELEASES_SQL}) r WHERE agency IS NOT NULL GROUP BY agency
+"""
+
 # --- reports ----------------------------------------------------------------
 
 

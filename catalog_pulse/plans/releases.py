@@ -117,3 +117,8 @@ def check_tracker_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_release_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value counts of release status over the raw tracker, null last."""
     return value_profile(read_tracker(spark, data_dir), "release_status")
+
+
+def release_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agency, in-window releases early, within the grace period, late and never released."""
+    return rl.lag_profile(CatalogRun.from_folder(spark, data_dir).releases)
