@@ -6,7 +6,9 @@ import pytest
 
 from catalog_pulse.operators import freshness as fr
 from catalog_pulse.operators.profiling import unknown_values
+from catalog_pulse.plans.reports import check_report_invariants
 from tests import fixture
+from tests.support import data_dir
 
 
 @pytest.fixture(scope="module")
@@ -126,3 +128,16 @@ def test_reports_do_not_depend_on_partitioning(spark, prod):
         want = sorted(map(tuple, prod.reports()[name].collect()), key=repr)
         got = sorted(map(tuple, shuffled.reports()[name].collect()), key=repr)
         assert want == got, name
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_report_invariants_hold_on_the_tables(spark, folder):
+    verdicts = {r.check: r.passed for r in check_report_invariants(spark, data_dir(folder)).collect()}
+    assert verdicts == {
+        "agency_datasets_sum": True,
+        "agency_rows_sum": True,
+        "datasets_rows": True,
+        "not_released_count": True,
+        "ratios_in_range": True,
+        "agency_unique": True,
+    }
