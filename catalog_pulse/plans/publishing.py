@@ -149,6 +149,34 @@ def refresh_reports(
         run.release()
 
 
+def refresh_reports_all(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    as_of: dt.date | str | None = None,
+) -> DataFrame:
+    """Refresh the prod and the test tables in one run, scoring the releases once.
+
+    Only freshness depends on the rules, so both rule sets share one stored
+    copy of the scored releases; each stores its own scored assets. Returns
+    ``target`` (``prod`` or ``test``), ``report`` and ``row_count`` per table.
+    """
+    prod = CatalogRun.from_folder(spark, data_dir, rules=fr.PROD, as_of=as_of, reuse=True)
+    prod.store()
+    dev = prod.with_rules(fr.DEV, share_releases=True)
+    root = publish_root(spark, target)
+    try:
+        dev.store()
+        counts = []
+        for policy, run in (("prod", prod), ("dev", dev)):
+            written = publish(spark, run.reports(), f"{root}/{TARGETS[policy]}")
+            counts.append(written.select(F.lit(TARGETS[policy]).alias("target"), "report", "row_count"))
+        return counts[0].unionByName(counts[1])
+    finally:
+        dev.release()
+        prod.release()
+
+
 def refresh_reports_prod(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly run under the prod rules, replacing the prod tables."""
     return refresh_reports(spark, data_dir, "prod")

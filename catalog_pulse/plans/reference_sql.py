@@ -580,6 +580,11 @@ REFRESH_REPORTS_PROD_SQL = refresh_counts("prod")
 REFRESH_REPORTS_DEV_SQL = refresh_counts("dev")
 PUBLISH_REPORTS_SQL = REFRESH_REPORTS_PROD_SQL
 
+REFRESH_REPORTS_ALL_SQL = f"""
+SELECT 'prod' AS target, report, row_count FROM ({REFRESH_REPORTS_PROD_SQL}) p
+UNION ALL SELECT 'test', report, row_count FROM ({REFRESH_REPORTS_DEV_SQL}) d
+"""
+
 PUBLISH_DATASET_DETAIL_SQL = f"""
 SELECT 'datasets' AS report, CAST(count(*) AS BIGINT) AS row_count FROM ({REPORT_DATASETS_SQL}) d
 UNION ALL SELECT 'datasets_not_released', CAST(count(*) AS BIGINT) FROM ({REPORT_NOT_RELEASED_SQL}) n

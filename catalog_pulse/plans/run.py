@@ -64,9 +64,14 @@ class CatalogRun:
         self._stored.append(stored)
         return stored
 
-    def with_rules(self, rules: fr.FreshnessRules) -> CatalogRun:
-        """The same inputs and day under other freshness rules."""
-        return CatalogRun(
+    def with_rules(self, rules: fr.FreshnessRules, share_releases: bool = False) -> CatalogRun:
+        """The same inputs and day under other freshness rules.
+
+        Release scoring does not depend on the freshness rules, so with
+        ``share_releases`` the new run reuses this run's releases frame (stored
+        or not) instead of scoring them again; this run keeps ownership of it.
+        """
+        other = CatalogRun(
             self.spark,
             self.inventory,
             self.tracker,
@@ -77,6 +82,9 @@ class CatalogRun:
             self.sources,
             self.release_rules,
         )
+        if share_releases:
+            other.__dict__["releases"] = self.releases
+        return other
 
     @cached_property
     def curated(self) -> DataFrame:

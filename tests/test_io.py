@@ -113,3 +113,19 @@ def test_rerun_after_a_stop_rewrites_all_five_tables(spark, scratch_dir):
     assert again == first
     assert sorted(os.listdir(f"{out}/test")) == ["agency", "citywide", "datasets", "datasets_not_released", "dates"]
     assert not os.path.exists(f"{out}/test/datasets/_temporary")
+
+
+def test_combined_refresh_equals_the_two_separate_ones(spark, scratch_dir):
+    together = os.path.join(scratch_dir, "together")
+    apart = os.path.join(scratch_dir, "apart")
+    got = sorted(map(tuple, publishing.refresh_reports_all(spark, data_dir("sf0.001"), together).collect()))
+    want = []
+    for policy, target in (("prod", "prod"), ("dev", "test")):
+        rows = publishing.refresh_reports(spark, data_dir("sf0.001"), policy, apart).collect()
+        want += [(target, r.report, r.row_count) for r in rows]
+    assert got == sorted(want)
+    for target in ("prod", "test"):
+        for table in ("citywide", "agency", "datasets", "datasets_not_released", "dates"):
+            a = sorted(map(repr, spark.read.parquet(f"{together}/{target}/{table}").collect()))
+            b = sorted(map(repr, spark.read.parquet(f"{apart}/{target}/{table}").collect()))
+            assert a == b, (target, table)
