@@ -591,7 +591,7 @@ UNION ALL SELECT 'datasets_not_released', CAST(count(*) AS BIGINT) FROM ({REPORT
 """
 
 # Job name -> the SQL stating its result.
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     name[: -len("_SQL")].lower(): text
     for name, text in dict(globals()).items()
     if name.endswith("_SQL") and isinstance(text, str)
