@@ -29,6 +29,7 @@ from catalog_pulse.functions.text import decimal_text
 from catalog_pulse.operators.assets import publication_date
 from catalog_pulse.operators.sizing import broadcast_if_small
 
+# Published texts: placeholders for missing agency ratios, then the labels of the detail report.
 NO_MEASURABLE = "No automated datasets"
 NO_RELEASES = "No datasets in the tracker"
 NOT_YET_RELEASED = "Not yet released"
@@ -36,6 +37,7 @@ NO_REGULAR_UPDATES = "No regular updates"
 NOT_DETERMINED = "Not determined"
 NOT_IN_TRACKER = "Not in Open Plan Tracker"
 
+# Columns of the side-by-side agency metrics, in output order.
 AGENCY_METRICS = (
     "number_of_datasets",
     "number_of_rows",

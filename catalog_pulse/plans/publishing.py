@@ -28,6 +28,7 @@ from catalog_pulse.sources.writers import publish_root, write_table, written_row
 # Target folder names of the two rule sets.
 TARGETS = {"prod": "prod", "dev": "test"}
 
+# Published column headers, exactly as the dashboard reads them.
 PCT_UPDATED = "Percent of datasets updated on time"
 PCT_RELEASED = "Percent of planned releases released on time within last 12 months"
 OVERDUE = "Number of overdue for release datasets"
