@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from catalog_pulse.__main__ import main
 from catalog_pulse.plans import publishing
 from catalog_pulse.sources.readers import read_export
 from catalog_pulse.sources.schemas import INVENTORY, POLICY, TRACKER
@@ -129,3 +130,17 @@ def test_combined_refresh_equals_the_two_separate_ones(spark, scratch_dir):
             a = sorted(map(repr, spark.read.parquet(f"{together}/{target}/{table}").collect()))
             b = sorted(map(repr, spark.read.parquet(f"{apart}/{target}/{table}").collect()))
             assert a == b, (target, table)
+
+
+def test_command_line_refresh_and_csv_load(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "cli")
+    assert main(["refresh", "--data", data_dir("sf0.001"), "--target", out, "--policy", "dev"]) == 0
+    assert sorted(os.listdir(f"{out}/test")) == ["agency", "citywide", "datasets", "datasets_not_released", "dates"]
+    exports = os.path.join(scratch_dir, "exports")
+    for name, schema in (("asset_inventory", INVENTORY), ("release_plan", TRACKER)):
+        table = read_export(spark, f"{data_dir('sf0.001')}/{name}.parquet", schema)
+        write_table(table, f"{exports}/{name}.csv", "csv")
+    assert main(["load", "--data", exports, "--format", "csv", "--target", out]) == 0
+    loaded = spark.read.parquet(f"{out}/tables/asset_inventory")
+    original = read_export(spark, f"{data_dir('sf0.001')}/asset_inventory.parquet", INVENTORY)
+    assert sorted(map(repr, loaded.collect())) == sorted(map(repr, original.collect()))
