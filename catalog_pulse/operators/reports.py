@@ -319,3 +319,23 @@ def report_source_dates(
         F.lit(RUN_DATE_LABEL).alias("source"), F.lit(as_of.isoformat()).alias("updated_on")
     )
     return run.unionByName(found)
+
+
+def tracker_only_agencies(scored_assets: DataFrame, releases: DataFrame) -> DataFrame:
+    """Agency spellings credited with releases but absent from the curated assets.
+
+    Such spellings (``Dept. of ...``, ``... Office``) get scorecard rows of
+    their own with no datasets; the list lets someone review them before names
+    are merged. ``releases`` and ``overdue_releases`` count their in-window
+    releases. Both sides are distinct agency lists, so the anti join is small.
+    """
+    asset_agencies = scored_assets.select("agency").distinct()
+    credited = (
+        releases.where(F.col("agency").isNotNull())
+        .groupBy("agency")
+        .agg(
+            F.count(F.lit(1)).alias("releases"),
+            F.count_if(F.col("release_status") == F.lit(SCHEDULED)).alias("overdue_releases"),
+        )
+    )
+    return credited.join(asset_agencies, "agency", "left_anti")

@@ -518,6 +518,14 @@ FRESHNESS_LABEL_SQL = f"SELECT dataset_name, release_status, updated_on_time FRO
 
 RELEASE_LABEL_SQL = f"SELECT dataset_name, released_on_time FROM ({labelled_rows('prod')}) l"
 
+TRACKER_ONLY_AGENCIES_SQL = f"""
+SELECT agency, CAST(count(*) AS BIGINT) AS releases,
+  CAST(count(*) FILTER (WHERE release_status = '{SCHEDULED}') AS BIGINT) AS overdue_releases
+FROM ({SCORED_RELEASES_SQL}) r
+WHERE agency IS NOT NULL AND agency NOT IN (SELECT agency FROM ({CURATED_ASSETS_SQL}) c)
+GROUP BY agency
+"""
+
 # --- checks -----------------------------------------------------------------
 
 CHECK_INVENTORY_KEYS_SQL = """

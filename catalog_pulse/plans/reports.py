@@ -99,6 +99,12 @@ def release_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).report_datasets().select("dataset_name", "released_on_time")
 
 
+def tracker_only_agencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agency spellings credited with in-window releases but found on no curated asset."""
+    run = _run(spark, data_dir)
+    return rp.tracker_only_agencies(run.scored_assets, run.releases)
+
+
 def check_report_invariants(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Cross-checks of the built prod reports: totals, counts, ratio ranges, unique agencies.
 

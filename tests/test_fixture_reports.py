@@ -6,6 +6,7 @@ import pytest
 
 from catalog_pulse.operators import freshness as fr
 from catalog_pulse.operators.profiling import unknown_values
+from catalog_pulse.operators.reports import tracker_only_agencies
 from catalog_pulse.plans.reports import check_report_invariants
 from tests import fixture
 from tests.support import data_dir
@@ -141,3 +142,9 @@ def test_report_invariants_hold_on_the_tables(spark, folder):
         "ratios_in_range": True,
         "agency_unique": True,
     }
+
+
+def test_tracker_only_agencies(prod):
+    rows = tracker_only_agencies(prod.scored_assets, prod.releases).collect()
+    got = {r.agency: (r.releases, r.overdue_releases) for r in rows}
+    assert got == {"Water": (2, 2), "Parks Dept": (1, 1), "": (1, 0)}
