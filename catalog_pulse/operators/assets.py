@@ -38,23 +38,32 @@ def filter_asset_types(inventory: DataFrame, types: Sequence[str] = COUNTED_TYPE
     return inventory.where(F.col("type").isin(*types))
 
 
-def drop_derived_assets(assets: DataFrame) -> DataFrame:
-    """Drop every asset whose parent is an asset of ``assets`` that has a derived view.
+def viewed_parents(assets: DataFrame) -> DataFrame:
+    """Uids of ``assets`` that some row of ``assets`` with a derived view names as parent.
 
-    Two joins, both skew-safe: the parents named by derived views are
-    de-duplicated (a map-side aggregate) before the semi join, and assets
-    without a parent bypass the anti join, so the null key never forms one
-    oversized partition.
+    The parents named by derived views are de-duplicated (a map-side
+    aggregate) before the semi join, so a parent with very many views costs
+    one row per task in the shuffle.
     """
-    named_parents = (
+    named = (
         assets.where(F.col("derived_view") & F.col("parent_uid").isNotNull())
         .select(F.col("parent_uid").alias("uid"))
         .distinct()
     )
-    viewed_parents = assets.select("uid").join(named_parents, "uid", "left_semi")
+    return assets.select("uid").join(named, "uid", "left_semi")
+
+
+def drop_derived_assets(assets: DataFrame, viewed: DataFrame | None = None) -> DataFrame:
+    """Drop every asset whose parent is an asset of ``assets`` that has a derived view.
+
+    ``viewed`` is :func:`viewed_parents` of ``assets`` when already built.
+    Assets without a parent bypass the anti join, so the null key never forms
+    one oversized partition.
+    """
+    viewed = viewed_parents(assets) if viewed is None else viewed
     has_parent = F.col("parent_uid").isNotNull()
     kept_children = assets.where(has_parent).join(
-        viewed_parents.withColumnRenamed("uid", "parent_uid"), "parent_uid", "left_anti"
+        viewed.withColumnRenamed("uid", "parent_uid"), "parent_uid", "left_anti"
     )
     return assets.where(~has_parent).unionByName(kept_children.select(*assets.columns))
 

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalog_pulse.config import GRACE_DAYS, KEPT_STATUSES, RELEASED, SCHEDULED, WINDOW_DAYS
+from catalog_pulse.config import COUNTED_TYPES, GRACE_DAYS, KEPT_STATUSES, RELEASED, SCHEDULED, WINDOW_DAYS
 from catalog_pulse.functions.dates import day_text, floor_days_between, midnight, strict_timestamp
 from catalog_pulse.functions.text import first_json_member, yes_no
 
@@ -172,6 +172,15 @@ def inventory_match_columns() -> list[Column]:
     ]
 
 
+def never_matching_when_null(key: Column, fallback: Column) -> Column:
+    """``key``, or for a null key a distinct text no real id equals.
+
+    Used as a join key it spreads the null keys over all tasks (by
+    ``fallback``) instead of hashing them into one, and still matches nothing.
+    """
+    return F.coalesce(key, F.concat(F.lit("\u0000"), fallback))
+
+
 def enrich_tracker(tracker: DataFrame, inventory: DataFrame, key: str = "u_id") -> DataFrame:
     """Attach the matched inventory asset's id, type, raw agency, automation and cadence.
 
@@ -220,40 +229,49 @@ def in_scope(counted: str = "counted", status: str = "release_status") -> Column
 def score_releases(
     tracker: DataFrame,
     inventory: DataFrame,
-    curated_uids: DataFrame,
+    viewed_parents: DataFrame,
     as_of: dt.date,
     rules: ReleaseRules = STANDARD_RELEASES,
+    types: Sequence[str] = COUNTED_TYPES,
 ) -> DataFrame:
     """In-window, in-scope releases with reconciled agency, lag and on-time flags.
 
-    ``curated_uids`` holds the uids of the curated assets. Besides the
-    published columns the result keeps ``counted`` (the asset is a curated one)
-    and the matched asset's raw automation and cadence, which the detail report
-    needs for rows without a curated asset.
+    ``viewed_parents`` holds the uids of counted-type assets that have a
+    derived view (:func:`catalog_pulse.operators.assets.viewed_parents`).
+    A release is about a curated asset exactly when its matched inventory row
+    has a counted type and a parent outside that set, so ``counted`` needs
+    only that small set, not the curated table. Besides the published columns
+    the result keeps ``counted`` and the matched asset's raw automation and
+    cadence, which the detail report needs for rows without a curated asset.
 
     The tracker is split once on the asset id: rows with an id go through the
-    de-duplication window and the two joins on the id; rows without one skip
-    all three and are appended, so the null id never gathers in one task.
+    de-duplication window and the joins on the id; rows without one skip them
+    and are appended, so the null id never gathers in one task.
     """
     scored = scored_tracker_rows(tracker, rules)
     in_window = in_trailing_window(F.col("latest_plan"), as_of, rules.window_days)
     has_id = F.col("u_id").isNotNull()
-    matched = inventory.select(*inventory_match_columns())
-    flags = curated_uids.select(F.col("uid").alias("_counted_uid"), F.lit(True).alias("counted"))
+    matched = inventory.select(*inventory_match_columns(), F.col("parent_uid").alias("_parent"))
+    viewed = viewed_parents.select(F.col("uid").alias("_viewed"), F.lit(True).alias("_parent_viewed"))
+    parent_key = never_matching_when_null(F.col("_parent"), F.col("u_id"))
     keyed = (
         earliest_per_key(scored.where(has_id), F.col("release"), _release_tie_breakers())
         .where(in_window)
         .select(*DEDUPED_COLUMNS)
         .join(matched, F.col("u_id") == F.col("uid"), "left")
-        .join(flags, F.col("u_id") == F.col("_counted_uid"), "left")
-        .drop("_counted_uid")
+        .join(viewed, parent_key == F.col("_viewed"), "left")
+        .withColumn(
+            "counted",
+            F.col("uid").isNotNull() & F.col("type").isin(*types) & F.col("_parent_viewed").isNull(),
+        )
+        .drop("_parent", "_viewed", "_parent_viewed")
     )
-    missing = {f.name: F.lit(None).cast(f.dataType) for f in matched.schema.fields}
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in inventory.select(*inventory_match_columns()).schema.fields}
     unkeyed = (
         scored.where(~has_id)
         .where(in_window)
         .select(*DEDUPED_COLUMNS)
-        .withColumns({**missing, "counted": F.lit(None).cast("boolean")})
+        .withColumns({**missing, "counted": F.lit(False)})
     )
     releases = keyed.unionByName(unkeyed).withColumn("counted", F.coalesce(F.col("counted"), F.lit(False)))
     return releases.where(in_scope()).select(

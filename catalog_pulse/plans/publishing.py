@@ -23,7 +23,7 @@ from catalog_pulse.functions.text import decimal_text
 from catalog_pulse.plans.run import CatalogRun
 from catalog_pulse.sources.readers import read_export
 from catalog_pulse.sources.schemas import INVENTORY, TRACKER
-from catalog_pulse.sources.writers import publish_root, write_table, written_row_counts
+from catalog_pulse.sources.writers import publish_root, write_bucketed_table, write_table, written_row_counts
 
 # Target folder names of the two rule sets.
 TARGETS = {"prod": "prod", "dev": "test"}
@@ -206,11 +206,20 @@ def publish_dataset_detail(spark: SparkSession, data_dir: str, target: str | Non
 
 
 def load_inventory(
-    spark: SparkSession, data_dir: str, target: str | None = None, fmt: str = "parquet", path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    fmt: str = "parquet",
+    path: str | None = None,
+    table: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Read an inventory export with the declared schema, check its key and store it typed.
 
-    Fails when any ``uid`` is null or repeated. Returns the stored table.
+    Fails when any ``uid`` is null or repeated, before anything is written.
+    With ``table`` the inventory is saved as that catalog table instead, and
+    with ``buckets`` also bucketed by ``uid``, so the reports' joins on
+    ``uid`` leave it in place. Returns the stored table.
     """
     source = path or f"{data_dir.rstrip('/')}/asset_inventory.{fmt}"
     inventory = read_export(spark, source, INVENTORY, fmt)
@@ -218,18 +227,34 @@ def load_inventory(
     if violations:
         shown = ", ".join(f"{r['uid']!r} x{r['copies']}" for r in violations)
         raise ValueError(f"inventory key uid must be non-null and unique; found {shown}")
+    if table:
+        if buckets:
+            write_bucketed_table(inventory, table, "uid", buckets)
+        else:
+            inventory.write.mode("overwrite").format("parquet").saveAsTable(table)
+        return spark.table(table)
     out = f"{publish_root(spark, target)}/tables/asset_inventory"
     write_table(inventory, out)
     return spark.read.schema(INVENTORY).parquet(out)
 
 
 def load_tracker(
-    spark: SparkSession, data_dir: str, target: str | None = None, fmt: str = "parquet", path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    fmt: str = "parquet",
+    path: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
-    """Read a tracker export with the declared schema (link field as JSON text) and store it typed."""
+    """Read a tracker export with the declared schema (link field as JSON text) and store it typed.
+
+    With ``table`` the tracker is saved as that catalog table instead.
+    """
     source = path or f"{data_dir.rstrip('/')}/release_plan.{fmt}"
     tracker = read_export(spark, source, TRACKER, fmt)
+    if table:
+        tracker.write.mode("overwrite").format("parquet").saveAsTable(table)
+        return spark.table(table)
     out = f"{publish_root(spark, target)}/tables/release_plan"
     write_table(tracker, out)
     return spark.read.schema(TRACKER).parquet(out)
-

@@ -12,8 +12,14 @@ from catalog_pulse.config import SOURCE_LABELS, resolve_as_of
 from catalog_pulse.operators import freshness as fr
 from catalog_pulse.operators import releases as rl
 from catalog_pulse.operators import reports as rp
-from catalog_pulse.operators.assets import curate_assets
+from catalog_pulse.operators.assets import (
+    clean_assets,
+    drop_derived_assets,
+    filter_asset_types,
+)
+from catalog_pulse.operators.assets import viewed_parents as find_viewed_parents
 from catalog_pulse.sources.readers import read_inventory, read_policy, read_tracker
+from catalog_pulse.sources.schemas import INVENTORY, POLICY, TRACKER
 from catalog_pulse.sources.writers import discard, materialize
 
 
@@ -57,6 +63,28 @@ class CatalogRun:
             reuse=reuse,
         )
 
+    @classmethod
+    def from_tables(
+        cls,
+        spark: SparkSession,
+        inventory: str,
+        tracker: str,
+        policy: str,
+        rules: fr.FreshnessRules = fr.PROD,
+        as_of: dt.date | str | None = None,
+        reuse: bool = False,
+    ) -> CatalogRun:
+        """Read the three inputs from catalog tables, for example an inventory bucketed by ``uid``."""
+        return cls(
+            spark=spark,
+            inventory=spark.table(inventory).select(*INVENTORY.fieldNames()),
+            tracker=spark.table(tracker).select(*TRACKER.fieldNames()),
+            policy_table=spark.table(policy).select(*POLICY.fieldNames()),
+            as_of=resolve_as_of(spark, as_of),
+            rules=rules,
+            reuse=reuse,
+        )
+
     def _keep(self, df: DataFrame) -> DataFrame:
         if not self.reuse:
             return df
@@ -86,10 +114,20 @@ class CatalogRun:
             other.__dict__["releases"] = self.releases
         return other
 
+    @cached_property
+    def typed(self) -> DataFrame:
+        """Inventory rows of the counted types."""
+        return filter_asset_types(self.inventory)
+
+    @cached_property
+    def viewed_parents(self) -> DataFrame:
+        """Uids of counted-type assets that some counted-type derived view names as parent."""
+        return find_viewed_parents(self.typed)
+
     @cached_property
     def curated(self) -> DataFrame:
         """Counted assets (:func:`catalog_pulse.operators.assets.curate_assets`)."""
-        return curate_assets(self.inventory)
+        return clean_assets(drop_derived_assets(self.typed, self.viewed_parents))
 
     @cached_property
     def scored_assets(self) -> DataFrame:
@@ -104,11 +142,8 @@ class CatalogRun:
     @cached_property
     def releases(self) -> DataFrame:
         """In-window, in-scope releases with the extra columns of the detail report."""
-        curated_uids = self.scored_assets if self.reuse else self.curated
         return self._keep(
-            rl.score_releases(
-                self.tracker, self.inventory, curated_uids.select("uid"), self.as_of, self.release_rules
-            )
+            rl.score_releases(self.tracker, self.inventory, self.viewed_parents, self.as_of, self.release_rules)
         )
 
     @cached_property

@@ -13,6 +13,7 @@ from catalog_pulse.sources.writers import (
     discard,
     materialize,
     publish_root,
+    write_bucketed_table,
     write_table,
     written_row_counts,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "read_policy",
     "read_table",
     "read_tracker",
+    "write_bucketed_table",
     "write_table",
     "written_row_counts",
 ]

@@ -97,6 +97,21 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     writer.save(path)
 
 
+def write_bucketed_table(df: DataFrame, table: str, key: str, buckets: int) -> None:
+    """Save ``df`` as catalog table ``table``, bucketed and sorted by ``key``, replacing it.
+
+    Later joins on ``key`` read the table bucket by bucket, so Spark shuffles
+    only the other side of the join, not this table.
+    """
+    (
+        df.write.mode("overwrite")
+        .format("parquet")
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .saveAsTable(table)
+    )
+
+
 def written_row_counts(
     spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet"
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from catalog_pulse.__main__ import main
 from catalog_pulse.plans import publishing
+from catalog_pulse.plans.run import CatalogRun
 from catalog_pulse.sources.readers import read_export
 from catalog_pulse.sources.schemas import INVENTORY, POLICY, TRACKER
 from catalog_pulse.sources.writers import write_table
@@ -144,3 +145,29 @@ def test_command_line_refresh_and_csv_load(spark, scratch_dir):
     loaded = spark.read.parquet(f"{out}/tables/asset_inventory")
     original = read_export(spark, f"{data_dir('sf0.001')}/asset_inventory.parquet", INVENTORY)
     assert sorted(map(repr, loaded.collect())) == sorted(map(repr, original.collect()))
+
+
+def test_bucketed_inventory_table_gives_the_same_reports(spark, capsys):
+    src = data_dir("sf0.001")
+    publishing.load_inventory(spark, src, table="pulse_inventory", buckets=8)
+    publishing.load_tracker(spark, src, table="pulse_tracker")
+    read_export(spark, f"{src}/cadence_policy.parquet", POLICY).write.mode("overwrite").saveAsTable("pulse_policy")
+    try:
+        from_tables = CatalogRun.from_tables(spark, "pulse_inventory", "pulse_tracker", "pulse_policy")
+        from_folder = CatalogRun.from_folder(spark, src)
+        for name in ("citywide", "agency", "datasets", "datasets_not_released", "dates"):
+            a = sorted(map(repr, from_tables.reports()[name].collect()))
+            b = sorted(map(repr, from_folder.reports()[name].collect()))
+            assert a == b, name
+        previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            capsys.readouterr()
+            CatalogRun.from_tables(spark, "pulse_inventory", "pulse_tracker", "pulse_policy").releases.explain()
+            plan = capsys.readouterr().out
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        assert "Bucketed: true" in plan or "SelectedBucketsCount" in plan
+    finally:
+        for table in ("pulse_inventory", "pulse_tracker", "pulse_policy"):
+            spark.sql(f"DROP TABLE IF EXISTS {table}")

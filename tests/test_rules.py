@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from catalog_pulse.functions.dates import lenient_date, strict_timestamp
 from catalog_pulse.functions.text import first_json_member
 from catalog_pulse.operators import freshness as fr
-from catalog_pulse.operators.assets import curate_assets
+from catalog_pulse.operators.assets import curate_assets, filter_asset_types, viewed_parents
 from catalog_pulse.operators import releases as rl
 from catalog_pulse.operators.reports import report_citywide
 from catalog_pulse.sources.readers import read_policy
@@ -199,7 +199,7 @@ def test_empty_inputs_give_zero_counts_and_null_ratios(spark, policy):
     tracker = spark.createDataFrame([], TRACKER)
     curated = curate_assets(inventory)
     scored = fr.score_assets(curated, policy, fr.PROD, AS_OF)
-    releases = rl.score_releases(tracker, inventory, curated.select("uid"), AS_OF)
+    releases = rl.score_releases(tracker, inventory, viewed_parents(filter_asset_types(inventory)), AS_OF)
     row = report_citywide(scored, releases).collect()[0]
     assert tuple(row) == ("Citywide", 0, 0, None, None, 0)
 
