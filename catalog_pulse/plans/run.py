@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -185,15 +186,23 @@ class CatalogRun:
     def store(self) -> None:
         """Build and store the shared frames now (needs ``reuse=True``).
 
-        Strict date parsing runs here, so bad input stops the run before any
-        report is written.
+        The scored assets and the releases do not depend on each other, so
+        both are built as concurrent Spark jobs. Strict date parsing runs here,
+        so bad input stops the run before any report is written.
         """
         if not self.reuse:
             raise ValueError("store() needs a run built with reuse=True")
-        for df in (self.scored_assets, self.releases):
+
+        def build(name: str) -> None:
+            df = getattr(self, name)
             if df.storageLevel.useMemory or df.storageLevel.useDisk:
                 df.count()
 
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            pending = [pool.submit(build, name) for name in ("scored_assets", "releases")]
+        for done in pending:
+            done.result()
+
     def release(self) -> None:
         """Drop the stored intermediate frames."""
         for df in self._stored:
