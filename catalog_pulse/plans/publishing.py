@@ -20,7 +20,7 @@ from catalog_pulse.operators import freshness as fr
 from catalog_pulse.operators.checks import inventory_key_violations
 from catalog_pulse.operators.reports import NO_MEASURABLE, NO_RELEASES, report_not_released
 from catalog_pulse.functions.text import decimal_text
-from catalog_pulse.plans.run import CatalogRun
+from catalog_pulse.plans.run import CatalogRun, store_frames
 from catalog_pulse.sources.readers import read_export
 from catalog_pulse.sources.schemas import INVENTORY, TRACKER
 from catalog_pulse.sources.writers import publish_root, write_bucketed_table, write_table, written_row_counts
@@ -163,15 +163,19 @@ def refresh_reports_all(
     ``target`` (``prod`` or ``test``), ``report`` and ``row_count`` per table.
     """
     prod = CatalogRun.from_folder(spark, data_dir, rules=fr.PROD, as_of=as_of, reuse=True)
-    prod.store()
-    dev = prod.with_rules(fr.DEV, share_releases=True)
+    dev = prod.with_rules(fr.DEV)
     root = publish_root(spark, target)
     try:
-        dev.store()
-        counts = []
-        for policy, run in (("prod", prod), ("dev", dev)):
-            written = publish(spark, run.reports(), f"{root}/{TARGETS[policy]}")
-            counts.append(written.select(F.lit(TARGETS[policy]).alias("target"), "report", "row_count"))
+        store_frames([(prod, "scored_assets"), (prod, "releases"), (dev, "scored_assets")])
+        dev.use_releases_of(prod)
+        targets = {TARGETS["prod"]: prod, TARGETS["dev"]: dev}
+        with ThreadPoolExecutor(max_workers=len(targets)) as pool:
+            pending = {
+                name: pool.submit(publish, spark, run.reports(), f"{root}/{name}") for name, run in targets.items()
+            }
+        counts = [
+            done.result().select(F.lit(name).alias("target"), "report", "row_count") for name, done in pending.items()
+        ]
         return counts[0].unionByName(counts[1])
     finally:
         dev.release()

@@ -93,14 +93,9 @@ class CatalogRun:
         self._stored.append(stored)
         return stored
 
-    def with_rules(self, rules: fr.FreshnessRules, share_releases: bool = False) -> CatalogRun:
-        """The same inputs and day under other freshness rules.
-
-        Release scoring does not depend on the freshness rules, so with
-        ``share_releases`` the new run reuses this run's releases frame (stored
-        or not) instead of scoring them again; this run keeps ownership of it.
-        """
-        other = CatalogRun(
+    def with_rules(self, rules: fr.FreshnessRules) -> CatalogRun:
+        """The same inputs and day under other freshness rules."""
+        return CatalogRun(
             self.spark,
             self.inventory,
             self.tracker,
@@ -111,9 +106,14 @@ class CatalogRun:
             self.sources,
             self.release_rules,
         )
-        if share_releases:
-            other.__dict__["releases"] = self.releases
-        return other
+
+    def use_releases_of(self, other: CatalogRun) -> None:
+        """Take ``other``'s releases frame (stored or not) instead of scoring them again.
+
+        Release scoring does not depend on the freshness rules, so two rule
+        sets over the same inputs can share it; ``other`` keeps ownership.
+        """
+        self.__dict__["releases"] = other.releases
 
     @cached_property
     def typed(self) -> DataFrame:
@@ -190,18 +190,7 @@ class CatalogRun:
         both are built as concurrent Spark jobs. Strict date parsing runs here,
         so bad input stops the run before any report is written.
         """
-        if not self.reuse:
-            raise ValueError("store() needs a run built with reuse=True")
-
-        def build(name: str) -> None:
-            df = getattr(self, name)
-            if df.storageLevel.useMemory or df.storageLevel.useDisk:
-                df.count()
-
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            pending = [pool.submit(build, name) for name in ("scored_assets", "releases")]
-        for done in pending:
-            done.result()
+        store_frames([(self, "scored_assets"), (self, "releases")])
 
     def release(self) -> None:
         """Drop the stored intermediate frames."""
@@ -209,3 +198,22 @@ class CatalogRun:
             discard(df)
         self._stored.clear()
 
+
+def store_frames(frames: list[tuple[CatalogRun, str]]) -> None:
+    """Build and store the named shared frames of runs built with ``reuse=True``, all at once.
+
+    Each frame is its own Spark job and all are submitted together, since
+    none depends on another. Any failure is raised after all have ended.
+    """
+    if not all(run.reuse for run, _ in frames):
+        raise ValueError("storing needs runs built with reuse=True")
+
+    def build(run: CatalogRun, name: str) -> None:
+        df = getattr(run, name)
+        if df.storageLevel.useMemory or df.storageLevel.useDisk:
+            df.count()
+
+    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+        pending = [pool.submit(build, run, name) for run, name in frames]
+    for done in pending:
+        done.result()
