@@ -68,8 +68,12 @@ def test_load_tracker_keeps_rows_and_link_text(spark, scratch_dir):
 
 def test_refresh_publishes_exact_headers_and_replaces_copies(spark, scratch_dir):
     out = os.path.join(scratch_dir, "published")
-    first = {r.report: r.row_count for r in publishing.refresh_reports(spark, data_dir("sf0.001"), "prod", out).collect()}
-    again = {r.report: r.row_count for r in publishing.refresh_reports(spark, data_dir("sf0.001"), "prod", out).collect()}
+    def refresh() -> dict:
+        rows = publishing.refresh_reports(spark, data_dir("sf0.001"), "prod", out).collect()
+        return {r.report: r.row_count for r in rows}
+
+    first = refresh()
+    again = refresh()
     assert first == again
     assert first["citywide"] == 1 and 1 <= first["dates"] <= 3
     agency = spark.read.parquet(f"{out}/prod/agency")

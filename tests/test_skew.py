@@ -77,9 +77,11 @@ def _tracker_rows(n=3000, seed=11):
     rows = []
     for i in range(n):
         u_id = "hot" if i % 3 == 0 else (None if i % 3 == 1 else f"t{i % 97}")
-        release = None if rnd.random() < 0.2 else f"{dt.date(2025, 1, 1) + dt.timedelta(days=rnd.randrange(60))}T00:00:00.000"
+        released_on = dt.date(2025, 1, 1) + dt.timedelta(days=rnd.randrange(60))
+        release = None if rnd.random() < 0.2 else f"{released_on}T00:00:00.000"
         plan = f"{dt.date(2024, 12, 1) + dt.timedelta(days=rnd.randrange(30))}T00:00:00.000"
-        rows.append((u_id, f"agency {rnd.randrange(3)}", f"d{rnd.randrange(50)}", None, "Released", None, plan, release, None))
+        agency, dataset = f"agency {rnd.randrange(3)}", f"d{rnd.randrange(50)}"
+        rows.append((u_id, agency, dataset, None, "Released", None, plan, release, None))
     return rows
 
 
