@@ -175,3 +175,20 @@ def test_bucketed_inventory_table_gives_the_same_reports(spark, capsys):
     finally:
         for table in ("pulse_inventory", "pulse_tracker", "pulse_policy"):
             spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def test_stored_frames_cut_lineage_and_are_freed(spark, capsys):
+    run = CatalogRun.from_folder(spark, data_dir("sf0.001"), reuse=True)
+    run.store()
+    folder = spark.sparkContext.getCheckpointDir()
+    capsys.readouterr()
+    run.releases.explain()
+    plan = capsys.readouterr().out
+    # the stored releases read only their own copy, not the tracker or the inventory
+    assert "release_plan.parquet" not in plan and "asset_inventory.parquet" not in plan
+    assert "FileScan parquet" in plan and "Join" not in plan and "Window" not in plan
+    stored = sorted(os.listdir(folder.removeprefix("file:") + "/catalog_pulse"))
+    assert len(stored) >= 2
+    run.release()
+    remaining = set(os.listdir(folder.removeprefix("file:") + "/catalog_pulse"))
+    assert not remaining & set(stored)
