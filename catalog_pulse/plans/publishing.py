@@ -142,9 +142,9 @@ def refresh_reports(
     single report is replaced.
     """
     run = CatalogRun.from_folder(spark, data_dir, rules=fr.RULES[policy], as_of=as_of, reuse=True)
-    run.store()
     target_dir = f"{publish_root(spark, target)}/{TARGETS[policy]}"
     try:
+        run.store()
         return publish(spark, run.reports(), target_dir)
     finally:
         run.release()
@@ -200,10 +200,10 @@ def publish_reports(spark: SparkSession, data_dir: str, target: str | None = Non
 def publish_dataset_detail(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the detail and not-released reports under their published headers."""
     run = CatalogRun.from_folder(spark, data_dir, reuse=True)
-    run.store()
-    datasets = run.report_datasets()
-    reports = {"datasets": datasets, "datasets_not_released": report_not_released(datasets)}
     try:
+        run.store()
+        datasets = run.report_datasets()
+        reports = {"datasets": datasets, "datasets_not_released": report_not_released(datasets)}
         return publish(spark, reports, f"{publish_root(spark, target)}/prod")
     finally:
         run.release()

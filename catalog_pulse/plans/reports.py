@@ -112,8 +112,8 @@ def check_report_invariants(spark: SparkSession, data_dir: str, as_of: dt.date |
     freed again once the six verdicts are computed.
     """
     run = CatalogRun.from_folder(spark, data_dir, rules=fr.PROD, as_of=as_of, reuse=True)
-    run.store()
     try:
+        run.store()
         datasets = run.report_datasets()
         verdicts = report_invariants(
             citywide=run.report_citywide(),

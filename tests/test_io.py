@@ -100,10 +100,14 @@ def test_refresh_stops_before_writing_on_bad_strict_dates(spark, scratch_dir):
 
     folder = _input_folder(spark, scratch_dir, tracker_edit=corrupt)
     out = os.path.join(scratch_dir, "published")
+    stored_root = spark.sparkContext.getCheckpointDir().removeprefix("file:") + "/catalog_pulse"
+    before = set(os.listdir(stored_root)) if os.path.isdir(stored_root) else set()
     # The error surfaces from the JVM, wrapped in a Py4J or PySpark exception.
     with pytest.raises(Exception, match="unparseable latest_plan_date: 'TBD'"):
         publishing.refresh_reports(spark, folder, "dev", out)
     assert not os.path.exists(f"{out}/test")
+    after = set(os.listdir(stored_root)) if os.path.isdir(stored_root) else set()
+    assert after <= before, "a failed run must free what it stored"
 
 
 def test_rerun_after_a_stop_rewrites_all_five_tables(spark, scratch_dir):
@@ -178,17 +182,18 @@ def test_bucketed_inventory_table_gives_the_same_reports(spark, capsys):
 
 
 def test_stored_frames_cut_lineage_and_are_freed(spark, capsys):
+    folder = spark.sparkContext.getCheckpointDir()
+    root = folder.removeprefix("file:") + "/catalog_pulse"
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
     run = CatalogRun.from_folder(spark, data_dir("sf0.001"), reuse=True)
     run.store()
-    folder = spark.sparkContext.getCheckpointDir()
     capsys.readouterr()
     run.releases.explain()
     plan = capsys.readouterr().out
     # the stored releases read only their own copy, not the tracker or the inventory
     assert "release_plan.parquet" not in plan and "asset_inventory.parquet" not in plan
     assert "FileScan parquet" in plan and "Join" not in plan and "Window" not in plan
-    stored = sorted(os.listdir(folder.removeprefix("file:") + "/catalog_pulse"))
-    assert len(stored) >= 2
+    stored = set(os.listdir(root)) - before
+    assert len(stored) == 2
     run.release()
-    remaining = set(os.listdir(folder.removeprefix("file:") + "/catalog_pulse"))
-    assert not remaining & set(stored)
+    assert not set(os.listdir(root)) & stored
