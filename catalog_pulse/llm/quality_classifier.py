@@ -88,7 +88,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 12_000) -
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
     # `chosen` is small by its limit, so the texts stay where they are
     sample = text_statistics(docs.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi"))
-    sample = checkpointed(sample.join(F.broadcast(chosen), "doc_id").coalesce(2))
+    sample = checkpointed(sample.join(F.broadcast(chosen), "doc_id").repartition(2))
     classes = [row[0] for row in sample.select("label").distinct().collect()]
     if len(classes) < 2:
         return RuleModel(10.0 if classes == [1.0] else -10.0, [])

@@ -101,7 +101,7 @@ def train_toxicity(
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
     texts = docs.select("doc_id", whole_text(F.col("text")).alias("text"))
     # `chosen` is small by its limit, so the texts stay where they are
-    sample = checkpointed(texts.join(F.broadcast(chosen), "doc_id").select("text", "label").coalesce(8))
+    sample = checkpointed(texts.join(F.broadcast(chosen), "doc_id").select("text", "label").repartition(8))
     totals = dict(sample.groupBy("label").count().collect())
     none = ToxicityModel(np.full(BUCKETS, -1, np.int32), np.zeros(1), 0.0)
     if len(totals) < 2:
