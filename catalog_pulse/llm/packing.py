@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,11 +19,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalog_pulse.llm.hashing import chunks
 from catalog_pulse.llm.text import checkpointed, whole_text
 
 END_ID = 1
-#: Distinct words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Distinct words whose ids a Python worker remembers before it starts afresh, about 200 bytes each.
+REMEMBERED_WORDS = 1_200_000
+#: Characters of text that are tokenised together.
+TEXT_CHARS = 8_000_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -33,20 +36,27 @@ class WordTokenizer:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.encode = Tokenizer.from_file(path).encode_batch
+        self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
-    def ids(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers."""
-        words = text.replace("\n", " ").split(" ")
-        new = [word for word in dict.fromkeys(words) if word not in self.known]
-        if new:
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-                new = list(dict.fromkeys(words))
-            for word, found in zip(new, self.encode(new, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+    def ids(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit numbers."""
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        words = set().union(*split)
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        self._learn(list(words.difference(self.known)))
+        return (b"".join(map(self.known.__getitem__, text)) for text in split)
+
+    def _learn(self, words: list[str], at_once: int = 20_000) -> None:
+        """Encode words together, which costs half as much as one by one, and part their ids by offset."""
+        for first in range(0, len(words), at_once):
+            some = words[first : first + at_once]
+            starts = np.cumsum([0] + [len(word) + 1 for word in some])
+            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            ends = np.searchsorted([start for start, _ in found.offsets], starts) * 4
+            ids = np.array(found.ids, "<u4").tobytes()
+            self.known.update((word, ids[a:b]) for word, a, b in zip(some, ends, ends[1:], strict=False))
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -66,10 +76,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, with_ids: bool =
         if tokenizer not in _tokenizers:  # a Python worker runs many tasks
             _tokenizers[tokenizer] = WordTokenizer(tokenizer)
         encoder = _tokenizers[tokenizer]
-        for batch in batches:
+        for batch in chunks(batches, TEXT_CHARS):
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encoder.ids(text) + end
+            for doc_id, ids in zip(batch["doc_id"], encoder.ids(batch["text"]), strict=True):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at : at + 4 * length]
                     row = (doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part))
