@@ -31,7 +31,7 @@ DISCOUNTED = 5
 #: Hashes that stand for the end of a text and for the history of its first word.
 END, START = np.uint64(1), np.uint64(2)
 #: Characters per chunk of documents and per partition of the token table.
-CHUNK_CHARS, PARTITION_CHARS = 8_000_000, 20_000_000
+CHUNK_CHARS, PARTITION_CHARS = 5_000_000, 16_000_000
 #: Words with more than this share of a sample's tokens are spread.
 FREQUENT_SHARE = 1 / 4096
 
