@@ -7,6 +7,7 @@ through three filters, none of which can lose a link:
    shingles. Texts that meet there, and whose sizes are close enough, form a family.
 2. An R-tree over count vectors in each family. A set's shingles are hashed into groups and counted; two sets
    can't share more than the sum of the smaller counts, so whole branches of the tree are ruled out at once.
+   Only texts that still have a possible partner send their shingles.
 3. The overlap itself, for the pairs that are left.
 
 Texts with equal sets are one text throughout. Large families are dealt into blocks, each pair of blocks a group
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +30,8 @@ from catalog_pulse.llm.text import checkpointed, whole_text
 SHINGLE_WORDS = 5
 #: Buckets in which shingles are counted to tell rare ones from frequent ones.
 RARITY_BUCKETS = 1 << 16
-#: Groups of the count vectors, and texts per leaf of the R-tree.
-GROUPS, LEAF = 64, 32
+#: Groups of the count vectors, enough to tell texts of ten thousand words apart, and texts per leaf of the R-tree.
+GROUPS, LEAF = 512, 32
 #: A block of a family holds about so many texts and shingles at most.
 BLOCK_TEXTS, BLOCK_SHINGLES = 1_000, 1_000_000
 #: Up to so many texts are sent to all executors to pick them out of the documents; more are joined by shuffle.
@@ -60,12 +62,20 @@ def _identity(shingles: np.ndarray) -> int:
     return int((mixed(shingles ^ np.uint64(0x5BD1E995)).sum() + np.uint64(len(shingles))).astype(np.int64))
 
 
+def group_counts(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles fall into each group: the text's point in the R-tree."""
+    return np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype("<u4")
+
+
 def _rarity(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(48)).astype(np.int64)
 
 
 def _sets_by_document(docs: DataFrame) -> DataFrame:
-    """doc_id, text_id and n_shingles per document, and per task one row that counts its shingles by bucket."""
+    """doc_id, text_id, n_shingles and packed group counts per document.
+
+    Each task adds a row whose `array` counts its shingles by rarity bucket.
+    """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(RARITY_BUCKETS, np.int64)
@@ -74,10 +84,15 @@ def _sets_by_document(docs: DataFrame) -> DataFrame:
             counts += np.bincount(_rarity(np.concatenate(sets)), minlength=RARITY_BUCKETS)
             ids = pd.array([_identity(s) if len(s) else None for s in sets], dtype="Int64")
             doc_ids = rows["doc_id"].astype("Int64").array
-            yield pd.DataFrame({"doc_id": doc_ids, "text_id": ids, "n_shingles": list(map(len, sets)), "array": None})
-        yield pd.DataFrame({"doc_id": [None], "text_id": [None], "n_shingles": [None], "array": [counts.tobytes()]})
+            points = [zstandard.compress(group_counts(s), 1) for s in sets]
+            yield pd.DataFrame(
+                {"doc_id": doc_ids, "text_id": ids, "n_shingles": list(map(len, sets)), "point": points, "array": None}
+            )
+        yield pd.DataFrame(
+            {"doc_id": [None], "text_id": [None], "n_shingles": [None], "point": [None], "array": [counts.tobytes()]}
+        )
 
-    return docs.mapInPandas(read, "doc_id long, text_id long, n_shingles long, array binary")
+    return docs.mapInPandas(read, "doc_id long, text_id long, n_shingles long, point binary, array binary")
 
 
 def _rare_shingles(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
@@ -133,9 +148,9 @@ def _families(rare: DataFrame, percent: int) -> DataFrame:
 class CountTree:
     """An R-tree over count vectors: texts by size in leaves, leaves in branches, each with its largest counts."""
 
-    def __init__(self, sets: list[np.ndarray]):
-        self.counts = np.stack([np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets])
-        self.sizes = np.array(list(map(len, sets)))
+    def __init__(self, points: list[np.ndarray]):
+        self.counts = np.stack(points).astype(np.int64)
+        self.sizes = self.counts.sum(1)
         order = np.argsort(self.sizes, kind="stable")
         self.leaves = np.split(order, range(LEAF, len(order), LEAF))
         self.branches = np.split(np.arange(len(self.leaves)), range(LEAF, len(self.leaves), LEAF))
@@ -169,7 +184,7 @@ def links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
             i = root[i]
         return i
 
-    found, tree = [], CountTree(sets)
+    found, tree = [], CountTree(list(map(group_counts, sets)))
     values, index = np.unique(np.concatenate(sets), return_inverse=True)
     ends = np.cumsum(tree.sizes)
     marked = np.zeros(len(values), bool)
@@ -199,13 +214,22 @@ def _family_links(docs: DataFrame, texts: DataFrame, families: DataFrame, percen
         F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
     )
     own = F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int")
-    groups = F.transform(
+    blocks = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda other: F.struct("family", F.least(own, other).alias("one"), F.greatest(own, other).alias("two")),
+        lambda other: F.struct(F.least(own, other).alias("one"), F.greatest(own, other).alias("two")),
+    )
+    members = members.join(sizes, "family").select("family", "text_id", "doc_id", "point", F.inline(blocks))
+
+    def possible(rows: pd.DataFrame) -> pd.DataFrame:
+        tree = CountTree([np.frombuffer(zstandard.decompress(point), "<u4") for point in rows["point"]])
+        return rows[[len(tree.near(text, percent)) > 1 for text in range(len(rows))]].drop(columns="point")
+
+    group = "family long, one int, two int"
+    wanted = members.groupBy("family", "one", "two").applyInPandas(possible, f"{group}, text_id long, doc_id long")
+    wanted = wanted.groupBy("text_id", F.col("doc_id").alias("wanted_id")).agg(
+        F.collect_list(F.struct("family", "one", "two")).alias("groups")
     )
-    wanted = members.join(sizes, "family").select("text_id", "doc_id", groups.alias("groups"))
-    wanted = wanted.groupBy("text_id", "doc_id").agg(F.flatten(F.collect_list("groups")).alias("groups"))
-    wanted = checkpointed(wanted.withColumnRenamed("doc_id", "wanted_id"))
+    wanted = checkpointed(wanted)
     small = wanted.count() <= BROADCAST_ROWS
     chosen = docs.join(F.broadcast(wanted) if small else wanted, F.col("doc_id") == F.col("wanted_id"))
 
@@ -229,7 +253,7 @@ def _family_links(docs: DataFrame, texts: DataFrame, families: DataFrame, percen
         return pd.DataFrame({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
 
     sets = chosen.select("text", "text_id", "groups").mapInPandas(
-        read, "family long, one int, two int, text_id long, shingles binary"
+        read, f"{group}, text_id long, shingles binary"
     )
     return sets.groupBy("family", "one", "two").applyInPandas(verify, "a long, b long").distinct()
 
@@ -282,7 +306,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     distinct = checkpointed(
         documents.where("text_id IS NOT NULL")
         .groupBy("text_id")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
+        .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.max("point").alias("point"))
     )
     families = checkpointed(_families(_rare_shingles(texts, np.asarray(counts), percent), percent))
     found = connected_components(_family_links(texts, distinct, families, percent))
