@@ -110,5 +110,9 @@ def passes(rules: Sequence[Rule]) -> Column:
 
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The documents that pass every rule, with their own columns."""
-    return measured(docs).where(passes(rules)).select("row.*")
+    """The documents that pass every rule, with their own columns.
+
+    Rows are picked by a generator, not a filter: Spark would push a filter below the measures and compute
+    each of them again wherever the filter names it.
+    """
+    return measured(docs).select(F.explode(F.when(passes(rules), F.array("row"))).alias("row")).select("row.*")
