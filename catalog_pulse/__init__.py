@@ -21,7 +21,6 @@ Layout:
 * :mod:`catalog_pulse.sources` - declared schemas, readers and writers.
 * :mod:`catalog_pulse.plans` - runnable jobs over a folder of input tables,
   one per report or intermediate table.
-* :mod:`catalog_pulse.streaming` - notes on why the job is a batch recompute.
 """
 
 __version__ = "0.1.0"

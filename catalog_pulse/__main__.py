@@ -6,16 +6,18 @@ Examples::
     python -m catalog_pulse load --data /exports --format csv --target /published/catalog
 
 The Spark session comes from the submit settings; ``--as-of`` fixes the
-reporting day (else ``catalog_pulse.as_of``, else the package default).
+reporting day (else ``catalog_pulse.as_of``, else today).
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from pyspark.sql import SparkSession
 
+from catalog_pulse.config import AS_OF_SETTING
 from catalog_pulse.plans import publishing
 
 
@@ -40,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"catalog_pulse {args.command}").getOrCreate()
     if args.command == "refresh":
+        args.as_of = args.as_of or spark.conf.get(AS_OF_SETTING, None) or dt.date.today()
         if args.policy == "all":
             counts = publishing.refresh_reports_all(spark, args.data, args.target, args.as_of)
         else:

@@ -21,15 +21,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ``yyyy-MM-dd``, optionally followed by ``Thh:mm:ss`` and a fraction.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 
 # Free-text publication date formats tried after ISO, in order, each with the
 # text shape it can read. The shape is checked first, so the formatter only
 # sees text it may accept; a failed parse costs far more than a regex test.
 LENIENT_FORMATS = (
-    ("M/d/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
-    ("MMMM d, yyyy", r"^[A-Za-z]{4,} [0-9]{1,2}, [0-9]{4}$"),
-    ("MMM d, yyyy", r"^[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}$"),
+    ("M/d/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"),
+    ("MMMM d, yyyy", r"^[A-Za-z]{4,} [0-9]{1,2}, [0-9]{4}\z"),
+    ("MMM d, yyyy", r"^[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}\z"),
 )
 
 # Calendar years a parsed publication date may fall in; others read as null.
@@ -92,13 +92,20 @@ def days_between(start: Column | str, end: dt.date) -> Column:
     return F.datediff(F.lit(end.isoformat()).cast("date"), _col(start)).cast("long")
 
 
+def _time_of_day(c: Column) -> Column:
+    """The text after the day; unlike a formatter, a cast of a zone-less timestamp ignores the session's zone."""
+    return F.substring(c.cast("timestamp_ntz").cast("string"), 12, 15)
+
+
 def floor_days_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed days from ``start`` to ``end``, fractions counted, rounded down.
 
     13.5 days give 13 and minus 12 hours give -1; null when either side is null.
+    Works on the calendar day and the time of day, so no time zone plays a part.
     """
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
-    return F.floor(micros / F.lit(86_400_000_000)).cast("long")
+    start, end = _col(start), _col(end)
+    earlier_in_day = _time_of_day(end) < _time_of_day(start)
+    return (F.datediff(end, start) - earlier_in_day.cast("int")).cast("long")
 
 
 def day_text(c: Column | str) -> Column:

@@ -33,9 +33,12 @@ def first_json_member(c: Column | str, missing: str = "NA") -> Column:
     Plain text, ``{}``, arrays, malformed text and null give ``missing``. The
     object is read as a map, which keeps the members in the order written.
     """
-    members = F.from_json(_col(c), "map<string,string>")
+    # inside an array, text after the object makes the whole malformed instead of being ignored
+    listed = F.concat(F.lit("["), _col(c), F.lit("]"))
+    objects = F.from_json(listed, "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    members = F.try_element_at(objects, F.lit(1))
     return F.when(
-        F.size(members) > 0, F.try_element_at(F.map_values(members), F.lit(1))
+        (F.size(objects) == 1) & (F.size(members) > 0), F.try_element_at(F.map_values(members), F.lit(1))
     ).otherwise(F.lit(missing))
 
 

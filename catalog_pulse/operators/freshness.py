@@ -128,9 +128,9 @@ def score_assets(
         thresholds, F.col("cadence") == F.col("_threshold_label"), "left"
     )
     measurable = F.col("measurable")
-    threshold = F.when(
-        measurable, F.coalesce(F.col("_hours"), F.lit(rules.default_hours)).cast("long")
-    )
+    # the default stands in for a missing row, not for a row without hours
+    hours = F.when(F.col("_threshold_label").isNull(), F.lit(rules.default_hours)).otherwise(F.col("_hours"))
+    threshold = F.when(measurable, hours.cast("long"))
     age = F.when(measurable, days_between("last_updated", as_of))
     fresh = F.when(measurable, fresh_flag(age, threshold, F.col("update_automation"), rules))
     return with_hours.withColumns({"threshold_hours": threshold, "age_days": age, "fresh": fresh}).drop(

@@ -267,9 +267,11 @@ def score_releases(
         .drop("_parent", "_viewed", "_parent_viewed")
     )
     missing = {f.name: F.lit(None).cast(f.dataType) for f in inventory.select(*inventory_match_columns()).schema.fields}
+    # a bad release date must stop the run on rows outside the window too, so it is parsed before the window applies
+    release_parsed = F.coalesce(F.year("release") > 0, F.lit(True))
     unkeyed = (
         scored.where(~has_id)
-        .where(in_window)
+        .where(release_parsed & in_window)
         .select(*DEDUPED_COLUMNS)
         .withColumns({**missing, "counted": F.lit(False)})
     )

@@ -160,7 +160,7 @@ def scored_freshness(policy: str) -> str:
 SELECT uid, agency, name, update_automation, cadence, last_updated, age_days, threshold_hours,
   CASE WHEN {fresh} THEN 'Yes' ELSE 'No' END AS fresh
 FROM (
-  SELECT m.*, CAST(coalesce(t.hours, {DEFAULT_THRESHOLD_HOURS}) AS BIGINT) AS threshold_hours,
+  SELECT m.*, CAST(CASE WHEN t.label IS NULL THEN {DEFAULT_THRESHOLD_HOURS} ELSE t.hours END AS BIGINT) AS threshold_hours,
     CAST(date_diff('day', m.last_updated, DATE '{AS_OF}') AS BIGINT) AS age_days
   FROM (SELECT *, trim(update_updatefrequency, ' ') AS cadence FROM ({measurable_assets(policy)}) a) m
   LEFT JOIN (
