@@ -20,9 +20,7 @@ from catalog_pulse.llm.quality_rules import STOP_WORDS
 from catalog_pulse.llm.text import checkpointed, split_words, whole_text
 
 #: Statistics of a text, all between 0 and 1 but for the two lengths.
-STATISTICS = [
-    "log_words", "word_length", "distinct_words", "distinct_lines", "capitals", "digits", "symbols", "marks", "stop_words",
-]
+STATISTICS = "log_words word_length distinct_words distinct_lines capitals digits symbols marks stop_words".split()
 
 #: A condition on one statistic: its name, whether it must lie above the threshold, and the threshold.
 Condition = tuple[str, bool, float]
