@@ -23,7 +23,7 @@ from catalog_pulse.functions.text import decimal_text
 from catalog_pulse.plans.run import CatalogRun, store_frames
 from catalog_pulse.sources.readers import read_export
 from catalog_pulse.sources.schemas import INVENTORY, TRACKER
-from catalog_pulse.sources.writers import publish_root, write_bucketed_table, write_table, written_row_counts
+from catalog_pulse.sources.writers import publish_root, write_bucketed_table, write_table
 
 # Target folder names of the two rule sets.
 TARGETS = {"prod": "prod", "dev": "test"}
@@ -117,15 +117,22 @@ def publish(
 
     The tables are independent Spark jobs and are submitted together, so the
     small ones do not wait for the detail report. Each write replaces its
-    table; any failure is raised after all writes have finished.
+    table; any failure is raised after all writes have finished. The counts
+    are fixed values that a later refresh does not change.
     """
     forms = published_forms(reports)
     paths = {name: f"{target_dir.rstrip('/')}/{name}" for name in forms}
     with ThreadPoolExecutor(max_workers=len(forms)) as pool:
-        pending = [pool.submit(write_table, df, paths[name], fmt) for name, df in forms.items()]
-    for done in pending:
-        done.result()
-    return written_row_counts(spark, paths, fmt)
+        pending = {name: pool.submit(write_table, df, paths[name], fmt) for name, df in forms.items()}
+    counts = [(name, done.result()) for name, done in pending.items()]
+    return spark.createDataFrame(counts, "report string, row_count long")
+
+
+def _tables_of(spark: SparkSession, target: str | None, env: str) -> str:
+    """Folder of the prod or the test tables below the publish root."""
+    if env not in TARGETS.values():
+        raise ValueError(f"unknown env {env!r}; use one of {sorted(TARGETS.values())}")
+    return f"{publish_root(spark, target)}/{env}"
 
 
 def refresh_reports(
@@ -134,15 +141,19 @@ def refresh_reports(
     policy: str = "prod",
     target: str | None = None,
     as_of: dt.date | str | None = None,
+    env: str | None = None,
 ) -> DataFrame:
     """Read the inputs, build the five reports under one policy and replace the published copies.
 
+    ``env`` names the set of tables to replace, ``prod`` or ``test``; by
+    default the one that belongs to the policy.
+
     The scored assets and the scored releases are stored once before any
     table is written; bad strict dates stop the run at that point, before a
     single report is replaced.
     """
+    target_dir = _tables_of(spark, target, env or TARGETS[policy])
     run = CatalogRun.from_folder(spark, data_dir, rules=fr.RULES[policy], as_of=as_of, reuse=True)
-    target_dir = f"{publish_root(spark, target)}/{TARGETS[policy]}"
     try:
         run.store()
         return publish(spark, run.reports(), target_dir)
@@ -192,19 +203,22 @@ def refresh_reports_dev(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_reports(spark, data_dir, "dev")
 
 
-def publish_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build the five prod reports and write them in published form to the prod target."""
-    return refresh_reports(spark, data_dir, "prod", target)
+def publish_reports(spark: SparkSession, data_dir: str, target: str | None = None, env: str = "prod") -> DataFrame:
+    """Build the five reports under the prod rules and write them in published form to the prod or test tables."""
+    return refresh_reports(spark, data_dir, "prod", target, env=env)
 
 
-def publish_dataset_detail(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the detail and not-released reports under their published headers."""
+def publish_dataset_detail(
+    spark: SparkSession, data_dir: str, target: str | None = None, env: str = "prod"
+) -> DataFrame:
+    """Write the detail and not-released reports under their published headers to the prod or test tables."""
+    target_dir = _tables_of(spark, target, env)
     run = CatalogRun.from_folder(spark, data_dir, reuse=True)
     try:
         run.store()
         datasets = run.report_datasets()
         reports = {"datasets": datasets, "datasets_not_released": report_not_released(datasets)}
-        return publish(spark, reports, f"{publish_root(spark, target)}/prod")
+        return publish(spark, reports, target_dir)
     finally:
         run.release()
 

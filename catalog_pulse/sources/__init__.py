@@ -15,7 +15,6 @@ from catalog_pulse.sources.writers import (
     publish_root,
     write_bucketed_table,
     write_table,
-    written_row_counts,
 )
 
 __all__ = [
@@ -33,5 +32,4 @@ __all__ = [
     "read_tracker",
     "write_bucketed_table",
     "write_table",
-    "written_row_counts",
 ]

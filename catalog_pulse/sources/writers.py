@@ -10,10 +10,9 @@ not a recomputation from the raw exports.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_pulse.config import PUBLISH_ROOT_SETTING
@@ -79,13 +78,16 @@ def publish_root(spark: SparkSession, target: str | None = None) -> str:
     return f"{warehouse.rstrip('/')}/catalog_pulse"
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write ``df`` to ``path``, replacing any earlier copy.
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
+    """Write ``df`` to ``path``, replacing any earlier copy; return the rows written.
+
+    Rows are counted during the write, so nothing is read back.
 
     Spark's commit protocol publishes the files only when every task has
     finished, so a stopped write leaves no partial table behind a rerun.
     """
-    writer = df.write.mode("overwrite").format(fmt)
+    written = Observation()
+    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt)
     if fmt == "csv":
         writer = writer.options(
             header="true",
@@ -95,6 +97,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
             ignoreTrailingWhiteSpace="false",
         )
     writer.save(path)
+    return written.get["rows"]
 
 
 def write_bucketed_table(df: DataFrame, table: str, key: str, buckets: int) -> None:
@@ -110,18 +113,3 @@ def write_bucketed_table(df: DataFrame, table: str, key: str, buckets: int) -> N
         .sortBy(key)
         .saveAsTable(table)
     )
-
-
-def written_row_counts(
-    spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet"
-) -> DataFrame:
-    """One row per written table: ``report`` (its name) and ``row_count`` (rows read back)."""
-    parts = [
-        spark.read.format(fmt).load(path).agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(name).alias("report"), F.col("row_count").cast("long"))
-        for name, path in paths.items()
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out

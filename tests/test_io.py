@@ -197,3 +197,19 @@ def test_stored_frames_cut_lineage_and_are_freed(spark, capsys):
     assert len(stored) == 2
     run.release()
     assert not set(os.listdir(root)) & stored
+
+
+def test_row_counts_come_from_the_write(spark, scratch_dir):
+    reports = {"citywide": spark.range(1), "datasets": spark.range(935), "dates": spark.range(5).where("id > 9")}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(publishing, "published_forms", dict)
+        counts = publishing.publish(spark, reports, scratch_dir, "csv")
+        publishing.publish(spark, dict.fromkeys(reports, spark.range(2)), scratch_dir, "csv")
+    assert dict(map(tuple, counts.collect())) == {"citywide": 1, "datasets": 935, "dates": 0}
+
+
+def test_detail_reports_can_go_to_the_test_tables(spark, scratch_dir):
+    publishing.publish_dataset_detail(spark, data_dir("sf0.001"), scratch_dir, env="test")
+    assert os.listdir(scratch_dir) == ["test"]
+    with pytest.raises(ValueError, match="unknown env"):
+        publishing.publish_reports(spark, data_dir("sf0.001"), scratch_dir, env="staging")
