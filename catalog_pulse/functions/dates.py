@@ -87,9 +87,10 @@ def midnight(day: dt.date) -> Column:
     return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
-def days_between(start: Column | str, end: dt.date) -> Column:
+def days_between(start: Column | str, end: dt.date | Column) -> Column:
     """Whole calendar days from the day ``start`` to ``end`` (negative when later)."""
-    return F.datediff(F.lit(end.isoformat()).cast("date"), _col(start)).cast("long")
+    end = end if isinstance(end, Column) else F.lit(end.isoformat()).cast("date")
+    return F.datediff(end, _col(start)).cast("long")
 
 
 def _time_of_day(c: Column) -> Column:

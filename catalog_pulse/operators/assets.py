@@ -38,32 +38,37 @@ def filter_asset_types(inventory: DataFrame, types: Sequence[str] = COUNTED_TYPE
     return inventory.where(F.col("type").isin(*types))
 
 
-def viewed_parents(assets: DataFrame) -> DataFrame:
+def viewed_parents(assets: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Uids of ``assets`` that some row of ``assets`` with a derived view names as parent.
 
+    With ``within``, parent and view must also agree in those columns, for
+    example the day of a snapshot; they are returned beside ``uid``.
+
     The parents named by derived views are de-duplicated (a map-side
     aggregate) before the semi join, so a parent with very many views costs
     one row per task in the shuffle.
     """
     named = (
         assets.where(F.col("derived_view") & F.col("parent_uid").isNotNull())
-        .select(F.col("parent_uid").alias("uid"))
+        .select(*within, F.col("parent_uid").alias("uid"))
         .distinct()
     )
-    return assets.select("uid").join(named, "uid", "left_semi")
+    return assets.select(*within, "uid").join(named, [*within, "uid"], "left_semi")
 
 
-def drop_derived_assets(assets: DataFrame, viewed: DataFrame | None = None) -> DataFrame:
+def drop_derived_assets(
+    assets: DataFrame, viewed: DataFrame | None = None, within: Sequence[str] = ()
+) -> DataFrame:
     """Drop every asset whose parent is an asset of ``assets`` that has a derived view.
 
-    ``viewed`` is :func:`viewed_parents` of ``assets`` when already built.
+    ``viewed`` is :func:`viewed_parents` of ``assets`` when already built, for the same ``within``.
     Assets without a parent bypass the anti join, so the null key never forms
     one oversized partition.
     """
-    viewed = viewed_parents(assets) if viewed is None else viewed
+    viewed = viewed_parents(assets, within) if viewed is None else viewed
     has_parent = F.col("parent_uid").isNotNull()
     kept_children = assets.where(has_parent).join(
-        viewed.withColumnRenamed("uid", "parent_uid"), "parent_uid", "left_anti"
+        viewed.withColumnRenamed("uid", "parent_uid"), [*within, "parent_uid"], "left_anti"
     )
     return assets.where(~has_parent).unionByName(kept_children.select(*assets.columns))
 

@@ -24,6 +24,14 @@ def inventory_key_violations(inventory: DataFrame, key: str = "uid") -> DataFram
     )
 
 
+def require_unique_assets(inventory: DataFrame) -> None:
+    """Raise when an asset id is null or repeated, naming a few of them."""
+    violations = inventory_key_violations(inventory).limit(5).collect()
+    if violations:
+        shown = ", ".join(f"{r['uid']!r} x{r['copies']}" for r in violations)
+        raise ValueError(f"inventory key uid must be non-null and unique; found {shown}")
+
+
 def bad_date_texts(
     df: DataFrame, columns: Sequence[str], pattern: str = ISO_DATE_PATTERN
 ) -> DataFrame:

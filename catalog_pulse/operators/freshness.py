@@ -110,10 +110,12 @@ def score_assets(
     assets: DataFrame,
     policy_table: DataFrame,
     rules: FreshnessRules,
-    as_of: dt.date,
+    as_of: dt.date | Column,
 ) -> DataFrame:
     """Every curated asset with its freshness columns.
 
+    ``as_of`` is one day, or a column when each row has its own.
+
     Adds ``measurable``, ``cadence`` (trimmed label), ``threshold_hours``,
     ``age_days`` and ``fresh``; the last four are null for assets that are not
     measurable. Keeping all assets lets one pass feed the quantity, freshness

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalog_pulse.config import COUNTED_TYPES, GRACE_DAYS, KEPT_STATUSES, RELEASED, SCHEDULED, WINDOW_DAYS
-from catalog_pulse.functions.dates import day_text, floor_days_between, midnight, strict_timestamp
+from catalog_pulse.functions.dates import day_text, floor_days_between, iso_timestamp, midnight, strict_timestamp
 from catalog_pulse.functions.text import first_json_member, yes_no
 
 @dataclass(frozen=True)
@@ -141,12 +141,16 @@ DEDUPED_COLUMNS = (
 )
 
 
-def scored_tracker_rows(tracker: DataFrame, rules: ReleaseRules = STANDARD_RELEASES) -> DataFrame:
-    """Kept statuses with parsed dates, lag, on-time flag and link, before de-duplication."""
-    parsed = filter_release_status(tracker, rules.statuses).withColumns(
-        {"latest_plan": latest_plan(), "release": actual_release(), "url": first_json_member("url1")}
+def parsed_tracker_rows(tracker: DataFrame, rules: ReleaseRules = STANDARD_RELEASES) -> DataFrame:
+    """Kept statuses with parsed dates, before de-duplication."""
+    return filter_release_status(tracker, rules.statuses).withColumns(
+        {"latest_plan": latest_plan(), "release": actual_release()}
     )
-    return with_release_lag(parsed, rules.grace_days)
+
+
+def with_release_facts(tracker: DataFrame, rules: ReleaseRules = STANDARD_RELEASES) -> DataFrame:
+    """Add the lag, the on-time flag and the link; meant for the rows that stay, since parsing links is slow."""
+    return with_release_lag(tracker, rules.grace_days).withColumn("url", first_json_member("url1"))
 
 
 def _release_tie_breakers() -> list[Column]:
@@ -156,9 +160,9 @@ def _release_tie_breakers() -> list[Column]:
 
 def deduped_tracker(tracker: DataFrame, rules: ReleaseRules = STANDARD_RELEASES) -> DataFrame:
     """Kept statuses, parsed dates, lag, on-time flag and link; one row per asset id."""
-    scored = scored_tracker_rows(tracker, rules)
-    deduped = earliest_release_per_asset(scored, F.col("release"), _release_tie_breakers())
-    return deduped.select(*DEDUPED_COLUMNS)
+    parsed = parsed_tracker_rows(tracker, rules)
+    deduped = earliest_release_per_asset(parsed, F.col("release"), _release_tie_breakers())
+    return with_release_facts(deduped, rules).select(*DEDUPED_COLUMNS)
 
 
 def inventory_match_columns() -> list[Column]:
@@ -242,22 +246,23 @@ def score_releases(
     has a counted type and a parent outside that set, so ``counted`` needs
     only that small set, not the curated table. Besides the published columns
     the result keeps ``counted`` and the matched asset's raw automation and
-    cadence, which the detail report needs for rows without a curated asset.
+    cadence, which the detail report needs for rows without a curated asset,
+    and the first promised date with the exact release time, to measure
+    postponements.
 
     The tracker is split once on the asset id: rows with an id go through the
     de-duplication window and the joins on the id; rows without one skip them
     and are appended, so the null id never gathers in one task.
     """
-    scored = scored_tracker_rows(tracker, rules)
+    parsed = parsed_tracker_rows(tracker, rules)
     in_window = in_trailing_window(F.col("latest_plan"), as_of, rules.window_days)
     has_id = F.col("u_id").isNotNull()
     matched = inventory.select(*inventory_match_columns(), F.col("parent_uid").alias("_parent"))
     viewed = viewed_parents.select(F.col("uid").alias("_viewed"), F.lit(True).alias("_parent_viewed"))
     parent_key = never_matching_when_null(F.col("_parent"), F.col("u_id"))
     keyed = (
-        earliest_per_key(scored.where(has_id), F.col("release"), _release_tie_breakers())
+        earliest_per_key(parsed.where(has_id), F.col("release"), _release_tie_breakers())
         .where(in_window)
-        .select(*DEDUPED_COLUMNS)
         .join(matched, F.col("u_id") == F.col("uid"), "left")
         .join(viewed, parent_key == F.col("_viewed"), "left")
         .withColumn(
@@ -270,13 +275,12 @@ def score_releases(
     # a bad release date must stop the run on rows outside the window too, so it is parsed before the window applies
     release_parsed = F.coalesce(F.year("release") > 0, F.lit(True))
     unkeyed = (
-        scored.where(~has_id)
+        parsed.where(~has_id)
         .where(release_parsed & in_window)
-        .select(*DEDUPED_COLUMNS)
         .withColumns({**missing, "counted": F.lit(False)})
     )
     releases = keyed.unionByName(unkeyed).withColumn("counted", F.coalesce(F.col("counted"), F.lit(False)))
-    return releases.where(in_scope()).select(
+    return with_release_facts(releases.where(in_scope()), rules).select(
         "uid",
         reconciled_agency().alias("agency"),
         "dataset",
@@ -292,6 +296,8 @@ def score_releases(
         "counted",
         "inventory_automation",
         "inventory_frequency",
+        "original_plan_date",
+        F.col("release").alias("released_at"),
     )
 
 
@@ -356,3 +362,65 @@ def lag_profile(releases: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
             F.count_if(lag.isNull()).alias("no_release"),
         )
     )
+
+
+def plan_slippage(releases: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """Per agency, releases postponed since they were first promised, and on-time shares against both plans.
+
+    Only releases with an agency and a readable first plan count (``dated``).
+    ``pct_on_time_latest`` is the published share, measured from the latest
+    plan; ``pct_on_time_original`` measures the same releases from the first.
+    """
+    original = iso_timestamp("original_plan_date")
+    days_postponed = F.datediff(F.col("latest_plan_date").cast("date"), F.col("original").cast("date"))
+    kept_promise = floor_days_between("original", "released_at") < grace_days
+    dated = (
+        releases.withColumn("original", original)
+        .where(F.col("original").isNotNull() & F.col("agency").isNotNull())
+        .withColumn("days_postponed", days_postponed)
+    )
+    return dated.groupBy("agency").agg(
+        F.count(F.lit(1)).alias("dated"),
+        F.count_if(F.col("days_postponed") > 0).alias("postponed"),
+        F.avg(F.when(F.col("days_postponed") > 0, F.col("days_postponed"))).alias("mean_days_postponed"),
+        (F.count_if("on_time") / F.count(F.lit(1))).alias("pct_on_time_latest"),
+        (F.count_if(kept_promise) / F.count(F.lit(1))).alias("pct_on_time_original"),
+    )
+
+
+def title_key(title: Column | str) -> Column:
+    """A title without regard to case and white space; null when it is null or blank."""
+    title = F.col(title) if isinstance(title, str) else title
+    key = F.lower(F.trim(F.regexp_replace(title, r"[\s\x0B\x85\p{Z}]+", " ")))
+    return F.when(key != "", key)
+
+
+def match_published(unmatched: DataFrame, assets: DataFrame, agency_names: DataFrame) -> DataFrame:
+    """Published assets that carry the title and agency of a release without an asset.
+
+    ``agency_names`` maps tracker spellings to inventory spellings
+    (:func:`catalog_pulse.operators.agency_names.match_agency_names`).
+    ``candidates`` counts the assets found; ``matched_uid`` names the asset
+    when there is only one. Assets are counted per title first, so the join
+    keeps one row per release.
+    """
+    published = (
+        assets.select("uid", F.col("agency").alias("_agency"), title_key("name").alias("_title"))
+        .where(F.col("_title").isNotNull())
+        .groupBy("_agency", "_title")
+        .agg(F.count(F.lit(1)).alias("_assets"), F.min("uid").alias("_uid"))
+    )
+    renamed = agency_names.where(F.col("inventory_agency").isNotNull()).select("tracker_agency", "inventory_agency")
+    credited = F.coalesce("inventory_agency", "agency")
+    return (
+        unmatched.join(renamed, F.col("agency") == F.col("tracker_agency"), "left")
+        .join(published, (title_key("dataset") == F.col("_title")) & (credited == F.col("_agency")), "left")
+        .select(
+            "uid",
+            "agency",
+            "dataset",
+            "latest_plan_date",
+            F.coalesce("_assets", F.lit(0)).cast("long").alias("candidates"),
+            F.when(F.col("_assets") == 1, F.col("_uid")).alias("matched_uid"),
+        )
+    )

@@ -10,6 +10,7 @@ from catalog_pulse.config import MISSING_AGENCY, resolve_as_of
 from catalog_pulse.functions.text import default_agency as agency_or_default
 from catalog_pulse.operators import assets as ops
 from catalog_pulse.operators.checks import inventory_key_violations
+from catalog_pulse.operators.lineage import asset_lineage as follow_parents
 from catalog_pulse.operators.profiling import distinct_values, value_profile
 from catalog_pulse.sources.readers import read_inventory
 
@@ -89,3 +90,8 @@ def distinct_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct raw cadence labels among counted assets."""
     return distinct_values(ops.curate_assets(read_inventory(spark, data_dir)), "update_updatefrequency")
 
+
+
+def asset_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The original asset behind every derived one, over any number of steps."""
+    return follow_parents(read_inventory(spark, data_dir))

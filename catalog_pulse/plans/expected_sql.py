@@ -1,7 +1,7 @@
 """DuckDB SQL stating what each job returns, used to test the Spark jobs.
 
 Each constant is one SELECT over views named ``asset_inventory``,
-``release_plan`` and ``cadence_policy``, written independently of the Spark
+``release_plan``, ``cadence_policy`` and ``inventory_archive``, written independently of the Spark
 code: it spells out the rules from scratch (membership lists as ``IN``
 subqueries, outer joins, ``row_number`` windows) so that a mistake in the
 operators does not repeat itself here. Strict date parsing raises through
@@ -598,6 +598,189 @@ SELECT 'datasets' AS report, CAST(count(*) AS BIGINT) AS row_count FROM ({REPORT
 UNION ALL SELECT 'datasets_not_released', CAST(count(*) AS BIGINT) FROM ({REPORT_NOT_RELEASED_SQL}) n
 """
 
+# --- snapshots, lineage and name matching -----------------------------------
+
+SCORED_SNAPSHOTS = f"""
+WITH typed AS (SELECT * FROM inventory_archive WHERE type IN {_in_list(COUNTED_TYPES)}),
+viewed AS (
+  SELECT DISTINCT p.snapshot_date, p.uid FROM typed p
+  JOIN typed d ON d.parent_uid = p.uid AND d.snapshot_date = p.snapshot_date WHERE d.derived_view
+),
+measurable AS (
+  SELECT snapshot_date, uid, {agency_default('datasetinformation_agency')} AS agency,
+    trim(update_updatefrequency, ' ') AS cadence, CAST({strict_ts('last_data_updated_date')} AS DATE) AS last_updated
+  FROM typed t
+  WHERE NOT EXISTS (SELECT 1 FROM viewed v WHERE v.snapshot_date = t.snapshot_date AND v.uid = t.parent_uid)
+    AND update_updatefrequency IN ({accepted_labels('prod')})
+)
+SELECT m.snapshot_date, m.uid, m.agency,
+  CASE WHEN coalesce(date_diff('day', m.last_updated, m.snapshot_date) * 24
+    < CASE WHEN r.label IS NULL THEN {DEFAULT_THRESHOLD_HOURS} ELSE r.hours END, true) THEN 'Yes' ELSE 'No' END AS fresh
+FROM measurable m LEFT JOIN (
+  SELECT label, min(hours) AS hours FROM cadence_policy WHERE policy = 'prod' AND rule = 'threshold' GROUP BY label
+) r ON r.label = m.cadence
+"""
+
+FRESHNESS_TREND_SQL = f"""
+WITH rates AS (
+  SELECT snapshot_date, agency, CAST(count(*) AS BIGINT) AS measurable,
+    CAST(count(*) FILTER (WHERE fresh = 'Yes') AS BIGINT) AS fresh_count,
+    CAST(count(*) FILTER (WHERE fresh = 'Yes') AS DOUBLE) / count(*) AS pct_updated_on_time
+  FROM ({SCORED_SNAPSHOTS}) s GROUP BY snapshot_date, agency
+)
+SELECT r.*, p.snapshot_date AS previous_date, r.pct_updated_on_time - p.pct_updated_on_time AS change
+FROM rates r LEFT JOIN rates p ON p.agency = r.agency AND p.snapshot_date = (
+  SELECT max(e.snapshot_date) FROM rates e WHERE e.agency = r.agency AND e.snapshot_date < r.snapshot_date)
+"""
+
+# A spell starts on a stale day without a stale day before it and ends at the first day that is not stale.
+STALE_SPELLS_SQL = f"""
+WITH days AS (
+  SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS n
+  FROM (SELECT DISTINCT snapshot_date FROM inventory_archive) d
+),
+scored AS (SELECT s.*, n FROM ({SCORED_SNAPSHOTS}) s JOIN days USING (snapshot_date)),
+stale AS (SELECT * FROM scored WHERE fresh = 'No'),
+starts AS (SELECT a.* FROM stale a LEFT JOIN stale b ON a.uid = b.uid AND b.n = a.n - 1 WHERE b.uid IS NULL),
+ends AS (SELECT a.* FROM stale a LEFT JOIN stale b ON a.uid = b.uid AND b.n = a.n + 1 WHERE b.uid IS NULL),
+spells AS (
+  SELECT s.uid, s.snapshot_date AS stale_from, s.n AS first_n, min(e.n) AS last_n
+  FROM starts s JOIN ends e ON e.uid = s.uid AND e.n >= s.n GROUP BY s.uid, s.snapshot_date, s.n
+)
+SELECT p.uid, p.stale_from, e.snapshot_date AS last_stale, CAST(p.last_n - p.first_n + 1 AS BIGINT) AS snapshots,
+  y.snapshot_date AS recovered_on, p.last_n = (SELECT max(n) FROM days) AS ongoing, e.agency
+FROM spells p JOIN ends e ON e.uid = p.uid AND e.n = p.last_n
+LEFT JOIN scored y ON y.uid = p.uid AND y.n = p.last_n + 1 AND y.fresh = 'Yes'
+"""
+
+
+def _changed(column: str) -> str:
+    return f"""
+UNION ALL SELECT later.snapshot_date, later.uid, '{column}', CAST(earlier.{column} AS VARCHAR), CAST(later.{column} AS VARCHAR)
+FROM later JOIN earlier USING (uid, n) WHERE earlier.{column} IS DISTINCT FROM later.{column}"""
+
+
+CATALOG_CHANGES_SQL = """
+WITH days AS (
+  SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS n
+  FROM (SELECT DISTINCT snapshot_date FROM inventory_archive) d
+),
+later AS (SELECT a.*, n FROM inventory_archive a JOIN days USING (snapshot_date)),
+earlier AS (SELECT a.*, n + 1 AS n FROM inventory_archive a JOIN days USING (snapshot_date))
+SELECT l.snapshot_date, l.uid, 'added' AS change, CAST(NULL AS VARCHAR) AS old_value, CAST(NULL AS VARCHAR) AS new_value
+FROM later l ANTI JOIN earlier e USING (uid, n) WHERE l.n > 1
+UNION ALL SELECT d.snapshot_date, e.uid, 'removed', NULL, NULL
+FROM (SELECT * FROM earlier ANTI JOIN later USING (uid, n)) e JOIN days d ON d.n = e.n
+""" + "".join(
+    _changed(c)
+    for c in (
+        "datasetinformation_agency",
+        "name",
+        "update_automation",
+        "update_updatefrequency",
+        "type",
+        "derived_view",
+        "parent_uid",
+    )
+)
+
+ARCHIVE_INVENTORY_SQL = f"""
+SELECT snapshot_date, CAST(count(*) AS BIGINT) AS assets, CAST(coalesce(sum(row_count), 0) AS BIGINT) AS number_of_rows
+FROM (
+  SELECT snapshot_date, row_count FROM inventory_archive WHERE snapshot_date <> DATE '{AS_OF}'
+  UNION ALL SELECT DATE '{AS_OF}', row_count FROM asset_inventory
+) a GROUP BY snapshot_date
+"""
+
+ASSET_LINEAGE_SQL = """
+WITH RECURSIVE walk AS (
+  SELECT uid, parent_uid, parent_uid AS reached, 1 AS depth, [uid] AS met FROM asset_inventory
+  WHERE parent_uid IS NOT NULL
+  UNION ALL
+  SELECT w.uid, w.parent_uid, a.parent_uid, w.depth + 1, list_append(w.met, w.reached)
+  FROM walk w JOIN asset_inventory a ON a.uid = w.reached
+  WHERE a.parent_uid IS NOT NULL AND NOT list_contains(w.met, w.reached)
+)
+SELECT w.uid, w.parent_uid, CASE WHEN NOT list_contains(met, reached) THEN reached END AS root_uid,
+  CAST(CASE WHEN NOT list_contains(met, reached) THEN depth END AS BIGINT) AS depth,
+  CASE WHEN list_contains(met, reached) THEN 'circular' WHEN a.uid IS NULL THEN 'broken' ELSE 'complete' END AS status
+FROM walk w LEFT JOIN asset_inventory a ON a.uid = w.reached
+WHERE list_contains(met, reached) OR a.uid IS NULL OR a.parent_uid IS NULL
+"""
+
+AGENCY_WORDS = (
+    "list_distinct(list_filter(list_transform(regexp_extract_all({0}, '[\\p{{L}}\\p{{N}}]+'), "
+    "lambda w: CASE WHEN lower(w) = 'dept' THEN 'department' ELSE lower(w) END), "
+    "lambda w: w NOT IN ('of', 'the', 'and', 'agency')))"
+)
+
+AGENCY_NAME_MATCHES_SQL = f"""
+WITH known AS (SELECT agency, count(*) AS assets FROM ({CURATED_ASSETS_SQL}) c GROUP BY agency),
+unknown AS (
+  SELECT DISTINCT agency FROM ({SCORED_RELEASES_SQL}) r
+  WHERE agency IS NOT NULL AND agency NOT IN (SELECT agency FROM known)
+),
+pairs AS (
+  SELECT u.agency AS tracker_agency, k.agency AS inventory_agency, k.assets,
+    len(list_intersect(u.words, k.words)) AS shared, len(u.words) + len(k.words) AS total
+  FROM (SELECT agency, {AGENCY_WORDS.format('agency')} AS words FROM unknown) u,
+    (SELECT agency, assets, {AGENCY_WORDS.format('agency')} AS words FROM known WHERE agency <> '{MISSING_AGENCY}') k
+),
+ranked AS (
+  SELECT *, CAST(shared AS DOUBLE) / (total - shared) AS similarity,
+    row_number() OVER (PARTITION BY tracker_agency
+      ORDER BY CAST(shared AS DOUBLE) / (total - shared) DESC, assets DESC, inventory_agency) AS place
+  FROM pairs WHERE shared > 0 AND 5 * shared >= 3 * (total - shared)
+)
+SELECT u.agency AS tracker_agency, r.inventory_agency, r.similarity
+FROM unknown u LEFT JOIN ranked r ON r.tracker_agency = u.agency AND r.place = 1
+"""
+
+TITLE_KEY = "lower(trim(regexp_replace({0}, '[\\s\\x0B\\x{{85}}\\p{{Z}}]+', ' ', 'g')))"
+
+MATCH_UNLINKED_RELEASES_SQL = f"""
+WITH releases AS (SELECT *, row_number() OVER () AS n FROM ({UNMATCHED_RELEASES_SQL}) u),
+matches AS (
+  SELECT r.n, count(*) AS candidates, min(c.uid) AS uid
+  FROM releases r LEFT JOIN ({AGENCY_NAME_MATCHES_SQL}) m ON m.tracker_agency = r.agency
+  JOIN ({CURATED_ASSETS_SQL}) c ON {TITLE_KEY.format('c.name')} = {TITLE_KEY.format('r.dataset')}
+    AND {TITLE_KEY.format('c.name')} <> '' AND (c.agency = r.agency OR c.agency = m.inventory_agency)
+  GROUP BY r.n
+)
+SELECT r.uid, r.agency, r.dataset, r.latest_plan_date, CAST(coalesce(m.candidates, 0) AS BIGINT) AS candidates,
+  CASE WHEN m.candidates = 1 THEN m.uid END AS matched_uid
+FROM releases r LEFT JOIN matches m ON m.n = r.n
+"""
+
+DEDUPED_PLANS = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY u_id ORDER BY release ASC NULLS LAST, latest_plan ASC NULLS LAST,
+    dataset ASC NULLS LAST, {TIE_BREAK}) AS rn
+  FROM (SELECT *, {strict_ts('release_date')} AS release, {strict_ts('latest_plan_date')} AS latest_plan
+    FROM ({FILTER_RELEASE_STATUS_SQL}) k) p
+) r WHERE u_id IS NULL OR rn = 1
+"""
+
+PLAN_SLIPPAGE_SQL = f"""
+WITH plans AS (
+  SELECT {RECONCILED} AS agency, latest_plan, release, {iso_ts('original_plan_date')} AS original
+  FROM (
+    SELECT d.*, i.datasetinformation_agency AS inventory_agency FROM ({DEDUPED_PLANS}) d
+    LEFT JOIN asset_inventory i ON i.uid = d.u_id
+  ) e
+  WHERE {IN_WINDOW} AND (u_id IN (SELECT uid FROM ({CURATED_ASSETS_SQL}) c) OR release_status = '{SCHEDULED}')
+)
+SELECT agency, CAST(count(*) AS BIGINT) AS dated,
+  CAST(count(*) FILTER (WHERE CAST(latest_plan AS DATE) > CAST(original AS DATE)) AS BIGINT) AS postponed,
+  avg(date_diff('day', CAST(original AS DATE), CAST(latest_plan AS DATE)))
+    FILTER (WHERE CAST(latest_plan AS DATE) > CAST(original AS DATE)) AS mean_days_postponed,
+  CAST(count(*) FILTER (WHERE release < latest_plan + INTERVAL {GRACE_DAYS} DAY) AS DOUBLE) / count(*)
+    AS pct_on_time_latest,
+  CAST(count(*) FILTER (WHERE release < original + INTERVAL {GRACE_DAYS} DAY) AS DOUBLE) / count(*)
+    AS pct_on_time_original
+FROM plans WHERE agency IS NOT NULL AND original IS NOT NULL GROUP BY agency
+"""
+
 # Job name -> the SQL stating its result.
 EXPECTED_SQL = {
     name[: -len("_SQL")].lower(): text

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_pulse.operators import freshness as fr
-from catalog_pulse.operators.checks import inventory_key_violations
+from catalog_pulse.operators.checks import require_unique_assets
 from catalog_pulse.operators.reports import NO_MEASURABLE, NO_RELEASES, report_not_released
 from catalog_pulse.functions.text import decimal_text
 from catalog_pulse.plans.run import CatalogRun, store_frames
@@ -241,10 +241,7 @@ def load_inventory(
     """
     source = path or f"{data_dir.rstrip('/')}/asset_inventory.{fmt}"
     inventory = read_export(spark, source, INVENTORY, fmt)
-    violations = inventory_key_violations(inventory).limit(5).collect()
-    if violations:
-        shown = ", ".join(f"{r['uid']!r} x{r['copies']}" for r in violations)
-        raise ValueError(f"inventory key uid must be non-null and unique; found {shown}")
+    require_unique_assets(inventory)
     if table:
         if buckets:
             write_bucketed_table(inventory, table, "uid", buckets)

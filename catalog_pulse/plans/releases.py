@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from catalog_pulse.config import resolve_as_of
 from catalog_pulse.functions.text import first_json_member
 from catalog_pulse.operators import releases as rl
+from catalog_pulse.operators.agency_names import match_agency_names
 from catalog_pulse.operators.assets import curate_assets
 from catalog_pulse.operators.checks import tracker_date_violations
 from catalog_pulse.operators.profiling import value_profile
@@ -122,3 +123,21 @@ def profile_release_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per agency, in-window releases early, within the grace period, late and never released."""
     return rl.lag_profile(CatalogRun.from_folder(spark, data_dir).releases)
+
+
+def plan_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agency, how often releases were postponed, and on-time shares against the latest and the first plan."""
+    return rl.plan_slippage(CatalogRun.from_folder(spark, data_dir).releases)
+
+
+def agency_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proposed inventory spelling for each agency name that only the tracker uses."""
+    run = CatalogRun.from_folder(spark, data_dir)
+    return match_agency_names(run.curated, run.releases)
+
+
+def match_unlinked_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Releases without a curated asset, with the published assets of the same title and agency."""
+    run = CatalogRun.from_folder(spark, data_dir)
+    names = match_agency_names(run.curated, run.releases)
+    return rl.match_published(run.releases.where(~F.col("counted")), run.curated, names)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from catalog_pulse.sources.schemas import INVENTORY, POLICY, TABLES, TRACKER
+from catalog_pulse.sources.schemas import ARCHIVE, INVENTORY, POLICY, TABLES, TRACKER
 
 # Reader options per export format. CSV keeps spaces, marks null as \N so
 # that '' stays distinct from null, and lets descriptions span lines; pass
@@ -62,3 +62,8 @@ def read_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The freshness rules of ``data_dir``."""
     return read_export(spark, f"{data_dir.rstrip('/')}/cadence_policy.parquet", POLICY)
+
+
+def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored earlier states of the inventory of ``data_dir``."""
+    return read_export(spark, f"{data_dir.rstrip('/')}/inventory_archive.parquet", ARCHIVE)

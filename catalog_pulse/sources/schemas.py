@@ -1,10 +1,10 @@
-"""Declared schemas of the three inputs.
+"""Declared schemas of the inputs.
 
 Reading with a declared schema keeps types stable across exports and lets a
 CSV or JSON export be read without a costly inference pass.
 """
 
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
 
 # Published asset inventory: one row per asset, keyed by ``uid``.
 INVENTORY = StructType(
@@ -49,9 +49,18 @@ POLICY = StructType(
     ]
 )
 
+# Earlier states of the inventory: one row per asset and stored day.
+ARCHIVE = StructType(
+    [
+        StructField("snapshot_date", DateType()),
+        *[f for f in INVENTORY.fields if f.name not in ("url", "update_datemadepublic")],
+    ]
+)
+
 # Table name in an input folder -> declared schema.
 TABLES = {
     "asset_inventory": INVENTORY,
     "release_plan": TRACKER,
     "cadence_policy": POLICY,
+    "inventory_archive": ARCHIVE,
 }

@@ -57,10 +57,20 @@ def discard(df: DataFrame) -> None:
     if path is None:
         df.unpersist()
         return
-    jvm = df.sparkSession.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
-    hadoop_path.getFileSystem(conf).delete(hadoop_path, True)
+    files, folder = _file_system(df.sparkSession, path)
+    files.delete(folder, True)
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and ``path`` in its terms."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the cluster uses for it."""
+    files, folder = _file_system(spark, path)
+    return files.exists(folder)
 
 
 def publish_root(spark: SparkSession, target: str | None = None) -> str:
@@ -100,6 +110,21 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     return written.get["rows"]
 
 
+def replace_partitions(df: DataFrame, path: str, key: str) -> None:
+    """Write ``df`` partitioned by ``key``, replacing the partitions it has rows for and no others.
+
+    Rows are gathered by ``key`` to avoid many small files; large partitions
+    are still written by several tasks.
+    """
+    (
+        df.hint("rebalance", key)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(key)
+        .parquet(path)
+    )
+
+
 def write_bucketed_table(df: DataFrame, table: str, key: str, buckets: int) -> None:
     """Save ``df`` as catalog table ``table``, bucketed and sorted by ``key``, replacing it.
 

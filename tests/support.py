@@ -10,10 +10,10 @@ from collections import Counter
 
 import duckdb
 
-from catalog_pulse.plans import assets, freshness, publishing, releases, reports
+from catalog_pulse.plans import assets, freshness, history, publishing, releases, reports
 
-TABLES = ("asset_inventory", "release_plan", "cadence_policy")
-JOB_MODULES = (assets, freshness, releases, reports, publishing)
+TABLES = ("asset_inventory", "release_plan", "cadence_policy", "inventory_archive")
+JOB_MODULES = (assets, freshness, releases, reports, publishing, history)
 
 
 def data_root() -> str:
