@@ -2,45 +2,30 @@
 
 from __future__ import annotations
 
-import weakref
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table, in rows, that is broadcast to every task.
-SMALL_TABLE_ROWS = 100_000
-
-# Verdicts of earlier checks, per checked frame.
-_verdicts: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+# Largest lookup table, in bytes as Spark estimates them from its files, that is sent to every task.
+SMALL_TABLE_BYTES = 8 * 1024 * 1024
 
 
-def is_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows; reads at most ``max_rows + 1``.
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate of ``df``, taken from its plan and file sizes without running a job.
 
-    The verdict is remembered for the frame, so subsets of one checked table
-    cost no further job.
+    Frames without files behind them count as unbounded.
     """
-    key = (max_rows,)
-    known = _verdicts.get(df)
-    if known is not None and key in known:
-        return known[key]
-    small = df.limit(max_rows + 1).count() <= max_rows
-    _verdicts.setdefault(df, {})[key] = small
-    return small
-
-
-def broadcast_if_small(
-    df: DataFrame, source: DataFrame | None = None, max_rows: int = SMALL_TABLE_ROWS
-) -> DataFrame:
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_if_small(df: DataFrame, source: DataFrame | None = None, max_bytes: int | None = None) -> DataFrame:
     """``df`` marked for broadcast when it (or ``source``, a table it is drawn from) is small.
 
     Rule tables keyed by cadence label are joined to every asset, and a few
     labels cover most assets, so a shuffled join on them would pile those
     assets into a few tasks; a broadcast avoids the shuffle. Passing the table
     ``df`` was filtered or aggregated from as ``source`` bounds ``df`` by that
-    table's size. A table above the bound keeps Spark's own choice of join.
+    table's size. A table above the bound (:data:`SMALL_TABLE_BYTES` unless
+    given) keeps Spark's own choice of join.
     """
-    small = is_small(source if source is not None else df, max_rows)
-    out = F.broadcast(df) if small else df
-    _verdicts.setdefault(out, {})[(max_rows,)] = small
-    return out
+    bound = SMALL_TABLE_BYTES if max_bytes is None else max_bytes
+    return F.broadcast(df) if estimated_bytes(df if source is None else source) <= bound else df

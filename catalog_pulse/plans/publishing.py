@@ -149,13 +149,15 @@ def refresh_reports(
     default the one that belongs to the policy.
 
     The scored assets and the scored releases are stored once before any
-    table is written; bad strict dates stop the run at that point, before a
-    single report is replaced.
+    table is written. Bad strict dates, null or repeated asset ids and reports
+    that contradict each other stop the run at that point, before a single
+    report is replaced.
     """
     target_dir = _tables_of(spark, target, env or TARGETS[policy])
     run = CatalogRun.from_folder(spark, data_dir, rules=fr.RULES[policy], as_of=as_of, reuse=True)
     try:
         run.store()
+        run.verify()
         return publish(spark, run.reports(), target_dir)
     finally:
         run.release()
@@ -180,6 +182,8 @@ def refresh_reports_all(
         store_frames([(prod, "scored_assets"), (prod, "releases"), (dev, "scored_assets")])
         dev.use_releases_of(prod)
         targets = {TARGETS["prod"]: prod, TARGETS["dev"]: dev}
+        for run in targets.values():
+            run.verify()
         with ThreadPoolExecutor(max_workers=len(targets)) as pool:
             pending = {
                 name: pool.submit(publish, spark, run.reports(), f"{root}/{name}") for name, run in targets.items()
@@ -216,6 +220,7 @@ def publish_dataset_detail(
     run = CatalogRun.from_folder(spark, data_dir, reuse=True)
     try:
         run.store()
+        run.verify()
         datasets = run.report_datasets()
         reports = {"datasets": datasets, "datasets_not_released": report_not_released(datasets)}
         return publish(spark, reports, target_dir)

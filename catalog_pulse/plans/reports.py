@@ -10,7 +10,6 @@ from catalog_pulse.operators import freshness as fr
 from catalog_pulse.operators import releases as rl
 from catalog_pulse.operators import reports as rp
 from catalog_pulse.operators.assets import quantity
-from catalog_pulse.operators.checks import report_invariants
 from catalog_pulse.plans.run import CatalogRun
 
 
@@ -114,15 +113,7 @@ def check_report_invariants(spark: SparkSession, data_dir: str, as_of: dt.date |
     run = CatalogRun.from_folder(spark, data_dir, rules=fr.PROD, as_of=as_of, reuse=True)
     try:
         run.store()
-        datasets = run.report_datasets()
-        verdicts = report_invariants(
-            citywide=run.report_citywide(),
-            agency=run.report_agency(),
-            datasets=datasets,
-            not_released=rp.report_not_released(datasets),
-            curated_rows=run.curated,
-            unmatched_rows=rp.unmatched_releases(run.releases),
-        ).collect()
+        verdicts = run.invariants().collect()
     finally:
         run.release()
     return spark.createDataFrame(verdicts, "check string, passed boolean")

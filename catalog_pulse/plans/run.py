@@ -19,6 +19,7 @@ from catalog_pulse.operators.assets import (
     filter_asset_types,
 )
 from catalog_pulse.operators.assets import viewed_parents as find_viewed_parents
+from catalog_pulse.operators.checks import report_invariants, require_unique_assets
 from catalog_pulse.sources.readers import read_inventory, read_policy, read_tracker
 from catalog_pulse.sources.schemas import INVENTORY, POLICY, TRACKER
 from catalog_pulse.sources.writers import discard, materialize
@@ -183,6 +184,25 @@ class CatalogRun:
             "dates": self.report_source_dates(),
         }
 
+    def invariants(self) -> DataFrame:
+        """Cross-checks of the built reports: totals, counts, ratio ranges, unique agencies."""
+        datasets = self.report_datasets()
+        return report_invariants(
+            citywide=self.report_citywide(),
+            agency=self.report_agency(),
+            datasets=datasets,
+            not_released=rp.report_not_released(datasets),
+            curated_rows=self.curated,
+            unmatched_rows=rp.unmatched_releases(self.releases),
+        )
+
+    def verify(self) -> None:
+        """Raise when an asset id is null or repeated or a report fails a cross-check; run it before publishing."""
+        require_unique_assets(self.inventory)
+        failed = [row["check"] for row in self.invariants().collect() if not row["passed"]]
+        if failed:
+            raise ValueError(f"reports not published, failed checks: {', '.join(sorted(failed))}")
+
     def store(self) -> None:
         """Build and store the shared frames now (needs ``reuse=True``).
 
