@@ -1,13 +1,15 @@
 """Katz backoff language model: how likely a text is, word by word, given the corpus.
 
-A word's probability after its history is the Good-Turing discounted count of the pair if it was seen, else the
-word's own discounted probability times a weight that makes each history's distribution add up to exactly 1.
-Histories are hashed into 65,536 classes, which bounds the table of weights; frequent words dominate theirs.
-
-Every token of the corpus is looked up, so tokens travel to the counts: each chunk of documents sends its tokens,
-grouped by word, to the partition that owns the word. That table is stored once. Counting, weighting and scoring
-then read it in place, and only sums per document return. Very frequent words are spread over all partitions by
-history, which leaves the count of each pair whole.
+A word's probability after the two words before it is the Good-Turing discounted count of the three if they were
+seen together, else its probability after one word, and then on its own, times a weight that makes each history's
+distribution add up to 1. Histories are told apart by a 64-bit hash of all their words.
+
+The corpus is split into chunks of documents. For each n-gram length in turn, a chunk sends its distinct n-grams to
+the partitions that own their histories, where they are counted, and gets back each count and what the weight of
+the history follows from. So a frequent n-gram costs one entry per chunk, however often it occurs, and no table
+of n-grams or histories has to fit on one machine. What follows a history that occurs in one chunk only is counted
+there and never sent. Histories with a large share of the text are spread over all
+partitions; there are at most a few thousand, whose sums everyone gets.
 """
 
 from __future__ import annotations
@@ -23,29 +25,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalog_pulse.llm.hashing import chunks, mixed, summed_arrays, word_hashes
-from catalog_pulse.llm.text import checkpointed, lower_ascii, split_words, whole_text
+from catalog_pulse.llm.text import checkpointed, whole_text
 
-HISTORIES = 1 << 16
+#: Words in the longest n-grams.
+ORDER = 3
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
-#: Hashes that stand for the end of a text and for the history of its first word.
+#: Hashes that stand for the end of a text and for the words before its first.
 END, START = np.uint64(1), np.uint64(2)
-#: Characters per chunk of documents and per partition of the token table.
+#: Characters per chunk of documents and per partition of the n-grams.
 CHUNK_CHARS, PARTITION_CHARS = 5_000_000, 16_000_000
-#: Words with more than this share of a sample's tokens are spread.
-FREQUENT_SHARE = 1 / 4096
+#: A history that occurs more than once in so many characters is spread.
+COMMON_CHARS = 8_192
 
-TOKENS = "chunk long, bucket int, words binary, sizes binary, histories binary, owners binary, trained binary, docs binary"
+ROWS = "chunk long, bucket int, state array<binary>, cell array<binary>, array binary, common binary"
+COLUMNS = [column.split()[0] for column in ROWS.split(", ")]
 
 
 class Smoothing(NamedTuple):
-    """Good-Turing discounts by count (1 from above DISCOUNTED on) and the probability left for unseen events."""
+    """Good-Turing discounts by count: 1 from above DISCOUNTED on."""
 
     discount: np.ndarray
-    unseen: float
 
     @classmethod
-    def fit(cls, times: np.ndarray, total: float) -> Smoothing:
+    def fit(cls, times: np.ndarray) -> Smoothing:
         """times[r] is the number of n-grams seen r times, for r up to DISCOUNTED + 1."""
         r = np.arange(1, DISCOUNTED + 1)
         discount = np.ones(DISCOUNTED + 2)
@@ -54,32 +57,61 @@ class Smoothing(NamedTuple):
             turing = ((r + 1) * times[r + 1] / (r * times[r]) - cut) / (1 - cut)
         usable = np.isfinite(turing).all() and (turing > 0).all() and (turing < 1).all()
         discount[r] = turing if usable else (r - 0.5) / r  # small corpora have gaps among their counts
-        left = ((1 - discount[r]) * r * times[r]).sum() / max(total, 1)
-        return cls(discount, max(left, 0.5 / (total + 0.5)))
+        return cls(discount)
 
-    def discounted(self, counts: np.ndarray) -> np.ndarray:
-        return counts * self.discount[np.minimum(counts, DISCOUNTED + 1)]
+    def probability(self, counts: np.ndarray, after: np.ndarray, taken: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """Probability of words after their histories.
+
+        after: by row, how many training tokens follow the history, and how many distinct words do so 1, 2, ...
+        DISCOUNTED times. taken: the sum of the lower-order probabilities of the words seen there.
+        """
+        r = np.arange(1, DISCOUNTED + 1)
+        total = after[0]
+        kept = total - ((1 - self.discount[r]) * r) @ after[1:]
+        left = np.maximum(1 - kept / np.maximum(total, 1), 0.5 / (total + 0.5))
+        seen = counts * self.discount[np.minimum(counts, DISCOUNTED + 1)] * (1 - left) / np.maximum(kept, 1e-300)
+        weight = np.where(total > 0, left / np.maximum(1 - taken, 1e-7), 1)  # sums are exact to about 1e-7
+        return np.where(counts > 0, seen, weight * lower)
 
 
-class Model(NamedTuple):
+class Level(NamedTuple):
+    """What every chunk needs to know about the n-grams of one length."""
+
+    order: int
+    smoothing: Smoothing
     tokens: int
-    vocabulary: int
-    words: Smoothing
-    pairs: Smoothing
-    #: Counts of the frequent words, whose tokens are spread; sorted by hash.
-    frequent: np.ndarray
-    frequent_counts: np.ndarray
-    #: By history: what a seen pair's discounted count is multiplied by, and the weight of the word's own probability.
-    seen: np.ndarray
-    backoff: np.ndarray
+    distinct: int
+    #: Hashes of the histories that are spread, sorted, and their sums over all partitions.
+    common: np.ndarray
+    after: np.ndarray
+    taken: np.ndarray
+
+
+class Texts(NamedTuple):
+    """The documents of a chunk and what is known about their tokens so far."""
+
+    #: By row: ids, whether there is an id, tokens, whether the document is for training.
+    docs: np.ndarray
+    words: np.ndarray
+    #: Each token's probability by the n-grams so far.
+    lower: np.ndarray
+    #: Whether the longest n-gram so far that each token ends occurs in no other chunk.
+    alone: np.ndarray
+    #: By row: known tokens and base score of each document.
+    base: np.ndarray
+
+    def packed(self) -> list[bytes]:
+        words, codes = np.unique(self.words, return_inverse=True)
+        return [*map(_pack, (self.docs, words, codes.astype("<u4"), self.lower.astype("<f4"), self.alone, self.base))]
 
-    #: Sum of the words' discounted counts.
-    word_mass: float
+    @classmethod
+    def unpacked(cls, data: list[bytes]) -> Texts:
+        docs, words, codes, lower, alone, base = map(_unpack, data, ("<i8", "<u8", "<u4", "<f4", "?", "<f8"))
+        return cls(docs.reshape(4, -1), words[codes], lower, alone, base.reshape(2, -1))
 
-    def word_probability(self, counts: np.ndarray) -> np.ndarray:
-        """Probability of words by their count; those never seen share one word's place."""
-        known = self.words.discounted(counts) * (1 - self.words.unseen) / max(self.word_mass, 1e-300)
-        return np.where(counts > 0, known, self.words.unseen)
+    def per_document(self, values: np.ndarray) -> np.ndarray:
+        owner = np.repeat(np.arange(self.docs.shape[1]), self.docs[2])
+        return np.bincount(owner, values, self.docs.shape[1])
 
 
 def _pack(array: np.ndarray) -> bytes:
@@ -90,147 +122,154 @@ def _unpack(data: bytes, dtype: str) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), dtype)
 
 
-def frequent_words(docs: DataFrame, rows: int, sample: int = 2_000) -> np.ndarray:
-    """Hashes of the words that make up a large share of about `sample` documents, sorted.
-
-    They only decide where tokens are counted, not what is counted.
+def _find(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value stands in a sorted array, and whether it does."""
+    at = np.minimum(np.searchsorted(among, values), len(among) - 1)
+    return at, among[at] == values
+
+
+def _start(length: int) -> np.ndarray:
+    """The history of so many words before the first word of a text."""
+    history = np.zeros(1, np.uint64)
+    for _ in range(length):
+        history = mixed(history + START)
+    return history
+
+
+class Grams:
+    """The distinct n-grams of a chunk, ordered by owning partition and history; those it owns itself come last."""
+
+    def __init__(self, texts: Texts, order: int, common: np.ndarray, buckets: int):
+        first = np.cumsum(texts.docs[2]) - texts.docs[2]
+        history = np.zeros(len(texts.words), np.uint64)
+        gram = mixed(history + texts.words)
+        for length in range(1, order):
+            history = np.roll(gram, 1)
+            history[first] = _start(length)
+            gram = mixed(history + texts.words)
+        gram, at, index = np.unique(gram, return_index=True, return_inverse=True)
+        history = history[at]
+        place = (np.where(_find(history, common)[1], gram, history) >> np.uint64(8)) % np.uint64(buckets)
+        alone = np.roll(texts.alone, 1)
+        alone[first] = False
+        place[alone[at]] = buckets
+        by_place = np.lexsort((history, place))
+        rank = np.empty(len(at), np.int64)
+        rank[by_place] = np.arange(len(at))
+        #: The n-gram that each token ends, and a token that ends each n-gram.
+        self.index, self.at = rank[index], at[by_place]
+        self.hashes, self.histories, place = gram[by_place], history[by_place], place[by_place]
+        trained = np.repeat(texts.docs[3] > 0, texts.docs[2])
+        self.trained = np.bincount(self.index[trained], minlength=len(at))
+        self.new = np.ones(len(at), bool)
+        self.new[1:] = (self.histories[1:] != self.histories[:-1]) | (place[1:] != place[:-1])
+        ends = np.searchsorted(place, np.arange(buckets + 1, dtype=np.uint64))
+        self.own = slice(ends[-1], len(at))
+        self.cells = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(ends, ends[1:], strict=False)) if a < b]
+
+
+def _after(of: np.ndarray, size: int, counts: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What Smoothing.probability needs per history, from the distinct n-grams and the history `of` each."""
+    times = (np.bincount(of[counts == r], minlength=size) for r in range(1, DISCOUNTED + 1))
+    after = np.stack([np.bincount(of, counts, size), *times]).astype(np.int64)
+    return after, np.bincount(of, lower * (counts > 0), size)
+
+
+def _sums(counts: np.ndarray, spread: np.ndarray) -> bytes:
+    times = np.bincount(counts[counts <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)
+    return np.concatenate([times, [counts.sum(), (counts > 0).sum()], spread.ravel()]).astype(float).tobytes()
+
+
+def _ask(chunk: int, texts: Texts, order: int, common: np.ndarray, buckets: int) -> pd.DataFrame:
+    """The chunk's n-grams by partition, and a row that keeps its documents."""
+    grams = Grams(texts, order, common, buckets)
+    counts = grams.trained.astype("<u4"), np.bincount(grams.index, minlength=len(grams.at)).astype("<u4")
+    lower = texts.lower[grams.at].astype("<f4")
+    sums = _sums(grams.trained[grams.own], np.zeros((DISCOUNTED + 2, len(common))))
+    rows = [(chunk, chunk % buckets, texts.packed(), None, None, None), (None, chunk % buckets, None, None, sums, b"")]
+    for bucket, own in grams.cells:
+        new = grams.new[own]
+        parts = grams.hashes[own], grams.histories[own][new], new, *(count[own] for count in counts), lower[own]
+        rows.append((chunk, bucket, None, [*map(_pack, parts)], None, None))
+    return pd.DataFrame(rows, columns=COLUMNS)
+
+
+def _counted(rows: pd.DataFrame, common: np.ndarray, least: int) -> pd.DataFrame:
+    """Replace one partition's n-grams by their counts and their histories' sums.
+
+    Adds a row with the sums that concern all partitions and the n-grams that occur more than `least` times.
     """
-    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, rows // sample))) == 0)
-    words = some.select(F.explode(split_words(lower_ascii(F.col("text")))).alias("word")).groupBy("word").count()
-    top = words.orderBy(F.desc("count"), "word").limit(int(1 / FREQUENT_SHARE)).toPandas()
-    top = top[top["count"] > FREQUENT_SHARE * top["count"].sum()]
-    return np.sort(np.append(word_hashes(list(top["word"]))[0], END))
-
-
-def token_table(docs: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
-    """The tokens of all documents by chunk and owning partition, and one row per chunk that lists its documents."""
-
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number = TaskContext.get().partitionId() << 32
-        for rows in chunks(batches, CHUNK_CHARS):
-            for first in range(0, len(rows), 1 << 16):  # documents are numbered in 16 bits
-                yield _sent(rows.iloc[first : first + (1 << 16)], number, frequent, buckets)
-                number += 1
-
-    return docs.mapInPandas(send, TOKENS).repartition(buckets, "bucket")
-
-
-def _sent(docs: pd.DataFrame, chunk: int, frequent: np.ndarray, buckets: int) -> pd.DataFrame:
-    words, histories, sizes = [], [], []
+    kept, rows = rows[rows["cell"].isna()], rows[rows["cell"].notna()]
+    if not len(rows):
+        return kept
+    types = "<u8", "<u8", "?", "<u4", "<u4", "<f4"
+    cells = [[*map(_unpack, cell, types)] for cell in rows["cell"]]
+    hashes, _, new, trained, everywhere, lower = map(np.concatenate, zip(*cells, strict=True))
+    histories = np.concatenate([cell[1][np.cumsum(cell[2]) - 1] for cell in cells])
+    grams, at, index = np.unique(hashes, return_index=True, return_inverse=True)
+    counts = np.bincount(index, trained, len(grams)).astype(np.int64)
+    total = np.bincount(index, everywhere, len(grams))
+    alone = total[index] == everywhere
+    histories, of = np.unique(histories[at], return_inverse=True)
+    size = len(histories)
+    after, taken = _after(of, size, counts, lower[at])
+    replies, done = [], 0
+    for cell in cells:
+        part = slice(done, done := done + len(cell[0]))
+        own = index[part]
+        asked = of[own[cell[2]]]
+        replies.append([_pack(counts[own]), _pack(after[:, asked]), _pack(taken[asked].astype("<f4")), _pack(alone[part])])
+    spread = np.zeros((DISCOUNTED + 2, len(common)))
+    place, found = _find(histories, common)
+    spread[:, place[found]] = np.vstack([after, taken])[:, found]
+    total = pd.DataFrame([(None, None, None, None, _sums(counts, spread), grams[total > least].tobytes())], columns=COLUMNS)
+    return pd.concat([kept, rows.assign(cell=replies), total], ignore_index=True)
+
+
+def _answered(rows: pd.DataFrame, level: Level, buckets: int) -> Texts:
+    """A chunk's documents with the probabilities that follow from the replies of all partitions."""
+    texts = Texts.unpacked(rows["state"].dropna().iloc[0])
+    grams = Grams(texts, level.order, level.common, buckets)
+    replies = rows[rows["cell"].notna()].sort_values("bucket")["cell"]
+    replies = [[*map(_unpack, cell, ("<i8", "<i8", "<f4", "?"))] for cell in replies]
+    own, before = grams.own, texts.lower[grams.at].astype(float)
+    if own.start < own.stop:
+        of = np.cumsum(grams.new[own]) - 1
+        replies.append([grams.trained[own], *_after(of, of[-1] + 1, grams.trained[own], before[own]), np.ones(len(of), bool)])
+    counts, after, taken, alone = zip(*replies, strict=True)
+    counts, alone, history = np.concatenate(counts), np.concatenate(alone)[grams.index], np.cumsum(grams.new) - 1
+    after = np.concatenate([part.reshape(DISCOUNTED + 1, -1) for part in after], axis=1)[:, history]
+    taken = np.concatenate(taken).astype(float)[history]
+    place, spread = _find(grams.histories, level.common)
+    spread[own] = False
+    after = np.where(spread, level.after[:, place], after)
+    taken = np.where(spread, level.taken[place], taken)
+    lower = level.smoothing.probability(counts, after, taken, before)[grams.index]
+    if level.order > 1:
+        return texts._replace(lower=lower, alone=alone)
+    base = np.log10((counts + 0.5) / (level.tokens + 0.5 * (level.distinct + 1)))
+    base = np.stack([texts.per_document(x[grams.index]) for x in (counts > 0, base)])
+    return texts._replace(lower=lower, alone=alone, base=base)
+
+
+def _read(docs: pd.DataFrame) -> Texts:
+    words, sizes = [], []
     for part in chunks(iter([docs])):
         found, first = word_hashes(list(part["text"]))
-        found = np.insert(found, first[1:], END)
-        first = first + np.arange(len(first))
-        before = np.concatenate([[START], found[:-1]])
-        before[first[:-1]] = START
-        words.append(found)
-        histories.append((mixed(before) % np.uint64(HISTORIES)).astype("<u2"))
-        sizes.append(np.diff(first))
-    word, history, size = map(np.concatenate, (words, histories, sizes))
-    owner = np.repeat(np.arange(len(docs), dtype="<u2"), size)
-    spread = frequent[np.minimum(np.searchsorted(frequent, word), len(frequent) - 1)] == word
-    place = np.where(spread, mixed(word + history.astype(np.uint64)), word >> np.uint64(8)) % np.uint64(buckets)
-    order = np.lexsort((word, place))
-    word, history, owner, place = word[order], history[order], owner[order], place[order]
-    ends = np.searchsorted(place, np.arange(buckets + 1, dtype=np.uint64))
-    trained = docs["trained"].to_numpy(bool).tobytes()
-    rows = []
-    for bucket, (a, b) in enumerate(zip(ends, ends[1:], strict=False)):
-        if a < b:
-            starts = a + np.flatnonzero(np.concatenate([[True], word[a + 1 : b] != word[a : b - 1]]))
-            runs = np.diff(np.append(starts, b)).astype("<u4")
-            rows.append((chunk, bucket, _pack(word[starts]), _pack(runs), _pack(history[a:b]), _pack(owner[a:b]), trained, None))
-    about = np.stack([docs["doc_id"].fillna(0).to_numpy(np.int64), docs["doc_id"].notna().to_numpy(np.int64), size])
-    rows.append((chunk, chunk % buckets, None, None, None, None, None, about.tobytes()))
-    return pd.DataFrame(rows, columns=[column.split()[0] for column in TOKENS.split(", ")])
-
-
-class Partition:
-    """All tokens whose words one partition owns, with the counts of words and pairs in training documents."""
-
-    def __init__(self, batches: Iterator[pd.DataFrame]):
-        parts = [batch[batch["docs"].isna()] for batch in batches]
-        self.rows = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
-        self.empty = not len(self.rows)
-        if self.empty:
-            return
-        words = [_unpack(data, "<u8") for data in self.rows["words"]]
-        runs = np.concatenate([_unpack(data, "<u4") for data in self.rows["sizes"]])
-        self.words, index = np.unique(np.concatenate(words), return_inverse=True)
-        index = np.repeat(index.astype(np.int64), runs)
-        self.owners = [_unpack(data, "<u2") for data in self.rows["owners"]]
-        trained = np.concatenate(
-            [np.frombuffer(data, bool)[owner] for data, owner in zip(self.rows["trained"], self.owners, strict=True)]
-        )
-        history = np.concatenate([_unpack(data, "<u2") for data in self.rows["histories"]])
-        self.word_counts = np.bincount(index[trained], minlength=len(self.words))
-        self.index, self.keys = index, index * HISTORIES + history
-        self.pairs, self.pair_counts = np.unique(self.keys[trained], return_counts=True)
-
-    def counts_everywhere(self, frequent: np.ndarray, frequent_counts: np.ndarray) -> np.ndarray:
-        """Counts of this partition's words in the whole corpus; those of frequent words lie in all partitions."""
-        at = np.minimum(np.searchsorted(frequent, self.words), len(frequent) - 1)
-        return np.where(frequent[at] == self.words, frequent_counts[at], self.word_counts)
-
-
-def _times(counts: np.ndarray) -> np.ndarray:
-    """How many counts are 0, 1, ... DISCOUNTED + 1."""
-    return np.bincount(counts[counts <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)
-
-
-def train(tokens: DataFrame, frequent: np.ndarray) -> Model:
-    """Count words and pairs over the table of all tokens and fit discounts and backoff weights."""
-    size = DISCOUNTED + 2
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = Partition(batches)
-        if not part.empty:
-            spread = np.isin(part.words, frequent)
-            at = np.zeros(len(frequent), np.int64)
-            at[np.searchsorted(frequent, part.words[spread])] = part.word_counts[spread]
-            own = part.word_counts[~spread]
-            found = [_times(own), _times(part.pair_counts), [own.sum(), (own > 0).sum()], at]
-            yield pd.DataFrame({"array": [np.concatenate(found).astype(np.int64).tobytes()]})
-
-    found = summed_arrays(tokens.mapInPandas(count, "array binary"), "i8")
-    found = np.zeros(2 * size + 2 + len(frequent), np.int64) if isinstance(found, int) else found
-    spread_counts = found[2 * size + 2 :]
-    total = int(found[2 * size] + spread_counts.sum())
-    word_times = found[:size] + _times(spread_counts)
-    words = Smoothing.fit(word_times, total)
-    pairs = Smoothing.fit(found[size : 2 * size], total)
-    r = np.arange(DISCOUNTED + 1)
-    mass = total - ((1 - words.discount[r]) * r * word_times[r]).sum()
-    model = Model(
-        total,
-        int(found[2 * size + 1] + (spread_counts > 0).sum()),
-        words,
-        pairs,
-        frequent,
-        spread_counts,
-        np.zeros(HISTORIES),
-        np.ones(HISTORIES),
-        float(mass),
-    )
+        words.append(np.insert(found, first[1:], END))
+        sizes.append(np.diff(first) + 1)
+    words, ids = np.concatenate(words), docs["doc_id"]
+    about = ids.fillna(0).to_numpy(np.int64), ids.notna(), np.concatenate(sizes), docs["trained"].to_numpy(bool)
+    return Texts(np.stack(about).astype(np.int64), words, np.ones(len(words)), np.zeros(len(words), bool), np.zeros((2, len(docs))))
 
-    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = Partition(batches)
-        if not part.empty:
-            history = part.pairs % HISTORIES
-            own = model.word_probability(part.counts_everywhere(frequent, spread_counts))[part.pairs // HISTORIES]
-            sums = (part.pair_counts, pairs.discounted(part.pair_counts), own)
-            yield pd.DataFrame({"array": [np.concatenate([np.bincount(history, x, HISTORIES) for x in sums]).tobytes()]})
 
-    sums = summed_arrays(tokens.mapInPandas(weigh, "array binary"), "f8")
+def _level(counted: DataFrame, order: int, common: np.ndarray) -> Level:
+    sums, size = summed_arrays(counted.where("array IS NOT NULL"), "f8"), DISCOUNTED + 2
     if isinstance(sums, int):
-        return model
-    histories, kept, own = sums.reshape(3, -1)
-    left = np.maximum(1 - kept / np.maximum(histories, 1), 0.5 / (histories + 0.5))
-    known = histories > 0
-    return model._replace(
-        seen=np.where(known, (1 - left) / np.maximum(kept, 1e-300), 0),
-        backoff=np.where(known, left / np.maximum(1 - own, 1e-12), 1),
-    )
+        sums = np.zeros(size + 2 + size * len(common))
+    spread = sums[size + 2 :].reshape(size, -1)
+    taken = spread[-1] if order > 1 else np.zeros(len(common))  # nothing is below single words
+    return Level(order, Smoothing.fit(sums[:size]), int(sums[size]), int(sums[size + 1]), common, spread[:-1], taken)
 
 
 def score_documents(docs: DataFrame, trained: Column) -> DataFrame:
@@ -245,53 +284,62 @@ def score_documents(docs: DataFrame, trained: Column) -> DataFrame:
         whole_text(F.col("text")).alias("text"),
         F.coalesce(trained, F.lit(False)).alias("trained"),
     )
-    size = texts.agg(F.sum(F.char_length("text")).alias("chars"), F.count("*").alias("rows")).first()
-    buckets = max(1, -(-(size["chars"] or 0) // PARTITION_CHARS))
-    frequent = frequent_words(texts, size["rows"])
-    tokens = checkpointed(token_table(texts, frequent, buckets))
-    model = train(tokens, frequent)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        batches = list(batches)
-        for batch in batches:
-            about = batch[batch["docs"].notna()]
-            if len(about):
-                yield about[["chunk", "docs"]].assign(sums=None)
-        part, model = Partition(iter(batches)), shared.value
-        if part.empty:
-            return
-        counts = part.counts_everywhere(model.frequent, model.frequent_counts)
-        base = np.log10((counts + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))[part.index]
-        at = np.minimum(np.searchsorted(part.pairs, part.keys), max(len(part.pairs) - 1, 0))
-        pair = np.where(part.pairs[at] == part.keys, part.pair_counts[at], 0) if len(part.pairs) else 0 * part.keys
-        history = part.keys % HISTORIES
-        unseen = model.backoff[history] * model.word_probability(counts)[part.index]
-        full = np.log10(np.where(pair > 0, model.pairs.discounted(pair) * model.seen[history], unseen))
-        known, done = (counts > 0)[part.index], 0
-        for chunk, owner in zip(part.rows["chunk"], part.owners, strict=True):
-            own = slice(done, done := done + len(owner))
-            sums = np.stack([np.bincount(owner, x[own]) for x in (known, base, full)])
-            yield pd.DataFrame({"chunk": [chunk], "docs": [None], "sums": [_pack(sums)]})
-
-    def gather(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, named, sizes = np.frombuffer(rows["docs"].dropna().iloc[0], np.int64).reshape(3, -1)
-        total = np.zeros((3, len(ids)))
-        for data in rows["sums"].dropna():
-            sums = _unpack(data, "f8").reshape(3, -1)
-            total[:, : sums.shape[1]] += sums
+    chars = texts.agg(F.sum(F.char_length("text"))).first()[0] or 0
+    buckets, least = max(1, -(-chars // PARTITION_CHARS)), chars // COMMON_CHARS
+    context = docs.sparkSession.sparkContext
+    common = _start(0)
+
+    def begin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number = TaskContext.get().partitionId() << 32
+        for rows in chunks(batches, CHUNK_CHARS):
+            yield _ask(number, _read(rows), 1, _start(0), buckets)
+            number += 1
+
+    asked = texts.mapInPandas(begin, ROWS)
+    for order in range(1, ORDER + 1):
+        counted = checkpointed(_count(asked, context.broadcast(common), least))
+        del asked
+        context._jvm.System.gc()  # lets Spark drop the files of what was asked, and of the n-grams before
+        level = _level(counted, order, common)
+        replies = counted.where("array IS NULL").groupBy("chunk")
+        if order == 1:
+            tokens = level.tokens
+        if order < ORDER:
+            often = [np.frombuffer(row[0], np.uint64) for row in counted.where("array IS NOT NULL").select("common").collect()]
+            common = np.unique(np.concatenate([_start(order), *often]))
+            asked = _next(replies, context.broadcast((level, common)), buckets)
+    return _scores(replies, context.broadcast(level), buckets, tokens)
+
+
+def _count(asked: DataFrame, common, least: int) -> DataFrame:
+    return asked.groupBy("bucket").applyInPandas(lambda rows: _counted(rows, common.value, least), ROWS)
+
+
+def _next(replies, shared, buckets: int) -> DataFrame:
+    """Ask for the n-grams that are one word longer."""
+
+    def ask(rows: pd.DataFrame) -> pd.DataFrame:
+        level, common = shared.value
+        return _ask(int(rows["chunk"].iloc[0]), _answered(rows, level, buckets), level.order + 1, common, buckets)
+
+    return replies.applyInPandas(ask, ROWS)
+
+
+def _scores(replies, shared, buckets: int, tokens: int) -> DataFrame:
+    def score(rows: pd.DataFrame) -> pd.DataFrame:
+        texts = _answered(rows, shared.value, buckets)
+        ids, named, sizes, _ = texts.docs
         return pd.DataFrame(
             {
                 "doc_id": pd.Series(ids, dtype="Int64").where(named == 1),
                 "n_tokens": sizes,
-                "n_known": total[0].round().astype(np.int64),
-                "train_tokens": model.tokens,
-                "base_score": total[1],
-                "score": total[2],
+                "n_known": texts.base[0].astype(np.int64),
+                "train_tokens": tokens,
+                "base_score": texts.base[1],
+                "score": texts.per_document(np.log10(texts.lower)),
             }
         )
 
-    sums = tokens.mapInPandas(score, "chunk long, docs binary, sums binary")
-    return sums.groupBy("chunk").applyInPandas(
-        gather, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return replies.applyInPandas(
+        score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

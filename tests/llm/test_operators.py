@@ -1,6 +1,7 @@
 """Each operator against a plain Python version, on small invented rows that include odd ones."""
 
 import collections
+import functools
 import math
 import os
 import random
@@ -136,6 +137,38 @@ def test_base_scores_and_counts_of_the_language_model(docs):
         assert row.base_score == pytest.approx(base) and -math.inf < row.score < 0
 
 
+def test_scores_back_off_from_three_words_to_one(docs):
+    rows = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
+    found = backoff_model.score_documents(rows, F.col("doc_id") % 3 != 0).collect()
+    texts = {row.doc_id: ["<", "<", *_words(row.text), "\n"] for row in rows.collect()}
+    counts = [collections.Counter(tuple(t[k - n : k + 1]) for i, t in texts.items() if i % 3 for k in range(2, len(t))) for n in range(3)]
+    after = collections.defaultdict(dict)
+    for gram, count in (item for level in counts for item in level.items()):
+        after[gram[:-1]][gram[-1]] = count
+    times = [np.bincount([min(c, 7) for c in level.values()], minlength=8)[:7] for level in counts]
+    discount = [backoff_model.Smoothing.fit(t).discount for t in times]
+
+    @functools.cache
+    def weights(history):
+        seen, total = after[history], sum(after[history].values())
+        kept = sum(c * discount[len(history)][min(c, 6)] for c in seen.values())
+        left = max(1 - kept / total, 0.5 / (total + 0.5))
+        return (1 - left) / kept, left / (1 - sum(probability(history[1:], w) for w in seen) if history else 1)
+
+    @functools.cache
+    def probability(history, word):
+        count = after[history].get(word, 0) if history in after else 0
+        if count:
+            return count * discount[len(history)][min(count, 6)] * weights(history)[0]
+        lower = probability(history[1:], word) if history else 1
+        return lower * weights(history)[1] if history in after else lower
+
+    for row in found:
+        text = texts[row.doc_id]
+        expected = sum(math.log10(probability(tuple(text[k - 2 : k]), text[k])) for k in range(2, len(text)))
+        assert row.score == pytest.approx(expected, rel=1e-5)
+
+
 def test_personal_data_by_pattern_and_by_context(spark):
     """The addresses and numbers are made up for the test."""
     texts = [f"please write to user{i}@mail.example.com today" for i in range(6)]
