@@ -22,7 +22,7 @@ from catalog_pulse.llm import (
 from catalog_pulse.llm.text import holdout_fold
 from catalog_pulse.llm.url_reputation import UrlRule
 
-#: Target share of the text for sources that would otherwise crowd out the rest, and for all others together.
+#: Target share of the text for sources with a fixed one, and for all others, which divide it by their damped sizes.
 SOURCE_WEIGHTS, OTHER_SOURCES = {"src0": 0.2}, 0.8
 SEQUENCE_TOKENS = 4096
 #: Score from which a document counts as toxic, or as good.

@@ -13,7 +13,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalog_pulse.llm.text import whole_text
+from catalog_pulse.llm.text import checkpointed, whole_text
+
+#: Rates of up to this size are sent to all executors; larger tables are joined by shuffle.
+BROADCAST_BYTES = 8_000_000
 
 
 def uniform(*columns: Column | str, seed: int = 0) -> Column:
@@ -42,47 +45,50 @@ def poisson_count(rate: Column, at: Column) -> Column:
 
 
 def repetition_rates(
-    docs: DataFrame, weights: Mapping[str, float], other: float, epochs: float = 1.0
-) -> dict[str | None, float]:
-    """Mean number of copies per named source, and under None for all remaining sources together.
+    docs: DataFrame, weights: Mapping[str, float], other: float, epochs: float = 1.0, power: float = 0.5
+) -> DataFrame:
+    """Mean number of copies of each source's documents: columns source and rate, one row per source, null included.
 
-    Sizes are characters of text over all documents. Sources without text don't take part, and the weights of
-    those present are scaled to add up to 1. Reads one row per named source, so its size is that of `weights`.
+    Sizes are characters of text over all documents. Sources in `weights` have that target share; the others divide
+    the share `other` in proportion to their size to the given power, which holds large ones back and lifts small
+    ones. The targets of the sources present are scaled to add up to 1. A source without text has no share to
+    reach, so its documents appear `epochs` times.
     """
     if other < 0 or any(weight < 0 for weight in weights.values()):
         raise ValueError("weights must not be negative")
-    named = F.when(F.col("source").isin(*weights), F.col("source")) if weights else F.lit(None).cast("string")
-    sizes = (
-        docs.groupBy(named.alias("source"))
-        .agg(F.sum(F.char_length(whole_text(F.col("text")))).alias("size"))
-        .where("size > 0")
-        .collect()
+    sizes = docs.groupBy("source").agg(F.sum(F.char_length(whole_text(F.col("text")))).alias("size"))
+    listed = [F.when(F.col("source") == source, F.lit(float(weight))) for source, weight in weights.items()]
+    sizes = checkpointed(sizes.withColumn("listed", F.coalesce(F.lit(None).cast("double"), *listed)))
+    damped = F.pow("size", F.lit(power))
+    sums = (
+        sizes.where("size > 0")
+        .agg(F.sum("size"), F.sum("listed"), F.sum(F.when(F.col("listed").isNull(), damped)))
+        .first()
     )
-    target = {row["source"]: weights.get(row["source"], other) for row in sizes}
-    total, whole = sum(target.values()), sum(row["size"] for row in sizes)
-    if not total:
-        return {}
-    return {row["source"]: epochs * target[row["source"]] / total * whole / row["size"] for row in sizes}
+    whole, named, rest = (float(x or 0) for x in sums)
+    total = named + (other if rest else 0)
+    target = F.coalesce("listed", F.lit(float(other)) * damped / F.lit(rest or 1.0)) / F.lit(total or 1.0)
+    rate = F.when(F.col("size") > 0, target * F.lit(whole) / F.col("size")).otherwise(1.0)
+    return sizes.select("source", (F.lit(float(epochs)) * rate).alias("rate"))
 
 
 def mix_sources(
-    docs: DataFrame, weights: Mapping[str, float], other: float, epochs: float = 1.0, seed: int = 0
+    docs: DataFrame, weights: Mapping[str, float], other: float, epochs: float = 1.0, seed: int = 0, power: float = 0.5
 ) -> DataFrame:
     """The documents in random order, each as often as its source's repetition rate asks for.
 
-    weights: target share of the text per source; `other`: share of all sources not named, null included.
-    epochs: size of the result relative to the input. Returns the input's columns. Rows that are equal in id
-    and text get the same count; a document without text follows its source's rate.
+    weights: target share of the text per source; `other`: share of all sources not named, null included, which
+    they divide by size to the given power. epochs: size of the result relative to the input. Returns the input's
+    columns. Rows that are equal in source, id and text get the same count; a document without text follows its
+    source's rate.
     """
-    rates = repetition_rates(docs, weights, other, epochs)
-    rest = F.lit(float(rates.pop(None, 0.0)))
-    rate = rest
-    for source, value in rates.items():
-        rate = F.when(F.col("row.source") == source, F.lit(float(value))).otherwise(rate)
+    rates = repetition_rates(docs, weights, other, epochs, power).withColumnRenamed("source", "rated")
+    size = rates.agg(F.sum(F.coalesce(F.octet_length("rated"), F.lit(0)) + 32)).first()[0] or 0
+    rates = F.broadcast(rates) if size <= BROADCAST_BYTES else rates
     key = F.struct("row.doc_id", "row.text")
     copies = (
         docs.select(F.struct("*").alias("row"))
-        .withColumn("rate", rate)
+        .join(rates, F.col("row.source").eqNullSafe(F.col("rated")))
         .withColumn("copies", poisson_count(F.col("rate"), uniform(key, seed=seed)))
         .where("copies > 0")
         .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))

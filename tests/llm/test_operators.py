@@ -124,6 +124,19 @@ def test_poisson_counts_invert_the_distribution(spark):
             assert sum(below[:-1]) <= at + 1e-9 and sum(below) > at - 1e-9
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, source_mix.BROADCAST_BYTES])
+def test_every_source_reaches_its_own_target(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(source_mix, "BROADCAST_BYTES", broadcast_bytes)
+    sizes = {"fixed": 4_000, "hot": 16_000, "small": 1_000, None: 4_000}
+    rows = [(f"{source}{i}", source) for source, size in sizes.items() for i in range(size)]
+    docs = spark.createDataFrame([(i, text.ljust(9), source) for i, (text, source) in enumerate(rows)], "doc_id long, text string, source string")
+    found = collections.Counter(row.source for row in source_mix.mix_sources(docs, {"fixed": 0.2, "absent": 0.5}, 0.8).collect())
+    roots = {source: size**0.5 for source, size in sizes.items() if source != "fixed"}
+    targets = {"fixed": 0.2, **{source: 0.8 * root / sum(roots.values()) for source, root in roots.items()}}
+    for source, target in targets.items():
+        assert found[source] / len(rows) == pytest.approx(target, rel=0.08)
+
+
 def test_base_scores_and_counts_of_the_language_model(docs):
     rows = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     found = backoff_model.score_documents(rows, F.col("doc_id") % 3 != 0).collect()
