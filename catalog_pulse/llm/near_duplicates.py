@@ -10,8 +10,10 @@ through three filters, none of which can lose a link:
    Only texts that still have a possible partner send their shingles.
 3. The overlap itself, for the pairs that are left.
 
-Texts with equal sets are one text throughout. Large families are dealt into blocks, each pair of blocks a group
-of its own, and a family returns a spanning tree of its links, never all its pairs.
+Texts with equal sets are one text throughout. Large families are dealt into blocks, and each block is compared
+within itself and with a few representatives of the family. That joins most near copies. Only texts outside the
+family's largest component are then compared with the other blocks, since two texts inside it need no further link.
+A group returns a spanning tree of its links, never all its pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalog_pulse.llm.hashing import chunks, mixed, summed_arrays, word_hashes
@@ -34,8 +36,10 @@ RARITY_BUCKETS = 1 << 16
 GROUPS, LEAF = 512, 32
 #: A block of a family holds about so many texts and shingles at most.
 BLOCK_TEXTS, BLOCK_SHINGLES = 1_000, 1_000_000
-#: Up to so many texts are sent to all executors to pick them out of the documents; more are joined by shuffle.
-BROADCAST_ROWS = 1_000_000
+#: Texts of a large family that every block is compared with.
+REPRESENTATIVES = 8
+#: Buckets of text ids that tell which texts need not be sent; a text in a marked bucket may be sent in vain.
+MARKS = 1 << 20
 
 
 def shingle_sets(texts: list[str]) -> list[np.ndarray]:
@@ -174,9 +178,12 @@ class CountTree:
         return 100 * most >= percent * (size + sizes - most)
 
 
-def links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """A spanning forest of the links among the sets."""
+def links(sets: list[np.ndarray], percent: int, components: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """A spanning forest of the links among the sets, without links inside the components known before."""
     root = list(range(len(sets)))
+    if components is not None:
+        _, first, index = np.unique(components, return_index=True, return_inverse=True)
+        root = first[index].tolist()
 
     def top(i: int) -> int:
         while root[i] != i:
@@ -206,56 +213,103 @@ def links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return found
 
 
-def _family_links(docs: DataFrame, texts: DataFrame, families: DataFrame, percent: int) -> DataFrame:
-    """Links between texts, as pairs a and b, from the shingle sets of all members of all families."""
-    members = families.unionByName(families.select("family", F.col("family").alias("text_id"))).distinct()
-    members = members.join(texts, "text_id")
-    sizes = members.groupBy("family").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
-    )
-    own = F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int")
-    blocks = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda other: F.struct(F.least(own, other).alias("one"), F.greatest(own, other).alias("two")),
+def _block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("text_id"), blocks).cast("int")
+
+
+def _n_blocks() -> Column:
+    most = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    return F.ceil(most).cast("int")
+
+
+def _first_groups(members: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each block of each family with the family's representatives, and the members of families of several blocks."""
+    chosen = F.array(*(F.min_by("text_id", F.xxhash64(F.lit(k), "text_id")) for k in range(REPRESENTATIVES)))
+    sizes = members.groupBy("family").agg(_n_blocks().alias("blocks"), F.array_distinct(chosen).alias("chosen"))
+    sizes = checkpointed(sizes)
+    dealt = members.join(sizes.drop("chosen"), "family")
+    large = sizes.where("blocks > 1")
+    visits = (
+        large.select("family", "blocks", F.explode("chosen").alias("text_id"))
+        .select("family", "text_id", _block(F.col("blocks")).alias("own"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("one"))
+        .where("one != own")
+        .join(texts, "text_id")
     )
-    members = members.join(sizes, "family").select("family", "text_id", "doc_id", "point", F.inline(blocks))
+    columns = ["family", "one", F.lit(0).alias("two"), "text_id", F.col("text_id").alias("component"), "point"]
+    groups = dealt.withColumn("one", _block(F.col("blocks"))).select(*columns).unionByName(visits.select(*columns))
+    return groups, dealt.where("blocks > 1")
+
+
+def _remaining_groups(large: DataFrame, components: DataFrame) -> DataFrame:
+    """Texts outside their family's largest component, in blocks, each with every block of the family."""
+    known = components.withColumnRenamed("id", "text_id")
+    large = large.join(known, "text_id", "left").withColumn("component", F.coalesce("component", "text_id"))
+    large = checkpointed(large)
+    main = large.groupBy("family", "component").count().groupBy("family")
+    main = main.agg(F.max_by("component", F.struct("count", "component")).alias("main"))
+    large = large.join(main, "family").withColumn("outside", F.col("component") != F.col("main"))
+    outside = large.where("outside").groupBy("family").agg(_n_blocks().alias("parts"))
+    large = large.join(outside, "family").withColumn("part", F.when(F.col("outside"), _block(F.col("parts"))))
+    columns = ["family", "one", "two", "text_id", "component", "point"]
+    rest = large.where("outside").withColumn("one", F.col("part")).withColumn("two", F.explode(F.expr("sequence(0, blocks - 1)")))
+    others = large.withColumn("two", _block(F.col("blocks"))).withColumn("one", F.explode(F.expr("sequence(0, parts - 1)")))
+    # two texts outside meet in the part of the one whose part comes first
+    others = others.where("part IS NULL OR one < part")
+    return rest.select(*columns).unionByName(others.select(*columns))
+
+
+def _group_links(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links between texts of different components in each group, as pairs a and b."""
+    group = "family long, one int, two int, text_id long, component long"
 
     def possible(rows: pd.DataFrame) -> pd.DataFrame:
         tree = CountTree([np.frombuffer(zstandard.decompress(point), "<u4") for point in rows["point"]])
-        return rows[[len(tree.near(text, percent)) > 1 for text in range(len(rows))]].drop(columns="point")
+        known = rows["component"].to_numpy()
+        return rows[[(known[tree.near(i, percent)] != known[i]).any() for i in range(len(rows))]].drop(columns="point")
 
-    group = "family long, one int, two int"
-    wanted = members.groupBy("family", "one", "two").applyInPandas(possible, f"{group}, text_id long, doc_id long")
-    wanted = wanted.groupBy("text_id", F.col("doc_id").alias("wanted_id")).agg(
-        F.collect_list(F.struct("family", "one", "two")).alias("groups")
-    )
-    wanted = checkpointed(wanted)
-    small = wanted.count() <= BROADCAST_ROWS
-    chosen = docs.join(F.broadcast(wanted) if small else wanted, F.col("doc_id") == F.col("wanted_id"))
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        marks = np.zeros(MARKS, "<u4")
+        for rows in batches:
+            marks[rows["text_id"].to_numpy(np.int64) % MARKS] = 1
+        yield pd.DataFrame({"array": [marks.tobytes()]})
+
+    wanted = checkpointed(groups.groupBy("family", "one", "two").applyInPandas(possible, group))
+    marks = summed_arrays(wanted.select("text_id").mapInPandas(mark, "array binary"), "<u4")
+    marks = np.zeros(MARKS, "<u4") if isinstance(marks, int) else marks
+    shared = docs.sparkSession.sparkContext.broadcast(marks > 0)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sent = set()
         for rows in chunks(batches):
-            sets = shingle_sets(list(rows["text"]))
-            yield pd.DataFrame(
-                [
-                    (group["family"], group["one"], group["two"], text_id, _six_bytes(shingles))
-                    for text_id, groups, shingles in zip(rows["text_id"], rows["groups"], sets, strict=True)
-                    for group in groups
-                ],
-                columns=["family", "one", "two", "text_id", "shingles"],
-            )
+            sets = {_identity(s): s for s in shingle_sets(list(rows["text"])) if len(s)}
+            new = [i for i in sets if shared.value[i % MARKS] and i not in sent]
+            sent.update(new)
+            yield pd.DataFrame({"text_id": np.array(new, np.int64), "shingles": [_six_bytes(sets[i]) for i in new]})
 
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("text_id")
         ids = rows["text_id"].to_numpy()
-        pairs = links([_from_six_bytes(data) for data in rows["shingles"]], percent)
+        pairs = links([_from_six_bytes(data) for data in rows["shingles"]], percent, rows["component"].to_numpy())
         pairs = np.array(pairs, np.int64).reshape(-1, 2)
         return pd.DataFrame({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
 
-    sets = chosen.select("text", "text_id", "groups").mapInPandas(
-        read, f"{group}, text_id long, shingles binary"
-    )
-    return sets.groupBy("family", "one", "two").applyInPandas(verify, "a long, b long").distinct()
+    sets = docs.select("text").mapInPandas(read, "text_id long, shingles binary")
+    sets = sets.join(wanted.select("text_id").distinct(), "text_id", "left_semi")
+    sets = sets.groupBy("text_id").agg(F.first("shingles").alias("shingles"))
+    return wanted.join(sets, "text_id").groupBy("family", "one", "two").applyInPandas(verify, "a long, b long").distinct()
+
+
+def _linked_texts(docs: DataFrame, texts: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """The component of every text that has a link: columns id and component."""
+    members = families.unionByName(families.select("family", F.col("family").alias("text_id"))).distinct()
+    groups, large = _first_groups(members.join(texts, "text_id"), texts)
+    found = checkpointed(_group_links(docs, groups, percent))
+    components = connected_components(found)
+    if large.isEmpty():
+        return components
+    groups = checkpointed(_remaining_groups(large, components))
+    if groups.isEmpty():
+        return components
+    return connected_components(found.unionByName(_group_links(docs, groups, percent)))
 
 
 def _six_bytes(shingles: np.ndarray) -> bytes:
@@ -309,7 +363,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.max("point").alias("point"))
     )
     families = checkpointed(_families(_rare_shingles(texts, np.asarray(counts), percent), percent))
-    found = connected_components(_family_links(texts, distinct, families, percent))
+    found = _linked_texts(texts, distinct, families, percent)
     joined = distinct.join(found.withColumnRenamed("id", "text_id"), "text_id")
     components = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     linked = joined.join(components, "component").select("text_id", F.col("component_id").alias("linked_id"))

@@ -79,7 +79,9 @@ def test_filters_keep_the_columns_of_their_input(docs):
         assert 0 < kept.count() < docs.count()
 
 
-def test_near_duplicates_match_all_pairs(docs):
+@pytest.mark.parametrize("block", [2, near_duplicates.BLOCK_TEXTS])
+def test_near_duplicates_match_all_pairs(docs, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
     found = near_duplicates.near_duplicate_groups(docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])).collect()
     sets = {}
     for i, text in enumerate(_texts()):
@@ -94,6 +96,22 @@ def test_near_duplicates_match_all_pairs(docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), component[i]) for i in sets}
 
 
+def test_near_copies_of_one_text_need_no_pairs_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 5)
+    compared, group_links = [], near_duplicates._group_links
+
+    def counted(docs, groups, percent):
+        compared.append(groups.count())
+        return group_links(docs, groups, percent)
+
+    monkeypatch.setattr(near_duplicates, "_group_links", counted)
+    text = " ".join(f"w{i}" for i in range(200))
+    docs = spark.createDataFrame([(None, f"{text} copy{i}") for i in range(100)] + [(7, text)], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(docs).collect()
+    assert [row.component_id for row in found] == [7] * 101
+    assert sum(compared) <= 101 + 21 * near_duplicates.REPRESENTATIVES
+
+
 def test_pieces_hold_the_tokenizers_ids_and_fit(docs):
     from tokenizers import Tokenizer
 
