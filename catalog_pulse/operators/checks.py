@@ -68,6 +68,9 @@ def report_invariants(
 ) -> DataFrame:
     """One row per cross-check of the built reports: ``check`` and ``passed``.
 
+    ``curated_rows`` and ``unmatched_rows`` hold a row for each asset and for
+    each release without one that the detail report must list.
+
     Every input is reduced to a few tagged numbers and all of them meet in a
     single global aggregate, so the checks cost one small shuffle.
     """

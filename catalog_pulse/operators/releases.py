@@ -269,18 +269,21 @@ def score_releases(
             "counted",
             F.col("uid").isNotNull() & F.col("type").isin(*types) & F.col("_parent_viewed").isNull(),
         )
+        .withColumn("counted", F.coalesce(F.col("counted"), F.lit(False)))
+        .where(in_scope())
         .drop("_parent", "_viewed", "_parent_viewed")
     )
     missing = {f.name: F.lit(None).cast(f.dataType) for f in inventory.select(*inventory_match_columns()).schema.fields}
-    # a bad release date must stop the run on rows outside the window too, so it is parsed before the window applies
+    # A bad release date must stop the run on every row, also outside the window or the scope. One expression holds
+    # all three conditions, because Spark may reorder separate ones and drop a row before its date is parsed.
     release_parsed = F.coalesce(F.year("release") > 0, F.lit(True))
     unkeyed = (
         parsed.where(~has_id)
-        .where(release_parsed & in_window)
+        .where(F.when(release_parsed, in_window & (F.col("release_status") == SCHEDULED)))
         .withColumns({**missing, "counted": F.lit(False)})
     )
-    releases = keyed.unionByName(unkeyed).withColumn("counted", F.coalesce(F.col("counted"), F.lit(False)))
-    return with_release_facts(releases.where(in_scope()), rules).select(
+    releases = keyed.unionByName(unkeyed)
+    return with_release_facts(releases, rules).select(
         "uid",
         reconciled_agency().alias("agency"),
         "dataset",

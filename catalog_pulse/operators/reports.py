@@ -27,6 +27,7 @@ from catalog_pulse.config import RUN_DATE_LABEL, SCHEDULED, SOURCE_LABELS
 from catalog_pulse.functions.dates import day_text
 from catalog_pulse.functions.text import decimal_text
 from catalog_pulse.operators.assets import publication_date
+from catalog_pulse.operators.releases import never_matching_when_null
 from catalog_pulse.operators.sizing import broadcast_if_small
 
 # Published texts: placeholders for missing agency ratios, then the labels of the detail report.
@@ -184,56 +185,40 @@ def unmatched_releases(releases: DataFrame) -> DataFrame:
 
 
 def detail_rows(scored_assets: DataFrame, releases: DataFrame) -> DataFrame:
-    """Detail rows before labelling: curated assets, then unmatched releases.
+    """Detail rows before labelling: curated assets with their releases, and unmatched releases.
 
-    ``automation`` and ``update_frequency`` are backfilled from the raw
-    inventory values of the same uid when the scored value is missing.
+    One full outer join on the asset id gives both, so releases are scored
+    once. A release without a curated asset gets a key of its own that no
+    asset has. ``automation`` and ``update_frequency`` fall back to the raw
+    inventory values of the same uid.
     """
-    assets = asset_release_detail(scored_assets, releases).select(
-        "uid",
-        "agency",
-        F.col("name").alias("dataset_name"),
-        "url",
-        F.col("type").alias("asset_type"),
-        "date_made_public",
-        F.col("last_updated").alias("last_updated_on"),
-        F.col("update_automation").alias("automation"),
-        F.col("cadence").alias("update_frequency"),
-        "fresh",
-        "latest_plan_date",
-        "release_date",
-        "on_time_label",
-        "row_count",
-        "release_status",
-        F.col("dataset_description").alias("description"),
-        "inventory_automation",
-        "inventory_frequency",
+    own_key = F.xxhash64("dataset", "dataset_description", "latest_plan_date").cast("string")
+    released = releases.select(
+        never_matching_when_null(F.when(F.col("counted"), F.col("uid")), own_key).alias("_release_key"),
+        "*",
     )
-    appended = unmatched_releases(releases).select(
-        "uid",
-        "agency",
-        F.col("dataset").alias("dataset_name"),
-        "url",
-        F.col("type").alias("asset_type"),
-        F.lit(None).cast("date").alias("date_made_public"),
-        F.lit(None).cast("date").alias("last_updated_on"),
-        F.lit(None).cast("string").alias("automation"),
-        F.lit(None).cast("string").alias("update_frequency"),
-        F.lit(None).cast("string").alias("fresh"),
-        "latest_plan_date",
-        "release_date",
-        "on_time_label",
-        F.lit(None).cast("long").alias("row_count"),
-        "release_status",
-        F.col("dataset_description").alias("description"),
-        "inventory_automation",
-        "inventory_frequency",
-    )
-    return (
-        assets.unionByName(appended)
-        .withColumn("automation", F.coalesce("automation", "inventory_automation"))
-        .withColumn("update_frequency", F.coalesce("update_frequency", "inventory_frequency"))
-        .drop("inventory_automation", "inventory_frequency")
+    assets, released = scored_assets.alias("asset"), released.alias("release")
+    listed = F.col("asset.uid").isNotNull()
+    return assets.join(released, F.col("asset.uid") == F.col("_release_key"), "full").select(
+        F.when(listed, F.col("asset.uid")).otherwise(F.col("release.uid")).alias("uid"),
+        F.when(listed, F.col("asset.agency")).otherwise(F.col("release.agency")).alias("agency"),
+        F.when(listed, F.col("asset.name")).otherwise(F.col("release.dataset")).alias("dataset_name"),
+        F.when(listed, F.col("asset.url")).otherwise(F.col("release.url")).alias("url"),
+        F.when(listed, F.col("asset.type")).otherwise(F.col("release.type")).alias("asset_type"),
+        "asset.date_made_public",
+        F.col("asset.last_updated").alias("last_updated_on"),
+        F.coalesce("asset.update_automation", F.when(~listed, F.col("release.inventory_automation"))).alias("automation"),
+        F.coalesce(
+            "asset.cadence",
+            F.when(listed, F.col("asset.update_updatefrequency")).otherwise(F.col("release.inventory_frequency")),
+        ).alias("update_frequency"),
+        "asset.fresh",
+        "release.latest_plan_date",
+        "release.release_date",
+        "release.on_time_label",
+        "asset.row_count",
+        "release.release_status",
+        F.col("release.dataset_description").alias("description"),
     )
 
 

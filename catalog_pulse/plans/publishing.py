@@ -10,10 +10,11 @@ earlier copy, so rerunning a stopped refresh rewrites all five tables.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_pulse.operators import freshness as fr
@@ -23,7 +24,14 @@ from catalog_pulse.functions.text import decimal_text
 from catalog_pulse.plans.run import CatalogRun, store_frames
 from catalog_pulse.sources.readers import read_export
 from catalog_pulse.sources.schemas import INVENTORY, TRACKER
-from catalog_pulse.sources.writers import publish_root, write_bucketed_table, write_table
+from catalog_pulse.sources.writers import (
+    path_exists,
+    publish_root,
+    remove_if_empty,
+    swap_table,
+    write_bucketed_table,
+    write_table,
+)
 
 # Target folder names of the two rule sets.
 TARGETS = {"prod": "prod", "dev": "test"}
@@ -79,6 +87,14 @@ NOT_RELEASED_HEADERS = {
 
 DATES_HEADERS = {"source": "Source", "updated_on": "Updated on"}
 
+HEADERS = {
+    "citywide": CITYWIDE_HEADERS,
+    "agency": AGENCY_HEADERS,
+    "datasets": DATASET_HEADERS,
+    "datasets_not_released": NOT_RELEASED_HEADERS,
+    "dates": DATES_HEADERS,
+}
+
 
 def _with_headers(df: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     return df.select(*[F.col(c).alias(h) for c, h in headers.items()])
@@ -100,31 +116,59 @@ def published_forms(reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
             "overdue_releases",
         )
 
-    forms = {
-        "citywide": lambda df: _with_headers(df, CITYWIDE_HEADERS),
-        "agency": lambda df: _with_headers(agency_text(df), AGENCY_HEADERS),
-        "datasets": lambda df: _with_headers(df, DATASET_HEADERS),
-        "datasets_not_released": lambda df: _with_headers(df, NOT_RELEASED_HEADERS),
-        "dates": lambda df: _with_headers(df, DATES_HEADERS),
-    }
-    return {name: forms[name](df) for name, df in reports.items()}
+    texts = {"agency": agency_text}
+    return {name: _with_headers(texts.get(name, lambda df: df)(df), HEADERS[name]) for name, df in reports.items()}
+
+
+def _written_report(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
+    """A published table under the report's own column names, ratios as numbers."""
+    def value(column: str, header: str) -> Column:
+        return F.col(header).try_cast("double") if column.startswith("pct_") else F.col(header)
+
+    return spark.read.parquet(path).select(*[value(c, h).alias(c) for c, h in headers.items()])
+
+
+def require_consistent(run: CatalogRun, names: Iterable[str], folder: str) -> None:
+    """Raise when the reports ``names``, written to ``folder``, contradict each other, the other reports or the inputs."""
+    written = {name: _written_report(run.spark, f"{folder}/{name}", HEADERS[name]) for name in names}
+    verdicts = run.invariants({**run.reports(), **written}).collect()
+    failed = sorted(row["check"] for row in verdicts if not row["passed"])
+    if failed:
+        raise ValueError(f"reports not published, failed checks: {', '.join(failed)}")
 
 
 def publish(
-    spark: SparkSession, reports: Mapping[str, DataFrame], target_dir: str, fmt: str = "parquet"
+    spark: SparkSession,
+    reports: Mapping[str, DataFrame],
+    target_dir: str,
+    fmt: str = "parquet",
+    check: Callable[[Iterable[str], str], None] | None = None,
 ) -> DataFrame:
-    """Write the reports in published form under ``target_dir``; return rows written per table.
+    """Write the reports in published form to ``target_dir``; return rows written per table.
+
+    All tables are first written next to the target, in ``<target_dir>-standby``.
+    They take the place of the published ones only when every write has
+    succeeded and ``check``, called with their names and that folder, has not raised; until then readers see
+    the old tables. The replaced tables stay in the standby folder until the
+    next run writes there, so the last publication can be restored.
 
     The tables are independent Spark jobs and are submitted together, so the
-    small ones do not wait for the detail report. Each write replaces its
-    table; any failure is raised after all writes have finished. The counts
-    are fixed values that a later refresh does not change.
+    small ones do not wait for the detail report. The counts are fixed values
+    that a later refresh does not change.
     """
+    target_dir = target_dir.rstrip("/")
+    standby = f"{target_dir}-standby"
+    is_new = not path_exists(spark, standby)
     forms = published_forms(reports)
-    paths = {name: f"{target_dir.rstrip('/')}/{name}" for name in forms}
     with ThreadPoolExecutor(max_workers=len(forms)) as pool:
-        pending = {name: pool.submit(write_table, df, paths[name], fmt) for name, df in forms.items()}
+        pending = {name: pool.submit(write_table, df, f"{standby}/{name}", fmt) for name, df in forms.items()}
     counts = [(name, done.result()) for name, done in pending.items()]
+    if check:
+        check(forms, standby)
+    for name in forms:
+        swap_table(spark, f"{standby}/{name}", f"{target_dir}/{name}")
+    if is_new:
+        remove_if_empty(spark, standby)
     return spark.createDataFrame(counts, "report string, row_count long")
 
 
@@ -149,16 +193,15 @@ def refresh_reports(
     default the one that belongs to the policy.
 
     The scored assets and the scored releases are stored once before any
-    table is written. Bad strict dates, null or repeated asset ids and reports
-    that contradict each other stop the run at that point, before a single
-    report is replaced.
+    table is written. Bad strict dates and null or repeated asset ids stop the
+    run at that point, and reports that contradict each other before a single
+    one is replaced (:func:`publish`).
     """
     target_dir = _tables_of(spark, target, env or TARGETS[policy])
     run = CatalogRun.from_folder(spark, data_dir, rules=fr.RULES[policy], as_of=as_of, reuse=True)
     try:
         run.store()
-        run.verify()
-        return publish(spark, run.reports(), target_dir)
+        return publish(spark, run.reports(), target_dir, check=partial(require_consistent, run))
     finally:
         run.release()
 
@@ -182,11 +225,12 @@ def refresh_reports_all(
         store_frames([(prod, "scored_assets"), (prod, "releases"), (dev, "scored_assets")])
         dev.use_releases_of(prod)
         targets = {TARGETS["prod"]: prod, TARGETS["dev"]: dev}
-        for run in targets.values():
-            run.verify()
         with ThreadPoolExecutor(max_workers=len(targets)) as pool:
             pending = {
-                name: pool.submit(publish, spark, run.reports(), f"{root}/{name}") for name, run in targets.items()
+                name: pool.submit(
+                    publish, spark, run.reports(), f"{root}/{name}", check=partial(require_consistent, run)
+                )
+                for name, run in targets.items()
             }
         counts = [
             done.result().select(F.lit(name).alias("target"), "report", "row_count") for name, done in pending.items()
@@ -220,10 +264,9 @@ def publish_dataset_detail(
     run = CatalogRun.from_folder(spark, data_dir, reuse=True)
     try:
         run.store()
-        run.verify()
         datasets = run.report_datasets()
         reports = {"datasets": datasets, "datasets_not_released": report_not_released(datasets)}
-        return publish(spark, reports, target_dir)
+        return publish(spark, reports, target_dir, check=partial(require_consistent, run))
     finally:
         run.release()
 
@@ -236,16 +279,18 @@ def load_inventory(
     path: str | None = None,
     table: str | None = None,
     buckets: int | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read an inventory export with the declared schema, check its key and store it typed.
 
     Fails when any ``uid`` is null or repeated, before anything is written.
     With ``table`` the inventory is saved as that catalog table instead, and
     with ``buckets`` also bucketed by ``uid``, so the reports' joins on
-    ``uid`` leave it in place. Returns the stored table.
+    ``uid`` leave it in place. ``multi_line`` reads texts that contain line
+    breaks, one task per file. Returns the stored table.
     """
     source = path or f"{data_dir.rstrip('/')}/asset_inventory.{fmt}"
-    inventory = read_export(spark, source, INVENTORY, fmt)
+    inventory = read_export(spark, source, INVENTORY, fmt, multiLine=str(multi_line).lower())
     require_unique_assets(inventory)
     if table:
         if buckets:
@@ -265,13 +310,14 @@ def load_tracker(
     fmt: str = "parquet",
     path: str | None = None,
     table: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a tracker export with the declared schema (link field as JSON text) and store it typed.
 
     With ``table`` the tracker is saved as that catalog table instead.
     """
     source = path or f"{data_dir.rstrip('/')}/release_plan.{fmt}"
-    tracker = read_export(spark, source, TRACKER, fmt)
+    tracker = read_export(spark, source, TRACKER, fmt, multiLine=str(multi_line).lower())
     if table:
         tracker.write.mode("overwrite").format("parquet").saveAsTable(table)
         return spark.table(table)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -184,31 +185,28 @@ class CatalogRun:
             "dates": self.report_source_dates(),
         }
 
-    def invariants(self) -> DataFrame:
-        """Cross-checks of the built reports: totals, counts, ratio ranges, unique agencies."""
-        datasets = self.report_datasets()
+    def invariants(self, reports: Mapping[str, DataFrame] | None = None) -> DataFrame:
+        """Cross-checks of the built reports: totals, counts, ratio ranges, unique agencies.
+
+        ``reports`` are the five reports where they are already written; otherwise they are built here.
+        """
+        reports = reports or self.reports()
         return report_invariants(
-            citywide=self.report_citywide(),
-            agency=self.report_agency(),
-            datasets=datasets,
-            not_released=rp.report_not_released(datasets),
+            citywide=reports["citywide"],
+            agency=reports["agency"],
+            datasets=reports["datasets"],
+            not_released=reports["datasets_not_released"],
             curated_rows=self.curated,
             unmatched_rows=rp.unmatched_releases(self.releases),
         )
 
-    def verify(self) -> None:
-        """Raise when an asset id is null or repeated or a report fails a cross-check; run it before publishing."""
-        require_unique_assets(self.inventory)
-        failed = [row["check"] for row in self.invariants().collect() if not row["passed"]]
-        if failed:
-            raise ValueError(f"reports not published, failed checks: {', '.join(sorted(failed))}")
-
     def store(self) -> None:
         """Build and store the shared frames now (needs ``reuse=True``).
 
         The scored assets and the releases do not depend on each other, so
         both are built as concurrent Spark jobs. Strict date parsing runs here,
-        so bad input stops the run before any report is written.
+        so bad input stops the run before any report is written, as do null or
+        repeated asset ids.
         """
         store_frames([(self, "scored_assets"), (self, "releases")])
 
@@ -223,7 +221,8 @@ def store_frames(frames: list[tuple[CatalogRun, str]]) -> None:
     """Build and store the named shared frames of runs built with ``reuse=True``, all at once.
 
     Each frame is its own Spark job and all are submitted together, since
-    none depends on another. Any failure is raised after all have ended.
+    none depends on another, together with a check that every asset id is
+    unique. Any failure is raised after all have ended.
     """
     if not all(run.reuse for run, _ in frames):
         raise ValueError("storing needs runs built with reuse=True")
@@ -233,7 +232,9 @@ def store_frames(frames: list[tuple[CatalogRun, str]]) -> None:
         if df.storageLevel.useMemory or df.storageLevel.useDisk:
             df.count()
 
-    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
-        pending = [pool.submit(build, run, name) for run, name in frames]
+    inventories = {id(run.inventory): run.inventory for run, _ in frames}
+    with ThreadPoolExecutor(max_workers=len(frames) + len(inventories)) as pool:
+        pending = [pool.submit(require_unique_assets, inventory) for inventory in inventories.values()]
+        pending += [pool.submit(build, run, name) for run, name in frames]
     for done in pending:
         done.result()

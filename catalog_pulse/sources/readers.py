@@ -7,16 +7,18 @@ from pyspark.sql.types import StructType
 
 from catalog_pulse.sources.schemas import ARCHIVE, INVENTORY, POLICY, TABLES, TRACKER
 
-# Reader options per export format. CSV keeps spaces, marks null as \N so
-# that '' stays distinct from null, and lets descriptions span lines; pass
-# ``nullValue=""`` for exports that write null as an empty field.
+# Reader options per export format. CSV keeps spaces and marks null as \N so
+# that '' stays distinct from null; pass ``nullValue=""`` for exports that write
+# null as an empty field. Large CSV files are split among tasks at line ends;
+# pass ``multiLine="true"`` when texts contain line breaks, which makes each file
+# one task. Without it such a file stops the run.
 EXPORT_OPTIONS = {
     "parquet": {},
     "json": {"multiLine": "false"},
     "csv": {
         "header": "true",
         "nullValue": "\\N",
-        "multiLine": "true",
+        "multiLine": "false",
         "escape": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",

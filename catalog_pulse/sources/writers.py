@@ -73,6 +73,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(folder)
 
 
+def remove_if_empty(spark: SparkSession, path: str) -> None:
+    """Remove the folder ``path``, which this run has made, if nothing is in it."""
+    files, folder = _file_system(spark, path)
+    if not len(files.listStatus(folder)):
+        files.delete(folder, False)
+
+
 def publish_root(spark: SparkSession, target: str | None = None) -> str:
     """Folder that receives published tables.
 
@@ -125,6 +132,34 @@ def replace_partitions(df: DataFrame, path: str, key: str) -> None:
     )
 
 
+def swap_table(spark: SparkSession, new: str, live: str) -> None:
+    """Put the complete table at ``new`` in the place of ``live``, and any earlier copy in the place of ``new``.
+
+    Only renames, so no file is copied or deleted; if the new table can't take
+    its place, the earlier copy returns to it.
+    """
+    files, new_path = _file_system(spark, new)
+    live_path, aside = (_file_system(spark, path)[1] for path in (live, f"{new}-{uuid.uuid4().hex}"))
+
+    def move(source, to) -> None:
+        if not files.rename(source, to):
+            raise OSError(f"can't rename {source} to {to}")
+
+    replaces = files.exists(live_path)
+    if replaces:
+        move(live_path, aside)
+    else:
+        files.mkdirs(live_path.getParent())
+    try:
+        move(new_path, live_path)
+    except Exception:
+        if replaces:
+            move(aside, live_path)
+        raise
+    if replaces:
+        move(aside, new_path)
+
+
 def write_bucketed_table(df: DataFrame, table: str, key: str, buckets: int) -> None:
     """Save ``df`` as catalog table ``table``, bucketed and sorted by ``key``, replacing it.
 

@@ -21,15 +21,34 @@ TRICKY = [
 ]
 
 
-@pytest.mark.parametrize("fmt", ["parquet", "json", "csv"])
-def test_export_round_trip_keeps_blanks_nulls_and_spaces(spark, scratch_dir, fmt):
+@pytest.mark.parametrize(("fmt", "options"), [("parquet", {}), ("json", {}), ("csv", {"multiLine": "true"})])
+def test_export_round_trip_keeps_blanks_nulls_and_spaces(spark, scratch_dir, fmt, options):
     df = spark.createDataFrame(TRICKY, INVENTORY)
     path = os.path.join(scratch_dir, f"inventory.{fmt}")
     write_table(df, path, fmt)
-    back = read_export(spark, path, INVENTORY, fmt)
+    back = read_export(spark, path, INVENTORY, fmt, **options)
     assert sorted(map(tuple, back.collect())) == sorted(TRICKY)
 
 
+def test_csv_is_split_by_lines_unless_texts_span_them(spark, scratch_dir):
+    one_line = [row for row in TRICKY if "\n" not in row[2]]
+    path = os.path.join(scratch_dir, "split.csv")
+    write_table(spark.createDataFrame(one_line * 500, INVENTORY).coalesce(1), path, "csv")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        split = read_export(spark, path, INVENTORY, "csv")
+        assert split.rdd.getNumPartitions() > 1
+        assert sorted(set(map(tuple, split.collect()))) == sorted(one_line) and split.count() == 1000
+        assert read_export(spark, path, INVENTORY, "csv", multiLine="true").rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    broken = os.path.join(scratch_dir, "broken.csv")
+    write_table(spark.createDataFrame(TRICKY, INVENTORY), broken, "csv")
+    with pytest.raises(Exception, match="MALFORMED|Malformed"):
+        read_export(spark, broken, INVENTORY, "csv").collect()
+
+
 def test_reader_drops_extra_columns(spark, scratch_dir):
     path = os.path.join(scratch_dir, "wide")
     spark.createDataFrame(TRICKY, INVENTORY).selectExpr("*", "1 AS extra").write.parquet(path)
@@ -213,3 +232,62 @@ def test_detail_reports_can_go_to_the_test_tables(spark, scratch_dir):
     assert os.listdir(scratch_dir) == ["test"]
     with pytest.raises(ValueError, match="unknown env"):
         publishing.publish_reports(spark, data_dir("sf0.001"), scratch_dir, env="staging")
+
+
+def _undated(spark, status, plan, release):
+    # A tracker row without an asset id and with a release day made up for the test.
+    row = (None, "Parks", "t", "d", status, None, plan, release, None)
+    return lambda tracker: tracker.unionByName(spark.createDataFrame([row], TRACKER))
+
+
+@pytest.mark.parametrize("status", ["Released", "Scheduled for release", "Under Review"])
+@pytest.mark.parametrize("plan", ["2026-06-01", "2020-01-01", None])
+def test_unreadable_release_day_stops_scoring_whatever_status_and_plan(spark, status, plan):
+    tracker = _undated(spark, status, plan, "TBD")(read_export(spark, f"{data_dir('odd')}/release_plan.parquet", TRACKER))
+    run = CatalogRun.from_folder(spark, data_dir("odd"))
+    run.tracker = tracker
+    with pytest.raises(Exception, match="unparseable release_date: 'TBD'"):
+        run.scored_releases.collect()
+
+
+def _published(spark, folder):
+    return {name: sorted(map(repr, spark.read.parquet(f"{folder}/{name}").collect())) for name in os.listdir(folder)}
+
+
+@pytest.mark.parametrize("refresh", [publishing.refresh_reports, publishing.refresh_reports_all])
+def test_unreadable_release_day_keeps_the_published_tables(spark, scratch_dir, refresh):
+    out = os.path.join(scratch_dir, "published")
+    publishing.refresh_reports(spark, data_dir("sf0.001"), target=out)
+    before = _published(spark, f"{out}/prod")
+    folder = _input_folder(spark, scratch_dir, tracker_edit=_undated(spark, "Released", "2020-01-01", "TBD"))
+    with pytest.raises(Exception, match="unparseable release_date: 'TBD'"):
+        refresh(spark, folder, target=out)
+    assert _published(spark, f"{out}/prod") == before
+
+
+def test_failed_write_or_check_keeps_the_published_tables(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "tables")
+    dates = {"dates": spark.createDataFrame([("old", "2026-01-01")], "source string, updated_on string")}
+    publishing.publish(spark, dates, out)
+    before = _published(spark, out)
+    new = {"dates": spark.createDataFrame([("new", "2026-01-02")], "source string, updated_on string")}
+    broken = {"dates": new["dates"].withColumn("source", F.raise_error(F.lit("lost")).cast("string"))}
+    with pytest.raises(Exception, match="lost"):
+        publishing.publish(spark, broken, out)
+    assert _published(spark, out) == before
+
+    def refuse(names, folder):
+        raise ValueError(f"refused {list(names)}")
+
+    with pytest.raises(ValueError, match="refused"):
+        publishing.publish(spark, new, out, check=refuse)
+    assert _published(spark, out) == before
+    publishing.publish(spark, new, out)
+    assert "new" in _published(spark, out)["dates"][0]
+    assert _published(spark, f"{out}-standby") == before
+
+
+def test_command_line_asks_for_a_target(spark, capsys):
+    with pytest.raises(SystemExit):
+        main(["refresh", "--data", data_dir("sf0.001")])
+    assert "--target" in capsys.readouterr().err
