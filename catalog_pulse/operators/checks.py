@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalog_pulse.config import KEPT_STATUSES
 from catalog_pulse.functions.dates import ISO_DATE_PATTERN
 from catalog_pulse.operators.releases import filter_release_status
 
+# Tracker dates that release scoring parses strictly.
+STRICT_DATES = ("latest_plan_date", "release_date")
+
 
 def inventory_key_violations(inventory: DataFrame, key: str = "uid") -> DataFrame:
     """Key values that are null or carried by more than one row, with ``copies``.
@@ -32,30 +35,27 @@ def require_unique_assets(inventory: DataFrame) -> None:
         raise ValueError(f"inventory key uid must be non-null and unique; found {shown}")
 
 
+def is_bad_date(value: Column, pattern: str = ISO_DATE_PATTERN) -> Column:
+    """Whether a strict parse rejects the text: neither null nor '' nor an ISO text that names a real day."""
+    parsed = value.rlike(pattern) & value.try_cast("timestamp_ntz").isNotNull()
+    return F.coalesce((value != F.lit("")) & ~parsed, F.lit(False))
+
+
 def bad_date_texts(
     df: DataFrame, columns: Sequence[str], pattern: str = ISO_DATE_PATTERN
 ) -> DataFrame:
-    """Per column and text, rows whose date text is neither null, '' nor ISO.
-
-    Texts that match the ISO shape but name no real day (``2024-02-30``) are
-    bad too, since a strict parse rejects them.
-    """
+    """Per column and text, rows whose date text a strict parse rejects (:func:`is_bad_date`)."""
     stacked = F.explode(
         F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])
     )
     cells = df.select(stacked.alias("cell")).select("cell.column", "cell.value")
-    value = F.col("value")
-    bad = value.isNotNull() & (value != F.lit("")) & (
-        ~value.rlike(pattern) | value.try_cast("timestamp_ntz").isNull()
-    )
+    bad = is_bad_date(F.col("value"), pattern)
     return cells.where(bad).groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def tracker_date_violations(tracker: DataFrame, statuses: Sequence[str] = KEPT_STATUSES) -> DataFrame:
     """Date texts of the scored tracker rows that would stop a strict run."""
-    return bad_date_texts(
-        filter_release_status(tracker, statuses), ["latest_plan_date", "release_date"]
-    )
+    return bad_date_texts(filter_release_status(tracker, statuses), STRICT_DATES)
 
 
 def report_invariants(

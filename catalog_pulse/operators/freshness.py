@@ -106,6 +106,23 @@ def fresh_flag(age_days: Column, threshold_hours: Column, automation: Column, ru
     return F.when(on_time, F.lit("Yes")).otherwise(F.lit("No"))
 
 
+def with_thresholds(assets: DataFrame, policy_table: DataFrame, rules: FreshnessRules) -> DataFrame:
+    """Add ``measurable``, ``cadence`` (trimmed label) and its ``threshold_hours``; the last two null if not measurable."""
+    thresholds = policy_thresholds(policy_table, rules.policy).select(
+        F.col("label").alias("_threshold_label"), F.col("hours").alias("_hours")
+    )
+    marked = mark_measurable(assets, policy_table, rules)
+    trimmed = F.when(F.col("measurable"), trim_spaces("update_updatefrequency"))
+    # the default stands in for a missing row, not for a row without hours
+    hours = F.when(F.col("_threshold_label").isNull(), F.lit(rules.default_hours)).otherwise(F.col("_hours"))
+    return (
+        marked.withColumn("cadence", trimmed)
+        .join(thresholds, F.col("cadence") == F.col("_threshold_label"), "left")
+        .withColumn("threshold_hours", F.when(F.col("measurable"), hours.cast("long")))
+        .drop("_threshold_label", "_hours")
+    )
+
+
 def score_assets(
     assets: DataFrame,
     policy_table: DataFrame,
@@ -121,23 +138,10 @@ def score_assets(
     measurable. Keeping all assets lets one pass feed the quantity, freshness
     and detail reports without a join back on ``uid``.
     """
-    thresholds = policy_thresholds(policy_table, rules.policy).select(
-        F.col("label").alias("_threshold_label"), F.col("hours").alias("_hours")
-    )
-    marked = mark_measurable(assets, policy_table, rules)
-    trimmed = F.when(F.col("measurable"), trim_spaces("update_updatefrequency"))
-    with_hours = marked.withColumn("cadence", trimmed).join(
-        thresholds, F.col("cadence") == F.col("_threshold_label"), "left"
-    )
     measurable = F.col("measurable")
-    # the default stands in for a missing row, not for a row without hours
-    hours = F.when(F.col("_threshold_label").isNull(), F.lit(rules.default_hours)).otherwise(F.col("_hours"))
-    threshold = F.when(measurable, hours.cast("long"))
     age = F.when(measurable, days_between("last_updated", as_of))
-    fresh = F.when(measurable, fresh_flag(age, threshold, F.col("update_automation"), rules))
-    return with_hours.withColumns({"threshold_hours": threshold, "age_days": age, "fresh": fresh}).drop(
-        "_threshold_label", "_hours"
-    )
+    fresh = F.when(measurable, fresh_flag(age, F.col("threshold_hours"), F.col("update_automation"), rules))
+    return with_thresholds(assets, policy_table, rules).withColumns({"age_days": age, "fresh": fresh})
 
 
 def scored_freshness(scored_assets: DataFrame) -> DataFrame:
@@ -185,3 +189,75 @@ def stale_assets(scored: DataFrame) -> DataFrame:
         "threshold_hours",
         (F.col("age_days") - last_fresh_age).alias("days_late"),
     )
+
+
+def stale_from(last_updated: Column, threshold_hours: Column) -> Column:
+    """The first day on which an asset is stale unless it is updated; null when that day never comes."""
+    return F.date_add(last_updated, F.ceil(threshold_hours / F.lit(24)).cast("int"))
+
+
+def update_scores(
+    stored: DataFrame,
+    assets: DataFrame,
+    policy_table: DataFrame,
+    as_of: dt.date,
+    rules: FreshnessRules = PROD,
+) -> DataFrame:
+    """Bring stored verdicts up to date; equal to scoring every asset anew.
+
+    ``stored`` has ``uid``, ``cadence``, ``last_updated``, ``fresh`` and
+    ``next_stale_day`` of an earlier day under the same rules. An asset whose
+    cadence and last update are unchanged keeps its verdict until its stored
+    ``next_stale_day``; only the others are judged. ``reason`` tells which it
+    was: ``new``, ``changed``, ``lapsed`` or ``kept``. Only rules that ignore
+    the automation flag can be carried over.
+    """
+    if rules.automation_exempt:
+        raise ValueError("verdicts that depend on the automation flag can't be carried over")
+    before = stored.select("uid", F.struct("cadence", "last_updated", "fresh", "next_stale_day").alias("_before"))
+    old = F.col("_before")
+    changed = ~old["cadence"].eqNullSafe(F.col("cadence")) | ~old["last_updated"].eqNullSafe(F.col("last_updated"))
+    lapsed = (old["fresh"] == "Yes") & (old["next_stale_day"] <= F.lit(as_of))
+    reason = F.when(old.isNull(), "new").when(changed, "changed").when(lapsed, "lapsed").otherwise("kept")
+    judged = fresh_flag(days_between("last_updated", as_of), F.col("threshold_hours"), F.lit(None), rules)
+    fresh = F.when(F.col("reason") == "kept", old["fresh"]).when(F.col("reason") == "lapsed", "No").otherwise(judged)
+    next_day = F.when(F.col("reason") == "kept", old["next_stale_day"]).when(
+        F.col("fresh") == "Yes", stale_from(F.col("last_updated"), F.col("threshold_hours"))
+    )
+    return (
+        with_thresholds(assets, policy_table, rules)
+        .where("measurable")
+        .join(before, "uid", "left")
+        .withColumn("reason", reason)
+        .withColumn("fresh", fresh)
+        .select("uid", "agency", "cadence", "last_updated", "fresh", next_day.alias("next_stale_day"), "reason")
+    )
+
+
+def scorecard_cube(scored_assets: DataFrame) -> DataFrame:
+    """Assets, rows and freshness by agency, type and cadence, with all subtotals.
+
+    A column that a subtotal does not group by is null and its ``all_`` flag
+    true. Shares are divided last, from counts that add up. The assets are
+    counted per full combination first, so the subtotals shuffle combinations
+    and not assets.
+    """
+    keys = {"agency": "all_agencies", "type": "all_types", "cadence": "all_cadences"}
+    sums = ("number_of_datasets", "number_of_rows", "measurable", "fresh_count")
+    cells = (
+        scored_assets.withColumn("cadence", F.coalesce("cadence", "update_updatefrequency"))
+        .groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("number_of_datasets"),
+            F.coalesce(F.sum("row_count"), F.lit(0)).alias("number_of_rows"),
+            F.count_if("measurable").alias("measurable"),
+            F.count_if(F.col("fresh") == "Yes").alias("fresh_count"),
+        )
+    )
+    flags = [(F.grouping(key) == 1).alias(flag) for key, flag in keys.items()]
+    return (
+        cells.cube(*keys)
+        .agg(*flags, *[F.sum(c).alias(c) for c in sums])
+        .where(F.col("number_of_datasets") > 0)
+        .withColumn("pct_updated_on_time", F.try_divide("fresh_count", "measurable"))
+    )

@@ -11,7 +11,9 @@ from catalog_pulse.functions.text import default_agency as agency_or_default
 from catalog_pulse.operators import assets as ops
 from catalog_pulse.operators.checks import inventory_key_violations
 from catalog_pulse.operators.lineage import asset_lineage as follow_parents
+from catalog_pulse.operators.lineage import count_dependents
 from catalog_pulse.operators.profiling import distinct_values, value_profile
+from catalog_pulse.plans.run import CatalogRun
 from catalog_pulse.sources.readers import read_inventory
 
 
@@ -91,7 +93,13 @@ def distinct_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_values(ops.curate_assets(read_inventory(spark, data_dir)), "update_updatefrequency")
 
 
-
 def asset_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The original asset behind every derived one, over any number of steps."""
     return follow_parents(read_inventory(spark, data_dir))
+
+
+def stale_impact(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """How many assets build on each stale one (prod rules), directly and over any number of steps."""
+    run = CatalogRun.from_folder(spark, data_dir, as_of=as_of)
+    stale = run.scored_freshness.where("fresh = 'No'").select("uid", "agency", "name", "age_days")
+    return stale.join(count_dependents(run.inventory), "uid", "left").fillna(0, ["direct_dependents", "dependents"])

@@ -10,21 +10,18 @@ DuckDB's ``error()`` as the Spark jobs fail on the same text.
 
 from __future__ import annotations
 
-from catalog_pulse.config import (
-    COUNTED_TYPES,
-    DATE_REPAIRS,
-    DEFAULT_AS_OF,
-    DEFAULT_THRESHOLD_HOURS,
-    GRACE_DAYS,
-    KEPT_STATUSES,
-    MISSING_AGENCY,
-    RUN_DATE_LABEL,
-    SCHEDULED,
-    SOURCE_LABELS,
-    WINDOW_DAYS,
-)
-
-import datetime as _dt
+# The rules as the reports promise them, stated here once more so that a wrong setting of the library shows.
+COUNTED_TYPES = ("dataset", "filter", "map")
+SCHEDULED = "Scheduled for release"
+KEPT_STATUSES = ("Released", SCHEDULED, "Under Review")
+GRACE_DAYS = 14
+DEFAULT_THRESHOLD_HOURS = 1_200_000
+MISSING_AGENCY = "Not filled out"
+DATE_REPAIRS = {"August 9, 2-019": "August 9, 2019"}
+RUN_DATE_LABEL = "1. Dashboard"
+SOURCE_LABELS = (("a1o0-inv1", "2. Published Asset Inventory"), ("t1o0-trk1", "3. Open Plan Tracker"))
+AS_OF = "2026-07-01"
+WINDOW_START = "2025-07-01"
 
 
 def _quote(text: str) -> str:
@@ -35,8 +32,6 @@ def _in_list(values) -> str:
     return "(" + ", ".join(_quote(v) for v in values) + ")"
 
 
-AS_OF = DEFAULT_AS_OF.isoformat()
-WINDOW_START = (DEFAULT_AS_OF - _dt.timedelta(days=WINDOW_DAYS)).isoformat()
 ISO_RE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?"
 
 
@@ -613,7 +608,7 @@ measurable AS (
   WHERE NOT EXISTS (SELECT 1 FROM viewed v WHERE v.snapshot_date = t.snapshot_date AND v.uid = t.parent_uid)
     AND update_updatefrequency IN ({accepted_labels('prod')})
 )
-SELECT m.snapshot_date, m.uid, m.agency,
+SELECT m.snapshot_date, m.uid, m.agency, m.cadence, m.last_updated,
   CASE WHEN coalesce(date_diff('day', m.last_updated, m.snapshot_date) * 24
     < CASE WHEN r.label IS NULL THEN {DEFAULT_THRESHOLD_HOURS} ELSE r.hours END, true) THEN 'Yes' ELSE 'No' END AS fresh
 FROM measurable m LEFT JOIN (
@@ -781,6 +776,149 @@ SELECT agency, CAST(count(*) AS BIGINT) AS dated,
 FROM plans WHERE agency IS NOT NULL AND original IS NOT NULL GROUP BY agency
 """
 
+# --- delays, breaks and stored scores ----------------------------------------
+
+RELEASE_DELAY_SURVIVAL_SQL = f"""
+WITH waits AS (
+  SELECT agency, coalesce(release_date <= DATE '{AS_OF}', false) AS out,
+    CASE WHEN release_date <= DATE '{AS_OF}' THEN greatest(lag_days, 0)
+      ELSE date_diff('day', CAST(latest_plan_date AS DATE), DATE '{AS_OF}') END AS delay
+  FROM ({SCORED_RELEASES_SQL}) r
+  WHERE agency IS NOT NULL AND NOT (release_status = 'Released' AND release_date IS NULL)
+),
+steps AS (
+  SELECT d.agency, d.delay, count(*) AS at_risk, count(*) FILTER (WHERE w.out AND w.delay = d.delay) AS released
+  FROM (SELECT DISTINCT agency, delay FROM waits WHERE out) d
+  JOIN waits w ON w.agency = d.agency AND w.delay >= d.delay GROUP BY d.agency, d.delay
+)
+SELECT s.agency, CAST(s.delay AS BIGINT) AS delay_days, CAST(s.at_risk AS BIGINT) AS at_risk,
+  CAST(s.released AS BIGINT) AS released, product(1 - e.released / e.at_risk) AS share_waiting
+FROM steps s JOIN steps e ON e.agency = s.agency AND e.delay <= s.delay
+GROUP BY s.agency, s.delay, s.at_risk, s.released
+"""
+
+RELEASE_AS_OF_SQL = f"""
+WITH days AS (SELECT DISTINCT snapshot_date FROM inventory_archive),
+released AS (
+  SELECT u_id, CAST(release AS DATE) AS release_date,
+    (SELECT max(snapshot_date) FROM inventory_archive a WHERE a.uid = u_id AND snapshot_date <= CAST(release AS DATE)) AS shown,
+    (SELECT min(snapshot_date) FROM inventory_archive a WHERE a.uid = u_id) AS first_listed
+  FROM ({DEDUPED_TRACKER_SQL}) d WHERE u_id IS NOT NULL AND release IS NOT NULL
+)
+SELECT r.u_id, r.release_date, a.snapshot_date, a.datasetinformation_agency AS agency, a.type,
+  a.update_updatefrequency AS cadence, r.first_listed,
+  CASE WHEN first_listed IS NULL THEN 'not in archive' WHEN first_listed < release_date THEN 'listed before'
+    WHEN (SELECT count(*) FROM days WHERE days.snapshot_date > release_date AND days.snapshot_date < first_listed) > 0
+    THEN 'listed late' ELSE 'plausible' END AS finding
+FROM released r LEFT JOIN inventory_archive a ON a.uid = r.u_id AND a.snapshot_date = r.shown
+"""
+
+ROW_COUNT_BREAKS_SQL = """
+WITH counted AS (SELECT uid, snapshot_date, CAST(row_count AS HUGEINT) AS n FROM inventory_archive WHERE row_count IS NOT NULL),
+pairs AS (
+  SELECT l.uid, l.snapshot_date, e.snapshot_date AS previous_date, e.n AS old, l.n AS new
+  FROM counted l JOIN counted e ON e.uid = l.uid AND e.snapshot_date = (
+    SELECT max(b.snapshot_date) FROM counted b WHERE b.uid = l.uid AND b.snapshot_date < l.snapshot_date)
+)
+SELECT uid, snapshot_date, previous_date, CAST(old AS BIGINT) AS rows_before, CAST(new AS BIGINT) AS rows_after,
+  (SELECT min(c.snapshot_date) FROM counted c WHERE c.uid = pairs.uid AND c.snapshot_date > pairs.snapshot_date
+    AND 2 * c.n >= old AND c.n <= 2 * old) AS restored_on
+FROM pairs WHERE 2 * new < old OR new > 2 * old
+"""
+
+OBSERVED_CADENCE_SQL = f"""
+WITH seen AS (
+  SELECT * FROM (SELECT *, CAST({strict_ts('last_data_updated_date')} AS DATE) AS updated FROM inventory_archive) a
+  WHERE updated <= snapshot_date
+),
+assets AS (
+  SELECT uid, count(*) AS snapshots, count(DISTINCT updated) AS updates_seen, max(snapshot_date) AS last_day,
+    date_diff('day', min(updated), max(updated)) AS span, max(date_diff('day', updated, snapshot_date)) AS pause
+  FROM seen GROUP BY uid
+),
+hours AS (
+  SELECT label, min(hours) AS hours FROM cadence_policy WHERE policy = 'prod' AND rule = 'threshold' GROUP BY label
+)
+SELECT a.uid, s.update_updatefrequency AS declared,
+  CASE WHEN s.update_updatefrequency IN ({accepted_labels('prod')})
+    THEN CASE WHEN h.label IS NULL THEN {DEFAULT_THRESHOLD_HOURS} ELSE h.hours END END AS declared_hours,
+  CAST(a.snapshots AS BIGINT) AS snapshots, CAST(a.updates_seen AS BIGINT) AS updates_seen,
+  CASE WHEN updates_seen > 1 THEN CAST(span AS DOUBLE) / (updates_seen - 1) END AS mean_interval_days,
+  CAST(a.pause AS BIGINT) AS longest_pause_days,
+  (SELECT min(p.hours) FROM cadence_policy p WHERE p.policy = 'prod' AND p.rule = 'threshold' AND p.hours > a.pause * 24)
+    AS fitting_hours
+FROM assets a JOIN seen s ON s.uid = a.uid AND s.snapshot_date = a.last_day
+LEFT JOIN hours h ON h.label = trim(s.update_updatefrequency, ' ')
+"""
+
+SCORE_CHANGE_DRIVERS_SQL = f"""
+WITH trend AS ({FRESHNESS_TREND_SQL}),
+city AS (
+  SELECT snapshot_date, sum(measurable) AS assets, sum(fresh_count) / sum(measurable) AS share,
+    lag(snapshot_date) OVER (ORDER BY snapshot_date) AS previous_date
+  FROM trend GROUP BY snapshot_date
+),
+pairs AS (
+  SELECT DISTINCT c.snapshot_date, c.previous_date, t.agency
+  FROM city c JOIN trend t ON t.snapshot_date IN (c.snapshot_date, c.previous_date) WHERE c.previous_date IS NOT NULL
+),
+sides AS (
+  SELECT p.*, c.share AS c2, b.share AS c1, coalesce(t.measurable / c.assets, 0) AS s2, coalesce(e.measurable / b.assets, 0) AS s1,
+    coalesce(t.pct_updated_on_time, e.pct_updated_on_time) AS r2, coalesce(e.pct_updated_on_time, t.pct_updated_on_time) AS r1
+  FROM pairs p JOIN city c USING (snapshot_date) JOIN city b ON b.snapshot_date = p.previous_date
+  LEFT JOIN trend t ON t.agency = p.agency AND t.snapshot_date = p.snapshot_date
+  LEFT JOIN trend e ON e.agency = p.agency AND e.snapshot_date = p.previous_date
+)
+SELECT snapshot_date, agency, previous_date, (r2 - r1) * (s1 + s2) / 2 AS rate_effect,
+  (s2 - s1) * ((r1 + r2) / 2 - (c1 + c2) / 2) AS size_effect FROM sides
+"""
+
+NEXT_STALE_DAY_SQL = f"""
+WITH stored AS (
+  SELECT * FROM ({SCORED_SNAPSHOTS}) s WHERE snapshot_date = (SELECT max(snapshot_date) FROM inventory_archive)
+)
+SELECT n.uid, n.agency, n.cadence, n.fresh,
+  CASE WHEN n.fresh = 'Yes' THEN CAST(n.last_updated + CAST(ceil(n.threshold_hours / 24.0) AS INTEGER) AS DATE) END AS next_stale_day,
+  CASE WHEN s.uid IS NULL THEN 'new'
+    WHEN s.cadence IS DISTINCT FROM n.cadence OR s.last_updated IS DISTINCT FROM n.last_updated THEN 'changed'
+    WHEN s.fresh = 'Yes' AND n.fresh = 'No' THEN 'lapsed' ELSE 'kept' END AS reason
+FROM ({SCORED_FRESHNESS_SQL}) n LEFT JOIN stored s ON s.uid = n.uid
+"""
+
+SCORECARD_CUBE_SQL = f"""
+SELECT agency, type, cadence, grouping(agency) = 1 AS all_agencies, grouping(type) = 1 AS all_types,
+  grouping(cadence) = 1 AS all_cadences, CAST(count(*) AS BIGINT) AS number_of_datasets,
+  CAST(coalesce(sum(row_count), 0) AS BIGINT) AS number_of_rows, CAST(count(fresh) AS BIGINT) AS measurable,
+  CAST(count(*) FILTER (WHERE fresh = 'Yes') AS BIGINT) AS fresh_count,
+  CASE WHEN count(fresh) > 0 THEN CAST(count(*) FILTER (WHERE fresh = 'Yes') AS DOUBLE) / count(fresh) END AS pct_updated_on_time
+FROM (
+  SELECT c.agency, c.type, coalesce(f.cadence, c.update_updatefrequency) AS cadence, c.row_count, f.fresh
+  FROM ({CURATED_ASSETS_SQL}) c LEFT JOIN ({SCORED_FRESHNESS_SQL}) f ON f.uid = c.uid
+) a GROUP BY CUBE (agency, type, cadence)
+"""
+
+TRACKER_FEED_SQL = f"""
+SELECT {TRACKER_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY u_id ORDER BY {iso_ts('release_date')} ASC NULLS LAST,
+    {iso_ts('latest_plan_date')} ASC NULLS LAST, dataset ASC NULLS LAST, {TIE_BREAK}) AS rn
+  FROM ({FILTER_RELEASE_STATUS_SQL}) k
+  WHERE (coalesce(release_date, '') = '' OR {iso_ts('release_date')} IS NOT NULL)
+    AND (coalesce(latest_plan_date, '') = '' OR {iso_ts('latest_plan_date')} IS NOT NULL)
+) r WHERE u_id IS NULL OR rn = 1
+"""
+
+STALE_IMPACT_SQL = f"""
+WITH RECURSIVE below AS (
+  SELECT parent_uid AS top, uid FROM asset_inventory WHERE parent_uid IS NOT NULL
+  UNION
+  SELECT b.top, a.uid FROM below b JOIN asset_inventory a ON a.parent_uid = b.uid
+)
+SELECT s.uid, s.agency, s.name, s.age_days,
+  (SELECT count(*) FROM asset_inventory a WHERE a.parent_uid = s.uid AND a.uid <> s.uid) AS direct_dependents,
+  (SELECT count(*) FROM below b WHERE b.top = s.uid AND b.uid <> s.uid) AS dependents
+FROM ({SCORED_FRESHNESS_SQL}) s WHERE s.fresh = 'No'
+"""
+
 # Job name -> the SQL stating its result.
 EXPECTED_SQL = {
     name[: -len("_SQL")].lower(): text

@@ -13,9 +13,13 @@ from catalog_pulse.operators import releases as rl
 from catalog_pulse.operators.agency_names import match_agency_names
 from catalog_pulse.operators.assets import curate_assets
 from catalog_pulse.operators.checks import tracker_date_violations
+from catalog_pulse.operators.delays import catalog_on_release_day, delay_survival
+from catalog_pulse.operators.history import snapshot_calendar
 from catalog_pulse.operators.profiling import value_profile
+from catalog_pulse.plans.history import table_of
 from catalog_pulse.plans.run import CatalogRun
-from catalog_pulse.sources.readers import read_inventory, read_tracker
+from catalog_pulse.sources.feed import follow_tracker
+from catalog_pulse.sources.readers import read_archive, read_inventory, read_tracker
 
 
 def filter_release_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,3 +145,24 @@ def match_unlinked_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     run = CatalogRun.from_folder(spark, data_dir)
     names = match_agency_names(run.curated, run.releases)
     return rl.match_published(run.releases.where(~F.col("counted")), run.curated, names)
+
+
+def release_delay_survival(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Per agency and delay, the share of planned datasets still unreleased after it."""
+    run = CatalogRun.from_folder(spark, data_dir, as_of=as_of)
+    return delay_survival(run.scored_releases, run.as_of)
+
+
+def release_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each released asset as the catalog showed it on its release day, and whether that fits the reported day."""
+    archive = read_archive(spark, data_dir)
+    return catalog_on_release_day(deduped_tracker(spark, data_dir), archive, snapshot_calendar(archive))
+
+
+def tracker_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Take in tracker exports that are new since the last run; return the current tracker, one row per asset id.
+
+    Exports are the files and folders of ``data_dir`` named ``release_plan*.parquet``.
+    """
+    folder = table_of(spark, data_dir, "tracker_feed", target)
+    return follow_tracker(spark, f"{data_dir.rstrip('/')}/release_plan*.parquet", folder)

@@ -10,6 +10,7 @@ not a recomputation from the raw exports.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -61,6 +62,16 @@ def discard(df: DataFrame) -> None:
     files.delete(folder, True)
 
 
+def replace_stored(df: DataFrame, used: Iterable[DataFrame]) -> DataFrame:
+    """Store ``df``, then free the stored frames it was built from."""
+    stored = materialize(df)
+    if stored.storageLevel.useDisk:
+        stored.count()  # a persisted frame is computed only when it is used
+    for frame in used:
+        discard(frame)
+    return stored
+
+
 def _file_system(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and ``path`` in its terms."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
