@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 from catalog_pulse.llm import (
     backoff_model,
     exact_duplicates,
+    filter_audit,
     near_duplicates,
     packing,
     personal_data,
+    piece_encoder,
     quality_classifier,
     quality_rules,
     source_mix,
     toxicity,
     url_reputation,
 )
-from catalog_pulse.llm.text import holdout_fold
+from catalog_pulse.llm.text import holdout_fold, split_words, whole_text
 from catalog_pulse.llm.url_reputation import UrlRule
 
 #: Target share of the text for sources with a fixed one, and for all others, which divide it by their damped sizes.
@@ -40,9 +42,9 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The tokenizer for packing, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer in the folder that TOKENIZER_DIR names, by default the one for packing."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _predictions(scores: DataFrame, held_out: Column) -> DataFrame:
@@ -138,3 +140,33 @@ def corpus_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates each document belongs to, named by its smallest id."""
     return near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def encoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length and digest of each document's SentencePiece ids, and a digest of the text they decode to."""
+    encoded = piece_encoder.encode_documents(_table(spark, data_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def filter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from the documents of each language, in every order.
+
+    A: fewer than 100 words. B: under 80% of the words differ. C: over 10% capitals. D: has a symbol. E: repeats a text.
+    """
+    text = whole_text(F.col("text"))
+    words = split_words(text)
+    tests = {
+        "A": F.size(words) < 100,
+        "B": 100 * F.size(F.array_distinct(words)) < 80 * F.size(words),
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")) > 10 * F.char_length(text),
+        "D": text.rlike("[#$%&*|]"),
+    }
+    labels = _table(spark, data_dir, "labels").select(
+        "doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic")
+    )
+    return filter_audit.audit_filters(_table(spark, data_dir, "documents"), F.col("lang"), tests, "E", labels)
