@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping
 from itertools import permutations
 from math import factorial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalog_pulse.llm.text import checkpointed, whole_text
@@ -126,7 +126,7 @@ def _by_order(combinations: DataFrame, letters: list[str]) -> DataFrame:
     ways = F.element_at(
         F.array(*[F.lit(factorial(k) * factorial(size - 1 - k)) for k in range(size)]), F.bit_count("before") + 1
     )
-    shares = steps.groupBy("part", "filter").agg(F.sum(F.col("removed") * ways).alias("shapley"))
+    shapley = F.sum(F.col("removed") * ways).over(Window.partitionBy("part", "filter"))
     orders = [
         ("".join(letters[i] for i in order), step + 1, order[step], sum(1 << i for i in order[:step]))
         for order in permutations(range(size))
@@ -134,7 +134,7 @@ def _by_order(combinations: DataFrame, letters: list[str]) -> DataFrame:
     ]
     listed = combinations.sparkSession.createDataFrame(orders, "filter_order string, step int, filter int, before int")
     return (
-        steps.join(shares, ["part", "filter"])
+        steps.withColumn("shapley", shapley)
         .join(F.broadcast(listed), ["filter", "before"])
         .select(
             "part",
