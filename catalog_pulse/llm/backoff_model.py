@@ -5,11 +5,14 @@ seen together, else its probability after one word, and then on its own, times a
 distribution add up to 1. Histories are told apart by a 64-bit hash of all their words.
 
 The corpus is split into chunks of documents. For each n-gram length in turn, a chunk sends its distinct n-grams to
-the partitions that own their histories, where they are counted, and gets back each count and what the weight of
-the history follows from. So a frequent n-gram costs one entry per chunk, however often it occurs, and no table
-of n-grams or histories has to fit on one machine. What follows a history that occurs in one chunk only is counted
-there and never sent. Histories with a large share of the text are spread over all
+the partitions that own their histories, where they are counted. The answers are a table, partitioned by history, of
+each count and what the weight of the history follows from. So a frequent n-gram costs one entry per chunk, however
+often it occurs, and no table of n-grams or histories has to fit on one machine. What follows a history that occurs in
+one chunk only is counted there and never sent. Histories with a large share of the text are spread over all
 partitions; there are at most a few thousand, whose sums everyone gets.
+
+The chunks themselves are a second table, which the n-grams leave behind when they are sent. Both tables are deleted as
+soon as the next length has its own.
 """
 
 from __future__ import annotations
@@ -25,7 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalog_pulse.llm.hashing import chunks, mixed, summed_arrays, word_hashes
-from catalog_pulse.llm.text import checkpointed, whole_text
+from catalog_pulse.llm.text import shuffle_files_removed, whole_text
+from catalog_pulse.sources.writers import discard, materialize
 
 #: Words in the longest n-grams.
 ORDER = 3
@@ -38,7 +42,9 @@ CHUNK_CHARS, PARTITION_CHARS = 5_000_000, 16_000_000
 #: A history that occurs more than once in so many characters is spread.
 COMMON_CHARS = 8_192
 
-ROWS = "chunk long, bucket int, state array<binary>, cell array<binary>, array binary, common binary"
+#: Rows of the two tables: the chunks, and the n-grams that a chunk asks for, later with their answers.
+CHUNKS = "chunk long, state array<binary>"
+ROWS = "chunk long, bucket int, cell array<binary>, array binary, common binary"
 COLUMNS = [column.split()[0] for column in ROWS.split(", ")]
 
 
@@ -181,16 +187,16 @@ def _sums(counts: np.ndarray, spread: np.ndarray) -> bytes:
 
 
 def _ask(chunk: int, texts: Texts, order: int, common: np.ndarray, buckets: int) -> pd.DataFrame:
-    """The chunk's n-grams by partition, and a row that keeps its documents."""
+    """The chunk's n-grams by partition, and a row with the sums of those it counts itself."""
     grams = Grams(texts, order, common, buckets)
     counts = grams.trained.astype("<u4"), np.bincount(grams.index, minlength=len(grams.at)).astype("<u4")
     lower = texts.lower[grams.at].astype("<f4")
     sums = _sums(grams.trained[grams.own], np.zeros((DISCOUNTED + 2, len(common))))
-    rows = [(chunk, chunk % buckets, texts.packed(), None, None, None), (None, chunk % buckets, None, None, sums, b"")]
+    rows = [(None, chunk % buckets, None, sums, b"")]
     for bucket, own in grams.cells:
         new = grams.new[own]
         parts = grams.hashes[own], grams.histories[own][new], new, *(count[own] for count in counts), lower[own]
-        rows.append((chunk, bucket, None, [*map(_pack, parts)], None, None))
+        rows.append((chunk, bucket, [*map(_pack, parts)], None, None))
     return pd.DataFrame(rows, columns=COLUMNS)
 
 
@@ -222,15 +228,15 @@ def _counted(rows: pd.DataFrame, common: np.ndarray, least: int) -> pd.DataFrame
     spread = np.zeros((DISCOUNTED + 2, len(common)))
     place, found = _find(histories, common)
     spread[:, place[found]] = np.vstack([after, taken])[:, found]
-    total = pd.DataFrame([(None, None, None, None, _sums(counts, spread), grams[total > least].tobytes())], columns=COLUMNS)
+    total = pd.DataFrame([(None, None, None, _sums(counts, spread), grams[total > least].tobytes())], columns=COLUMNS)
     return pd.concat([kept, rows.assign(cell=replies), total], ignore_index=True)
 
 
-def _answered(rows: pd.DataFrame, level: Level, buckets: int) -> Texts:
+def _answered(chunk: pd.DataFrame, rows: pd.DataFrame, level: Level, buckets: int) -> Texts:
     """A chunk's documents with the probabilities that follow from the replies of all partitions."""
-    texts = Texts.unpacked(rows["state"].dropna().iloc[0])
+    texts = Texts.unpacked(chunk["state"].iloc[0])
     grams = Grams(texts, level.order, level.common, buckets)
-    replies = rows[rows["cell"].notna()].sort_values("bucket")["cell"]
+    replies = rows.sort_values("bucket")["cell"]
     replies = [[*map(_unpack, cell, ("<i8", "<i8", "<f4", "?"))] for cell in replies]
     own, before = grams.own, texts.lower[grams.at].astype(float)
     if own.start < own.stop:
@@ -289,45 +295,59 @@ def score_documents(docs: DataFrame, trained: Column) -> DataFrame:
     context = docs.sparkSession.sparkContext
     common = _start(0)
 
-    def begin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = TaskContext.get().partitionId() << 32
         for rows in chunks(batches, CHUNK_CHARS):
-            yield _ask(number, _read(rows), 1, _start(0), buckets)
+            yield pd.DataFrame({"chunk": [number], "state": [_read(rows).packed()]})
             number += 1
 
-    asked = texts.mapInPandas(begin, ROWS)
-    for order in range(1, ORDER + 1):
-        counted = checkpointed(_count(asked, context.broadcast(common), least))
-        del asked
-        context._jvm.System.gc()  # lets Spark drop the files of what was asked, and of the n-grams before
-        level = _level(counted, order, common)
-        replies = counted.where("array IS NULL").groupBy("chunk")
-        if order == 1:
-            tokens = level.tokens
-        if order < ORDER:
-            often = [np.frombuffer(row[0], np.uint64) for row in counted.where("array IS NOT NULL").select("common").collect()]
-            common = np.unique(np.concatenate([_start(order), *often]))
-            asked = _next(replies, context.broadcast((level, common)), buckets)
-    return _scores(replies, context.broadcast(level), buckets, tokens)
+    with shuffle_files_removed(docs.sparkSession):
+        state = materialize(texts.mapInPandas(read, CHUNKS))
+        for order in range(1, ORDER + 1):
+            shared = context.broadcast(common)
+            counted = materialize(_count(_ask_all(state, order, shared, buckets), shared, least))
+            level = _level(counted, order, common)
+            tokens = level.tokens if order == 1 else tokens
+            if order < ORDER:
+                often = [np.frombuffer(row[0], np.uint64) for row in counted.where("array IS NOT NULL").select("common").collect()]
+                common = np.unique(np.concatenate([_start(order), *often]))
+            answers = counted.where("cell IS NOT NULL").select("chunk", "bucket", "cell").groupBy("chunk")
+            both = state.groupBy("chunk").cogroup(answers)
+            told = context.broadcast(level)
+            after = _scores(both, told, buckets, tokens) if order == ORDER else _next(both, told, buckets)
+            done, state = [state, counted], materialize(after)
+            for table in done:
+                discard(table)
+    return state
+
+
+def _ask_all(state: DataFrame, order: int, common, buckets: int) -> DataFrame:
+    """The n-grams of all chunks, each addressed to the partition that counts it."""
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for chunk, data in zip(batch["chunk"], batch["state"], strict=True):
+                yield _ask(chunk, Texts.unpacked(data), order, common.value, buckets)
+
+    return state.mapInPandas(ask, ROWS)
 
 
 def _count(asked: DataFrame, common, least: int) -> DataFrame:
     return asked.groupBy("bucket").applyInPandas(lambda rows: _counted(rows, common.value, least), ROWS)
 
 
-def _next(replies, shared, buckets: int) -> DataFrame:
-    """Ask for the n-grams that are one word longer."""
+def _next(both, level, buckets: int) -> DataFrame:
+    """The chunks with their tokens' probabilities by the n-grams just counted."""
 
-    def ask(rows: pd.DataFrame) -> pd.DataFrame:
-        level, common = shared.value
-        return _ask(int(rows["chunk"].iloc[0]), _answered(rows, level, buckets), level.order + 1, common, buckets)
+    def answer(chunk: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"chunk": chunk["chunk"], "state": [_answered(chunk, rows, level.value, buckets).packed()]})
 
-    return replies.applyInPandas(ask, ROWS)
+    return both.applyInPandas(answer, CHUNKS)
 
 
-def _scores(replies, shared, buckets: int, tokens: int) -> DataFrame:
-    def score(rows: pd.DataFrame) -> pd.DataFrame:
-        texts = _answered(rows, shared.value, buckets)
+def _scores(both, level, buckets: int, tokens: int) -> DataFrame:
+    def score(chunk: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        texts = _answered(chunk, rows, level.value, buckets)
         ids, named, sizes, _ = texts.docs
         return pd.DataFrame(
             {
@@ -340,6 +360,6 @@ def _scores(replies, shared, buckets: int, tokens: int) -> DataFrame:
             }
         )
 
-    return replies.applyInPandas(
+    return both.applyInPandas(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

@@ -62,7 +62,7 @@ def chunks(batches: Iterator[pd.DataFrame], size: int = CHUNK_BYTES) -> Iterator
 def summed_arrays(frame: DataFrame, dtype: str) -> np.ndarray | int:
     """The element-wise sum of the binary column `array` over all rows; 0 if there are none.
 
-    Adds up in tasks first, so the driver receives a fixed number of arrays.
+    Adds up in 16 tasks, then in one, so the driver receives a single array.
     """
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -73,5 +73,6 @@ def summed_arrays(frame: DataFrame, dtype: str) -> np.ndarray | int:
         if not isinstance(total, int):
             yield pd.DataFrame({"array": [total.tobytes()]})
 
-    parts = frame.select("array").repartition(16).mapInPandas(add, "array binary").toLocalIterator()
-    return sum(np.frombuffer(part[0], dtype) for part in parts)
+    parts = frame.select("array").repartition(16).mapInPandas(add, "array binary")
+    total = parts.repartition(1).mapInPandas(add, "array binary").first()
+    return np.frombuffer(total[0], dtype) if total else 0
