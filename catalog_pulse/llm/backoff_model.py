@@ -18,6 +18,7 @@ soon as the next length has its own.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalog_pulse.llm.hashing import chunks, mixed, summed_arrays, word_hashes
+from catalog_pulse.llm.hashing import chunks, distinct, in_order, mixed, summed_arrays, word_hashes
 from catalog_pulse.llm.text import shuffle_files_removed, whole_text
 from catalog_pulse.sources.writers import discard, materialize
 
@@ -39,6 +40,9 @@ DISCOUNTED = 5
 END, START = np.uint64(1), np.uint64(2)
 #: Characters per chunk of documents and per partition of the n-grams.
 CHUNK_CHARS, PARTITION_CHARS = 5_000_000, 16_000_000
+#: The n-grams of one length are sent and counted, and the chunks answered, in so many parts one after another. Each part
+#: deletes what it has sent before the next begins.
+PARTS = 4
 #: A history that occurs more than once in so many characters is spread.
 COMMON_CHARS = 8_192
 
@@ -143,9 +147,12 @@ def _start(length: int) -> np.ndarray:
 
 
 class Grams:
-    """The distinct n-grams of a chunk, ordered by owning partition and history; those it owns itself come last."""
+    """The distinct n-grams of a chunk, ordered by owning partition and history; those it owns itself come last.
 
-    def __init__(self, texts: Texts, order: int, common: np.ndarray, buckets: int):
+    With `part`, only the n-grams of every PARTS-th partition from there on; the first part has its own ones too.
+    """
+
+    def __init__(self, texts: Texts, order: int, common: np.ndarray, buckets: int, part: int | None = None):
         first = np.cumsum(texts.docs[2]) - texts.docs[2]
         history = np.zeros(len(texts.words), np.uint64)
         gram = mixed(history + texts.words)
@@ -153,19 +160,27 @@ class Grams:
             history = np.roll(gram, 1)
             history[first] = _start(length)
             gram = mixed(history + texts.words)
-        gram, at, index = np.unique(gram, return_index=True, return_inverse=True)
-        history = history[at]
-        place = (np.where(_find(history, common)[1], gram, history) >> np.uint64(8)) % np.uint64(buckets)
         alone = np.roll(texts.alone, 1)
         alone[first] = False
-        place[alone[at]] = buckets
-        by_place = np.lexsort((history, place))
+        trained, tokens = np.repeat(texts.docs[3] > 0, texts.docs[2]), None
+        if part is not None:
+            spread = np.where(_find(history, common)[1], gram, history)
+            mine = _bucket(spread, buckets) % PARTS == part
+            tokens = np.flatnonzero((mine & ~alone) | alone if part == 0 else mine & ~alone)
+            gram, history, trained = gram[tokens], history[tokens], trained[tokens]
+        gram, at, index = distinct(gram)
+        history = history[at]
+        at = at if tokens is None else tokens[at]
+        alone = alone[at]
+        by = np.where(_find(history, common)[1] & ~alone, gram, history)
+        shared, own = (np.flatnonzero(x)[in_order(by[x])] for x in (~alone, alone))
+        by_place = np.concatenate([shared, own])
         rank = np.empty(len(at), np.int64)
         rank[by_place] = np.arange(len(at))
         #: The n-gram that each token ends, and a token that ends each n-gram.
         self.index, self.at = rank[index], at[by_place]
-        self.hashes, self.histories, place = gram[by_place], history[by_place], place[by_place]
-        trained = np.repeat(texts.docs[3] > 0, texts.docs[2])
+        self.hashes, self.histories, by = gram[by_place], history[by_place], by[by_place]
+        place = np.append(_bucket(by[: len(shared)], buckets), np.full(len(own), buckets, np.uint64))
         self.trained = np.bincount(self.index[trained], minlength=len(at))
         self.new = np.ones(len(at), bool)
         self.new[1:] = (self.histories[1:] != self.histories[:-1]) | (place[1:] != place[:-1])
@@ -174,6 +189,11 @@ class Grams:
         self.cells = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(ends, ends[1:], strict=False)) if a < b]
 
 
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The partition of each hash; it grows with the hash."""
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+
+
 def _after(of: np.ndarray, size: int, counts: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """What Smoothing.probability needs per history, from the distinct n-grams and the history `of` each."""
     times = (np.bincount(of[counts == r], minlength=size) for r in range(1, DISCOUNTED + 1))
@@ -186,9 +206,9 @@ def _sums(counts: np.ndarray, spread: np.ndarray) -> bytes:
     return np.concatenate([times, [counts.sum(), (counts > 0).sum()], spread.ravel()]).astype(float).tobytes()
 
 
-def _ask(chunk: int, texts: Texts, order: int, common: np.ndarray, buckets: int) -> pd.DataFrame:
+def _ask(chunk: int, texts: Texts, order: int, common: np.ndarray, buckets: int, part: int) -> pd.DataFrame:
     """The chunk's n-grams by partition, and a row with the sums of those it counts itself."""
-    grams = Grams(texts, order, common, buckets)
+    grams = Grams(texts, order, common, buckets, part)
     counts = grams.trained.astype("<u4"), np.bincount(grams.index, minlength=len(grams.at)).astype("<u4")
     lower = texts.lower[grams.at].astype("<f4")
     sums = _sums(grams.trained[grams.own], np.zeros((DISCOUNTED + 2, len(common))))
@@ -212,11 +232,11 @@ def _counted(rows: pd.DataFrame, common: np.ndarray, least: int) -> pd.DataFrame
     cells = [[*map(_unpack, cell, types)] for cell in rows["cell"]]
     hashes, _, new, trained, everywhere, lower = map(np.concatenate, zip(*cells, strict=True))
     histories = np.concatenate([cell[1][np.cumsum(cell[2]) - 1] for cell in cells])
-    grams, at, index = np.unique(hashes, return_index=True, return_inverse=True)
+    grams, at, index = distinct(hashes)
     counts = np.bincount(index, trained, len(grams)).astype(np.int64)
     total = np.bincount(index, everywhere, len(grams))
     alone = total[index] == everywhere
-    histories, of = np.unique(histories[at], return_inverse=True)
+    histories, _, of = distinct(histories[at])
     size = len(histories)
     after, taken = _after(of, size, counts, lower[at])
     replies, done = [], 0
@@ -303,31 +323,38 @@ def score_documents(docs: DataFrame, trained: Column) -> DataFrame:
 
     with shuffle_files_removed(docs.sparkSession):
         state = materialize(texts.mapInPandas(read, CHUNKS))
+        stored = [state]
         for order in range(1, ORDER + 1):
             shared = context.broadcast(common)
-            counted = materialize(_count(_ask_all(state, order, shared, buckets), shared, least))
+            tables = [
+                materialize(_count(_ask_all(state, order, shared, buckets, part), shared, least)) for part in range(PARTS)
+            ]
+            counted = reduce(DataFrame.unionByName, tables)
             level = _level(counted, order, common)
             tokens = level.tokens if order == 1 else tokens
             if order < ORDER:
                 often = [np.frombuffer(row[0], np.uint64) for row in counted.where("array IS NOT NULL").select("common").collect()]
                 common = np.unique(np.concatenate([_start(order), *often]))
-            answers = counted.where("cell IS NOT NULL").select("chunk", "bucket", "cell").groupBy("chunk")
-            both = state.groupBy("chunk").cogroup(answers)
-            told = context.broadcast(level)
-            after = _scores(both, told, buckets, tokens) if order == ORDER else _next(both, told, buckets)
-            done, state = [state, counted], materialize(after)
-            for table in done:
+            told, after = context.broadcast(level), []
+            for part in range(PARTS):
+                here = F.col("chunk") % PARTS == part
+                answers = counted.where(here & F.col("cell").isNotNull()).select("chunk", "bucket", "cell").groupBy("chunk")
+                both = state.where(here).groupBy("chunk").cogroup(answers)
+                done = _scores(both, told, buckets, tokens) if order == ORDER else _next(both, told, buckets)
+                after.append(materialize(done))
+            for table in [*stored, *tables]:
                 discard(table)
+            stored, state = after, reduce(DataFrame.unionByName, after)
     return state
 
 
-def _ask_all(state: DataFrame, order: int, common, buckets: int) -> DataFrame:
-    """The n-grams of all chunks, each addressed to the partition that counts it."""
+def _ask_all(state: DataFrame, order: int, common, buckets: int, part: int) -> DataFrame:
+    """The n-grams of all chunks in one part of the partitions, each addressed to the partition that counts it."""
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for chunk, data in zip(batch["chunk"], batch["state"], strict=True):
-                yield _ask(chunk, Texts.unpacked(data), order, common.value, buckets)
+                yield _ask(chunk, Texts.unpacked(data), order, common.value, buckets, part)
 
     return state.mapInPandas(ask, ROWS)
 

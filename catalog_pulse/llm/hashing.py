@@ -26,6 +26,29 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
+def in_order(hashes: np.ndarray) -> np.ndarray:
+    """The positions that sort the hashes, equal ones in their order.
+
+    Sorts the upper bits of each hash together with its position, which is several times faster than `argsort`.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    keys = np.sort((hashes & ~low) | np.arange(len(hashes), dtype=np.uint64))
+    order = (keys & low).astype(np.int64)
+    found = hashes[order]
+    return order if (found[1:] >= found[:-1]).all() else np.argsort(hashes, kind="stable")
+
+
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes in order, where each occurs first, and for every hash its place among them."""
+    order = in_order(hashes)
+    found = hashes[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = found[1:] != found[:-1]
+    place = np.empty(len(hashes), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return found[new], order[new], place
+
+
 def lower_bytes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of the texts, A-Z lower-cased and a line break after each, and where each text starts."""
     parts = [text.encode("utf-8", "replace") + b"\n" for text in texts]

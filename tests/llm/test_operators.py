@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from catalog_pulse.llm import (
     backoff_model,
     exact_duplicates,
+    hashing,
     near_duplicates,
     packing,
     personal_data,
@@ -168,8 +169,10 @@ def test_base_scores_and_counts_of_the_language_model(docs):
         assert row.base_score == pytest.approx(base) and -math.inf < row.score < 0
 
 
-def test_scores_back_off_from_three_words_to_one(docs):
-    rows = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
+@pytest.mark.parametrize("partition_chars", [backoff_model.PARTITION_CHARS, 20_000])
+def test_scores_back_off_from_three_words_to_one(docs, monkeypatch, partition_chars):
+    monkeypatch.setattr(backoff_model, "PARTITION_CHARS", partition_chars)
+    rows = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).repartition(5)
     found = backoff_model.score_documents(rows, F.col("doc_id") % 3 != 0).collect()
     texts = {row.doc_id: ["<", "<", *_words(row.text), "\n"] for row in rows.collect()}
     counts = [collections.Counter(tuple(t[k - n : k + 1]) for i, t in texts.items() if i % 3 for k in range(2, len(t))) for n in range(3)]
@@ -251,3 +254,11 @@ def test_empty_tables(docs):
         backoff_model.score_documents(none, F.lit(True)),
     ]
     assert [frame.count() for frame in results] == [0] * len(results)
+
+
+def test_hashes_are_ordered_exactly_even_if_their_upper_bits_agree():
+    rng = np.random.default_rng(0)
+    for hashes in (rng.integers(0, 2**64, 5_000, np.uint64), rng.integers(0, 50, 5_000).astype(np.uint64), np.zeros(0, np.uint64)):
+        found, first, place = hashing.distinct(hashes)
+        want = np.unique(hashes, return_index=True, return_inverse=True)
+        assert all((a == b).all() for a, b in zip((found, first, place), want, strict=True))
