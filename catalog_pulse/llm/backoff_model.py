@@ -42,7 +42,7 @@ END, START = np.uint64(1), np.uint64(2)
 CHUNK_CHARS, PARTITION_CHARS = 5_000_000, 16_000_000
 #: The n-grams of one length are sent and counted, and the chunks answered, in so many parts one after another. Each part
 #: deletes what it has sent before the next begins.
-PARTS = 4
+PARTS = 2
 #: A history that occurs more than once in so many characters is spread.
 COMMON_CHARS = 8_192
 
@@ -149,10 +149,11 @@ def _start(length: int) -> np.ndarray:
 class Grams:
     """The distinct n-grams of a chunk, ordered by owning partition and history; those it owns itself come last.
 
-    With `part`, only the n-grams of every PARTS-th partition from there on; the first part has its own ones too.
+    With `part`, a number and how many there are, only the n-grams of every so many partitions; the first part has its
+    own ones too.
     """
 
-    def __init__(self, texts: Texts, order: int, common: np.ndarray, buckets: int, part: int | None = None):
+    def __init__(self, texts: Texts, order: int, common: np.ndarray, buckets: int, part: tuple[int, int] = (0, 1)):
         first = np.cumsum(texts.docs[2]) - texts.docs[2]
         history = np.zeros(len(texts.words), np.uint64)
         gram = mixed(history + texts.words)
@@ -163,10 +164,10 @@ class Grams:
         alone = np.roll(texts.alone, 1)
         alone[first] = False
         trained, tokens = np.repeat(texts.docs[3] > 0, texts.docs[2]), None
-        if part is not None:
+        if part[1] > 1:
             spread = np.where(_find(history, common)[1], gram, history)
-            mine = _bucket(spread, buckets) % PARTS == part
-            tokens = np.flatnonzero((mine & ~alone) | alone if part == 0 else mine & ~alone)
+            mine = _bucket(spread, buckets) % part[1] == part[0]
+            tokens = np.flatnonzero(np.where(alone, part[0] == 0, mine))
             gram, history, trained = gram[tokens], history[tokens], trained[tokens]
         gram, at, index = distinct(gram)
         history = history[at]
@@ -206,7 +207,7 @@ def _sums(counts: np.ndarray, spread: np.ndarray) -> bytes:
     return np.concatenate([times, [counts.sum(), (counts > 0).sum()], spread.ravel()]).astype(float).tobytes()
 
 
-def _ask(chunk: int, texts: Texts, order: int, common: np.ndarray, buckets: int, part: int) -> pd.DataFrame:
+def _ask(chunk: int, texts: Texts, order: int, common: np.ndarray, buckets: int, part: tuple[int, int]) -> pd.DataFrame:
     """The chunk's n-grams by partition, and a row with the sums of those it counts itself."""
     grams = Grams(texts, order, common, buckets, part)
     counts = grams.trained.astype("<u4"), np.bincount(grams.index, minlength=len(grams.at)).astype("<u4")
@@ -326,8 +327,10 @@ def score_documents(docs: DataFrame, trained: Column) -> DataFrame:
         stored = [state]
         for order in range(1, ORDER + 1):
             shared = context.broadcast(common)
+            parts = PARTS if order > 1 else 1  # single words take little
             tables = [
-                materialize(_count(_ask_all(state, order, shared, buckets, part), shared, least)) for part in range(PARTS)
+                materialize(_count(_ask_all(state, order, shared, buckets, (part, parts)), shared, least))
+                for part in range(parts)
             ]
             counted = reduce(DataFrame.unionByName, tables)
             level = _level(counted, order, common)
@@ -339,16 +342,18 @@ def score_documents(docs: DataFrame, trained: Column) -> DataFrame:
             for part in range(PARTS):
                 here = F.col("chunk") % PARTS == part
                 answers = counted.where(here & F.col("cell").isNotNull()).select("chunk", "bucket", "cell").groupBy("chunk")
-                both = state.where(here).groupBy("chunk").cogroup(answers)
+                both = (stored[part] if len(stored) > 1 else state.where(here)).groupBy("chunk").cogroup(answers)
                 done = _scores(both, told, buckets, tokens) if order == ORDER else _next(both, told, buckets)
                 after.append(materialize(done))
-            for table in [*stored, *tables]:
+                if len(stored) > 1:
+                    discard(stored[part])
+            for table in [*tables, *(stored if len(stored) == 1 else [])]:
                 discard(table)
             stored, state = after, reduce(DataFrame.unionByName, after)
     return state
 
 
-def _ask_all(state: DataFrame, order: int, common, buckets: int, part: int) -> DataFrame:
+def _ask_all(state: DataFrame, order: int, common, buckets: int, part: tuple[int, int]) -> DataFrame:
     """The n-grams of all chunks in one part of the partitions, each addressed to the partition that counts it."""
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
