@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalog_pulse.llm.hashing import chunks, distinct, in_order, mixed, summed_arrays, word_hashes
-from catalog_pulse.llm.text import shuffle_files_removed, whole_text
+from catalog_pulse.llm.text import whole_text
 from catalog_pulse.sources.writers import discard, materialize
 
 #: Words in the longest n-grams.
@@ -322,37 +322,47 @@ def score_documents(docs: DataFrame, trained: Column) -> DataFrame:
             yield pd.DataFrame({"chunk": [number], "state": [_read(rows).packed()]})
             number += 1
 
-    with shuffle_files_removed(docs.sparkSession):
-        state = materialize(texts.mapInPandas(read, CHUNKS))
-        stored = [state]
-        for order in range(1, ORDER + 1):
-            shared = context.broadcast(common)
-            parts = PARTS if order > 1 else 1  # single words take little
-            tables = [
-                materialize(_count(_ask_all(state, order, shared, buckets, (part, parts)), shared, least))
-                for part in range(parts)
-            ]
-            counted = reduce(DataFrame.unionByName, tables)
-            level = _level(counted, order, common)
-            tokens = level.tokens if order == 1 else tokens
-            if order < ORDER:
-                often = [np.frombuffer(row[0], np.uint64) for row in counted.where("array IS NOT NULL").select("common").collect()]
-                common = np.unique(np.concatenate([_start(order), *often]))
-            told, after = context.broadcast(level), []
-            for part in range(PARTS):
-                here = F.col("chunk") % PARTS == part
-                answers = counted.where(here & F.col("cell").isNotNull()).select("chunk", "bucket", "cell").groupBy("chunk")
-                both = (stored[part] if len(stored) > 1 else state.where(here)).groupBy("chunk").cogroup(answers)
-                done = _scores(both, told, buckets, tokens) if order == ORDER else _next(both, told, buckets)
-                after.append(materialize(done))
-                if len(stored) > 1:
-                    discard(stored[part])
-            for table in [*tables, *(stored if len(stored) == 1 else [])]:
-                discard(table)
-            stored, state = after, reduce(DataFrame.unionByName, after)
+    state = _stored(texts.mapInPandas(read, CHUNKS))
+    stored = [state]
+    for order in range(1, ORDER + 1):
+        shared = context.broadcast(common)
+        parts = PARTS if order > 1 else 1  # single words take little
+        tables = [
+            _stored(_count(_ask_all(state, order, shared, buckets, (part, parts)), shared, least))
+            for part in range(parts)
+        ]
+        counted = reduce(DataFrame.unionByName, tables)
+        level = _level(counted, order, common)
+        tokens = level.tokens if order == 1 else tokens
+        if order < ORDER:
+            often = [np.frombuffer(row[0], np.uint64) for row in counted.where("array IS NOT NULL").select("common").collect()]
+            common = np.unique(np.concatenate([_start(order), *often]))
+        told, after = context.broadcast(level), []
+        for part in range(PARTS):
+            here = F.col("chunk") % PARTS == part
+            answers = counted.where(here & F.col("cell").isNotNull()).select("chunk", "bucket", "cell").groupBy("chunk")
+            both = (stored[part] if len(stored) > 1 else state.where(here)).groupBy("chunk").cogroup(answers)
+            done = _scores(both, told, buckets, tokens) if order == ORDER else _next(both, told, buckets)
+            after.append(_stored(done))
+            if len(stored) > 1:
+                discard(stored[part])
+        for table in [*tables, *(stored if len(stored) == 1 else [])]:
+            discard(table)
+        stored, state = after, reduce(DataFrame.unionByName, after)
     return state
 
 
+def _stored(frame: DataFrame) -> DataFrame:
+    """The frame as a table of its own.
+
+    Spark deletes the files that were sent for it once the driver's garbage is collected, so that is asked for here;
+    else they would pile up over all parts. The result does not depend on it.
+    """
+    table = materialize(frame)
+    frame.sparkSession.sparkContext._jvm.System.gc()
+    return table
+
+
 def _ask_all(state: DataFrame, order: int, common, buckets: int, part: tuple[int, int]) -> DataFrame:
     """The n-grams of all chunks in one part of the partitions, each addressed to the partition that counts it."""
 

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalog_pulse.llm.text import checkpointed, lower_ascii, whole_text
+from catalog_pulse.llm.text import checkpointed, keep_rows, lower_ascii, whole_text
 
 
 def duplicate_groups(
@@ -68,6 +68,11 @@ def _by_text(rows: DataFrame, texts: DataFrame, collided: DataFrame) -> DataFram
 
 
 def drop_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    verdicts = duplicate_groups(docs, keep).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(verdicts, docs["doc_id"].eqNullSafe(verdicts["kept_id"]), "left_semi")
+    """One row of each group of identical texts, with all its columns.
+
+    The row with the smallest (or largest) id stays, one without an id only where no row of the group has one. Of
+    several rows with the same id and text one stays; another text with that id is judged by its own group.
+    """
+    staying = duplicate_groups(docs, keep).where("kept").groupBy(F.col("text_sha256").alias("key"), "doc_id")
+    kept = checkpointed(staying.agg(F.count("*").alias("copies")))
+    return keep_rows(docs, F.sha2(lower_ascii(whole_text(F.col("text"))), 256), kept)

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalog_pulse.llm.hashing import chunks, mixed, summed_arrays, word_hashes
-from catalog_pulse.llm.text import checkpointed, whole_text
+from catalog_pulse.llm.text import checkpointed, keep_rows, whole_text
 
 SHINGLE_WORDS = 5
 #: Buckets in which shingles are counted to tell rare ones from frequent ones.
@@ -284,11 +284,11 @@ def _group_links(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
             sets = {_identity(s): s for s in shingle_sets(list(rows["text"])) if len(s)}
             new = [i for i in sets if shared.value[i % MARKS] and i not in sent]
             sent.update(new)
-            yield pd.DataFrame({"text_id": np.array(new, np.int64), "shingles": [_six_bytes(sets[i]) for i in new]})
+            yield pd.DataFrame({"text_id": np.array(new, np.int64), "shingles": [sets[i].astype("<u8").tobytes() for i in new]})
 
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
         ids = rows["text_id"].to_numpy()
-        pairs = links([_from_six_bytes(data) for data in rows["shingles"]], percent, rows["component"].to_numpy())
+        pairs = links([np.frombuffer(data, "<u8") for data in rows["shingles"]], percent, rows["component"].to_numpy())
         pairs = np.array(pairs, np.int64).reshape(-1, 2)
         return pd.DataFrame({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
 
@@ -312,17 +312,6 @@ def _linked_texts(docs: DataFrame, texts: DataFrame, families: DataFrame, percen
     return connected_components(found.unionByName(_group_links(docs, groups, percent)))
 
 
-def _six_bytes(shingles: np.ndarray) -> bytes:
-    """48 bits of each hash: enough to tell the shingles of one family apart, and a quarter less to send."""
-    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-
-
-def _from_six_bytes(data: bytes) -> np.ndarray:
-    wide = np.zeros((len(data) // 6, 8), np.uint8)
-    wide[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
-    return wide.reshape(-1).view("<u8")
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest id reachable from each id: columns id and component. edges: pairs a and b.
 
@@ -374,7 +363,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id, with its own columns."""
-    groups = near_duplicate_groups(docs, percent)
-    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+    """One row of each group of near duplicates, the one with the smallest id, with its own columns.
+
+    Rows are told apart by id and text, so texts that share an id are judged apart. A row without an id stays only
+    where no other of its group has one. Of several rows with the same id and text one stays.
+    """
+    key = F.xxhash64("doc_id", whole_text(F.col("text")))
+    groups = near_duplicate_groups(docs.select(key.alias("doc_id"), "text"), percent)
+    groups = groups.select(F.col("doc_id").alias("key"), "component_id").distinct()
+    rows = docs.select(key.alias("key"), "doc_id").groupBy("key", "doc_id").agg(F.count("*").alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "copies")).alias("first")
+    kept = checkpointed(rows.join(groups, "key").groupBy("component_id").agg(first).select("first.*"))
+    return keep_rows(docs, key, kept)

@@ -19,6 +19,10 @@ from catalog_pulse.llm.text import checkpointed, whole_text
 BROADCAST_BYTES = 8_000_000
 
 
+#: The highest repetition rate that is drawn as one number.
+MOST_AT_ONCE = 500
+
+
 def uniform(*columns: Column | str, seed: int = 0) -> Column:
     """A number in [0, 1) drawn from a hash of the columns."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / F.lit(float(2**53))
@@ -86,13 +90,16 @@ def mix_sources(
     size = rates.agg(F.sum(F.coalesce(F.octet_length("rated"), F.lit(0)) + 32)).first()[0] or 0
     rates = F.broadcast(rates) if size <= BROADCAST_BYTES else rates
     key = F.struct("row.doc_id", "row.text")
+    # a sum of Poisson numbers is one itself, so high rates are drawn in parts and no row builds a long array
+    parts = F.greatest(F.ceil(F.col("rate") / MOST_AT_ONCE), F.lit(1)).cast("int")
     copies = (
-        docs.select(F.struct("*").alias("row"))
+        docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at"))
         .join(rates, F.col("row.source").eqNullSafe(F.col("rated")))
-        .withColumn("copies", poisson_count(F.col("rate"), uniform(key, seed=seed)))
+        .select("*", F.explode(F.sequence(F.lit(1), parts)).alias("part"))
+        .withColumn("copies", poisson_count(F.col("rate") / parts, uniform(key, "part", seed=seed)))
         .where("copies > 0")
-        .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
-        .withColumn("place", F.xxhash64(F.lit(seed + 1), "row.doc_id", "copy"))
+        .select("row", "at", "part", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+        .withColumn("place", F.xxhash64(F.lit(seed + 1), "at", "part", "copy"))
     )
     # a random partition and a random place in it: a global shuffle that a lost task repeats exactly
     return copies.repartition("place").sortWithinPartitions("place").select("row.*")

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A word is a run of anything but space, tab, line feed, vertical tab, form feed and carriage return.
@@ -48,13 +45,17 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-@contextmanager
-def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
-    """Jobs run within delete their shuffle files when they end, not when their frames happen to be collected."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+def keep_rows(docs: DataFrame, key: Column, kept: DataFrame) -> DataFrame:
+    """The documents listed in `kept`, one row for each, with their own columns.
+
+    key tells texts with the same doc_id apart. kept: key, doc_id and copies, the number of rows with that key and id;
+    a null id counts as an id. Only documents with several equal rows take a shuffle of their own.
+    """
+    rows = docs.select(F.struct("*").alias("row"), key.alias("row_key"))
+    same = (F.col("row_key") == F.col("key")) & F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
+    once = rows.join(kept.where("copies = 1"), same, "left_semi").select("row.*")
+    repeated = kept.where("copies > 1")
+    if repeated.isEmpty():
+        return once
+    several = rows.join(repeated, same, "left_semi").withColumn("id", F.col("row.doc_id")).dropDuplicates(["row_key", "id"])
+    return once.unionByName(several.select("row.*"))

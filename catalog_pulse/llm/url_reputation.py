@@ -49,13 +49,24 @@ def matching_rule(rules: Sequence[UrlRule], host: Column, path: Column) -> Colum
     return found
 
 
-#: From the whole web down to a host. A domain is a host's last two labels, a suffix its last one.
-LEVELS = {"suffix": -1, "domain": -2, "host": None}
+#: From the whole web down to a host. A suffix is where anyone can register a domain, which has one label more.
+LEVELS = ("suffix", "domain", "host")
+#: Suffixes of two labels; every other suffix is a host's last label.
+LONG_SUFFIXES = (
+    "ac.jp", "ac.uk", "co.id", "co.il", "co.in", "co.jp", "co.ke", "co.kr", "co.nz", "co.th", "co.uk", "co.za", "com.ar",
+    "com.au", "com.br", "com.cn", "com.co", "com.eg", "com.hk", "com.mx", "com.my", "com.ng", "com.pe", "com.ph", "com.pk",
+    "com.pl", "com.sg", "com.tr", "com.tw", "com.ua", "com.vn", "edu.au", "edu.cn", "gob.mx", "gov.au", "gov.br", "gov.cn",
+    "gov.in", "gov.uk", "ne.jp", "net.au", "net.br", "net.cn", "net.nz", "or.jp", "or.kr", "org.au", "org.br", "org.cn",
+    "org.nz", "org.uk", "org.za",
+)
 
 
 def _named(level: str) -> Column:
-    labels = LEVELS[level]
-    return F.col("host") if labels is None else F.substring_index("host", ".", labels)
+    if level == "host":
+        return F.col("host")
+    labels, two = (1 if level == "suffix" else 2), F.substring_index("host", ".", -2)
+    longer = F.substring_index("host", ".", -labels - 1)
+    return F.when(two.isin(*LONG_SUFFIXES), longer).otherwise(F.substring_index("host", ".", -labels))
 
 
 def _prior_strength(groups: DataFrame) -> float:

@@ -262,3 +262,35 @@ def test_hashes_are_ordered_exactly_even_if_their_upper_bits_agree():
         found, first, place = hashing.distinct(hashes)
         want = np.unique(hashes, return_index=True, return_inverse=True)
         assert all((a == b).all() for a, b in zip((found, first, place), want, strict=True))
+
+
+@pytest.mark.parametrize("drop", [exact_duplicates.drop_duplicates, near_duplicates.keep_one_of_each])
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, drop):
+    long, other = " ".join(f"w{i}" for i in range(60)), " ".join(f"v{i}" for i in range(60))
+    rows = [(3, long), (9, long), (9, other), (5, "five"), (5, "five"), (None, "none"), (None, "none"), (None, "five")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS key", "2 AS copies")
+    kept = [(r.doc_id, r.text) for r in drop(docs.repartition(3)).collect()]
+    assert sorted(kept, key=repr) == sorted([(3, long), (9, other), (5, "five"), (None, "none")], key=repr)
+
+
+def test_rows_without_ids_fill_all_partitions_and_high_rates_lose_no_copies(spark):
+    rows = [(None, f"{i:05}", "big") for i in range(5_000)] + [(1, "x", "tiny")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        mixed = source_mix.mix_sources(docs, {"tiny": 0.5}, 0.5)
+        sizes = mixed.groupBy("source", F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.unset(setting)
+    big = [r["count"] for r in sizes if r.source == "big"]
+    assert len(big) == 8 and max(big) < 2 * min(big)
+    assert sum(r["count"] for r in sizes if r.source == "tiny") == pytest.approx(12_500, rel=0.04)
+
+
+def test_sites_below_a_long_suffix_do_not_share_a_reputation(spark):
+    outcomes = [("a.bad.co.uk", False)] * 60 + [("www.fine.co.uk", True)] * 60 + [("fine.org", True)] * 60
+    urls = ["http://new.bad.co.uk/", "http://new.fine.co.uk/", "http://co.uk/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_reputation.judge_urls(pages, spark.createDataFrame(outcomes, "host string, good boolean")).collect()
+    assert {r.page_id: r.verdict for r in found} == {0: "block", 1: "allow", 2: "allow"}
