@@ -339,7 +339,7 @@ def score_documents(docs: DataFrame, trained: Column) -> DataFrame:
             common = np.unique(np.concatenate([_start(order), *often]))
         told, after = context.broadcast(level), []
         for part in range(PARTS):
-            here = F.col("chunk") % PARTS == part
+            here = F.pmod(F.hash("chunk"), F.lit(PARTS)) == part
             answers = counted.where(here & F.col("cell").isNotNull()).select("chunk", "bucket", "cell").groupBy("chunk")
             both = (stored[part] if len(stored) > 1 else state.where(here)).groupBy("chunk").cogroup(answers)
             done = _scores(both, told, buckets, tokens) if order == ORDER else _next(both, told, buckets)
