@@ -17,6 +17,7 @@ soon as the next length has its own.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -342,8 +343,7 @@ def score_documents(docs: DataFrame, trained: Column) -> DataFrame:
             here = F.pmod(F.hash("chunk"), F.lit(PARTS)) == part
             answers = counted.where(here & F.col("cell").isNotNull()).select("chunk", "bucket", "cell").groupBy("chunk")
             both = (stored[part] if len(stored) > 1 else state.where(here)).groupBy("chunk").cogroup(answers)
-            done = _scores(both, told, buckets, tokens) if order == ORDER else _next(both, told, buckets)
-            after.append(_stored(done))
+            after.append(_stored(_scores(both, told, buckets, tokens) if order == ORDER else _next(both, told, buckets)))
             if len(stored) > 1:
                 discard(stored[part])
         for table in [*tables, *(stored if len(stored) == 1 else [])]:
@@ -359,7 +359,10 @@ def _stored(frame: DataFrame) -> DataFrame:
     else they would pile up over all parts. The result does not depend on it.
     """
     table = materialize(frame)
-    frame.sparkSession.sparkContext._jvm.System.gc()
+    context = frame.sparkSession.sparkContext
+    del frame
+    gc.collect()  # Python's references keep frames alive in the driver's JVM
+    context._jvm.System.gc()
     return table
 
 
