@@ -112,12 +112,22 @@ class Texts(NamedTuple):
     base: np.ndarray
 
     def packed(self) -> list[bytes]:
-        words, codes = np.unique(self.words, return_inverse=True)
-        return [*map(_pack, (self.docs, words, codes.astype("<u4"), self.lower.astype("<f4"), self.alone, self.base))]
+        """Words as numbers, frequent ones low; probabilities by word where they depend on nothing else."""
+        words, _, codes = distinct(self.words)
+        by_count = np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable")
+        rank = np.empty(len(words), "<u4")
+        rank[by_count] = np.arange(len(words))
+        words, codes, lower = words[by_count], rank[codes], self.lower.astype("<f4")
+        of_word = np.zeros(len(words), "<f4")
+        of_word[codes] = lower
+        lower = of_word if (of_word[codes] == lower).all() else lower
+        return [*map(_pack, (self.docs, words, _planes(codes), _planes(lower), self.alone, self.base))]
 
     @classmethod
     def unpacked(cls, data: list[bytes]) -> Texts:
-        docs, words, codes, lower, alone, base = map(_unpack, data, ("<i8", "<u8", "<u4", "<f4", "?", "<f8"))
+        docs, words, codes, lower, alone, base = map(_unpack, data, ("<i8", "<u8", "u1", "u1", "?", "<f8"))
+        codes, lower = _from_planes(codes, "<u4"), _from_planes(lower, "<f4")
+        lower = lower[codes] if len(lower) == len(words) else lower
         return cls(docs.reshape(4, -1), words[codes], lower, alone, base.reshape(2, -1))
 
     def per_document(self, values: np.ndarray) -> np.ndarray:
@@ -125,6 +135,15 @@ class Texts(NamedTuple):
         return np.bincount(owner, values, self.docs.shape[1])
 
 
+def _planes(array: np.ndarray) -> np.ndarray:
+    """The first bytes of all numbers, then the second ones, and so on, which makes them easier to compress."""
+    return np.ascontiguousarray(array.view(np.uint8).reshape(-1, array.itemsize).T)
+
+
+def _from_planes(planes: np.ndarray, dtype: str) -> np.ndarray:
+    return np.ascontiguousarray(planes.reshape(np.dtype(dtype).itemsize, -1).T).reshape(-1).view(dtype)
+
+
 def _pack(array: np.ndarray) -> bytes:
     return zstandard.compress(array.tobytes(), 1)
 
