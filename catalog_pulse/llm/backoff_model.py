@@ -60,14 +60,18 @@ class Smoothing(NamedTuple):
 
     @classmethod
     def fit(cls, times: np.ndarray) -> Smoothing:
-        """times[r] is the number of n-grams seen r times, for r up to DISCOUNTED + 1."""
-        r = np.arange(1, DISCOUNTED + 1)
+        """times[r] is the number of n-grams seen r times, for r up to DISCOUNTED + 1.
+
+        Those numbers are smoothed first, by a straight line through their logarithms over log r, so that gaps among
+        the counts of a small corpus don't matter. With numbers proportional to r ** (power - 1), Good-Turing
+        estimation that leaves counts above DISCOUNTED alone comes down to the fractions below, all between 0 and 1.
+        """
+        r = np.arange(1, DISCOUNTED + 2)
+        power = np.polyfit(np.log(r), np.log(times[r] + 0.5), 1)[0] + 1
+        power = power if abs(power) > 1e-6 else 1e-6
+        most = (DISCOUNTED + 1.0) ** power
         discount = np.ones(DISCOUNTED + 2)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            cut = (DISCOUNTED + 1) * times[-1] / times[1]
-            turing = ((r + 1) * times[r + 1] / (r * times[r]) - cut) / (1 - cut)
-        usable = np.isfinite(turing).all() and (turing > 0).all() and (turing < 1).all()
-        discount[r] = turing if usable else (r - 0.5) / r  # small corpora have gaps among their counts
+        discount[r[:-1]] = (most - (1 + 1 / r[:-1]) ** power) / (most - 1)
         return cls(discount)
 
     def probability(self, counts: np.ndarray, after: np.ndarray, taken: np.ndarray, lower: np.ndarray) -> np.ndarray:

@@ -19,6 +19,7 @@ A group returns a spanning tree of its links, never all its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -32,8 +33,10 @@ from catalog_pulse.llm.text import checkpointed, keep_rows, whole_text
 SHINGLE_WORDS = 5
 #: Buckets in which shingles are counted to tell rare ones from frequent ones.
 RARITY_BUCKETS = 1 << 16
-#: Groups of the count vectors, enough to tell texts of ten thousand words apart, and texts per leaf of the R-tree.
-GROUPS, LEAF = 512, 32
+#: Groups of the count vectors, enough to tell texts of ten thousand words apart.
+GROUPS = 512
+#: Texts per leaf of the R-tree, and leaves per branch.
+LEAF = 8
 #: A block of a family holds about so many texts and shingles at most.
 BLOCK_TEXTS, BLOCK_SHINGLES = 1_000, 1_000_000
 #: Texts of a large family that every block is compared with.
@@ -149,33 +152,67 @@ def _families(rare: DataFrame, percent: int) -> DataFrame:
     return ordered.mapInPandas(read, "family long, text_id long").distinct()
 
 
+class Bounds(NamedTuple):
+    """Of each node of a tree: the largest count in every group, and the smallest and the largest size."""
+
+    counts: np.ndarray
+    least: np.ndarray
+    most: np.ndarray
+
+    def of(self, nodes: list[np.ndarray]) -> Bounds:
+        """The bounds of the nodes one level up, each given by its parts."""
+        return Bounds(
+            np.stack([self.counts[node].max(0) for node in nodes]),
+            np.array([self.least[node].min() for node in nodes]),
+            np.array([self.most[node].max() for node in nodes]),
+        )
+
+    def possible(self, nodes: np.ndarray, counts: np.ndarray, size: int, percent: int) -> np.ndarray:
+        """The nodes that may hold a set linked to the one with these counts."""
+        nodes = nodes[(100 * self.most[nodes] >= percent * size) & (100 * size >= percent * self.least[nodes])]
+        both = np.minimum(np.minimum(counts, self.counts[nodes]).sum(1), self.most[nodes])
+        return nodes[100 * both >= percent * (size + self.least[nodes] - both)]
+
+
 class CountTree:
-    """An R-tree over count vectors: texts by size in leaves, leaves in branches, each with its largest counts."""
+    """An R-tree over count vectors: alike texts in leaves, neighbouring leaves in branches."""
 
     def __init__(self, points: list[np.ndarray]):
-        self.counts = np.stack(points).astype(np.int64)
-        self.sizes = self.counts.sum(1)
-        order = np.argsort(self.sizes, kind="stable")
-        self.leaves = np.split(order, range(LEAF, len(order), LEAF))
+        counts = np.stack(points).astype(np.int32)
+        self.sizes = counts.sum(1, dtype=np.int64)
+        self.texts = Bounds(counts, self.sizes, self.sizes)
+        self.leaves = self._parted(np.arange(len(counts)))
+        self.leaf_bounds = self.texts.of(self.leaves)
         self.branches = np.split(np.arange(len(self.leaves)), range(LEAF, len(self.leaves), LEAF))
-        self.leaf_counts = np.stack([self.counts[leaf].max(0) for leaf in self.leaves])
-        self.leaf_sizes = np.array([self.sizes[leaf].min() for leaf in self.leaves])
+        self.branch_bounds = self.leaf_bounds.of(self.branches)
+
+    def _parted(self, texts: np.ndarray) -> list[np.ndarray]:
+        """Leaves of the texts, parted again and again along the line between two that are far apart.
+
+        The cut is the widest gap in the middle half of that line, so that copies of one text stay together.
+        """
+        if len(texts) <= LEAF:
+            return [texts]
+        counts = self.texts.counts[texts]
+        one = counts[np.abs(counts - counts[0]).sum(1).argmax()]
+        other = counts[np.abs(counts - one).sum(1).argmax()]
+        along = counts @ (one - other)
+        order = np.argsort(along, kind="stable")
+        quarter = len(texts) // 4
+        cut = quarter + 1 + np.diff(along[order[quarter : len(texts) - quarter]]).argmax()
+        return self._parted(texts[order[:cut]]) + self._parted(texts[order[cut:]])
+
+    def leaves_near(self, text: int, percent: int) -> np.ndarray:
+        """Leaves that may hold a text linked to this one."""
+        own = self.texts.counts[text], self.sizes[text], percent
+        branches = self.branch_bounds.possible(np.arange(len(self.branches)), *own)
+        leaves = np.concatenate([self.branches[branch] for branch in branches])
+        return self.leaf_bounds.possible(leaves, *own)
 
     def near(self, text: int, percent: int) -> np.ndarray:
         """Texts whose overlap with this one may be large enough, itself included."""
-        counts, size, found = self.counts[text], self.sizes[text], []
-        for branch in self.branches:
-            if not self._possible(counts, size, self.leaf_counts[branch].max(0), self.leaf_sizes[branch].min(), percent):
-                continue
-            for leaf in branch[self._possible(counts, size, self.leaf_counts[branch], self.leaf_sizes[branch], percent)]:
-                texts = self.leaves[leaf]
-                found.append(texts[self._possible(counts, size, self.counts[texts], self.sizes[texts], percent)])
-        return np.concatenate(found)
-
-    @staticmethod
-    def _possible(counts: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
-        most = np.minimum(counts, others).sum(-1)
-        return 100 * most >= percent * (size + sizes - most)
+        texts = np.concatenate([self.leaves[leaf] for leaf in self.leaves_near(text, percent)])
+        return self.texts.possible(texts, self.texts.counts[text], self.sizes[text], percent)
 
 
 def links(sets: list[np.ndarray], percent: int, components: np.ndarray | None = None) -> list[tuple[int, int]]:

@@ -1,9 +1,10 @@
 """Personal data in text: fixed patterns first, then bootstrapped contextual extraction.
 
-Emails, IP addresses, payment cards and phone numbers of the usual shape are found by pattern. These seeds
-show in which contexts - the two words before them - each kind of identifier stands. Contexts and the values
-seen in them form a graph: a context is trusted as far as its values are known identifiers, and a value as far
-as its best context is. After a few rounds of scoring, trusted contexts mark identifiers that no pattern covers.
+Emails, IP addresses, payment cards and phone numbers of the usual shape are found by fixed patterns. These seeds show
+which words stand next to each kind of identifier: the one or two before it, and the one or two after it. Such lexical
+patterns and the values seen in them form a graph. A pattern is trusted as far as its values are believed to be
+identifiers, and a value without a known shape is believed as far as its best trusted pattern is. Each round believes
+new values, and these lead to patterns in which no seed was ever seen.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 #: What an identifier without a known shape looks like: a word with five digits or more, or with an `@`.
 _CANDIDATE = re.compile(r"[^\s,;:!?\"'()<>=]+")
+_WORD = re.compile(r"\w+")
 
 Span = tuple[str, int, int]
 
@@ -71,10 +74,16 @@ def known_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
-def _context(text: str, start: int) -> str:
-    """The two words before a position, lower-cased and without marks; empty with fewer."""
-    words = re.findall(r"\w+", text[max(0, start - 80) : start].lower())[-2:]
-    return " ".join(words) if len(words) == 2 else ""
+def _patterns(text: str, spans: list[tuple]) -> Iterator[list[str]]:
+    """For each span the one and two whole words before it, and those after it, lower-cased; `_` is the span's place."""
+    starts, ends = np.fromiter((i for word in _WORD.finditer(text) for i in word.span()), np.int64).reshape(-1, 2).T
+    for *_, start, end in spans:
+        before, after = np.searchsorted(ends, start, "right"), np.searchsorted(starts, end)
+        near = [text[a:b].lower() for a, b in zip(starts[max(0, before - 2) : before], ends[max(0, before - 2) : before], strict=True)]
+        next_to = [text[a:b].lower() for a, b in zip(starts[after : after + 2], ends[after : after + 2], strict=True)]
+        yield [" ".join([*near[-n:], "_"]) for n in range(1, len(near) + 1)] + [
+            " ".join(["_", *next_to[:n]]) for n in range(1, len(next_to) + 1)
+        ]
 
 
 def _candidates(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
@@ -88,11 +97,11 @@ def _candidates(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
             yield start, end
 
 
-_MENTION = "struct<kind: string, start: long, end: long, value: string, context: string>"
+_MENTION = "struct<kind: string, start: long, end: long, value: string, patterns: array<string>>"
 
 
 def mentions(docs: DataFrame) -> DataFrame:
-    """Per document its known identifiers and its candidates, whose kind is null, each with its context."""
+    """Per document its known identifiers and its candidates, whose kind is null, each with its lexical patterns."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -104,8 +113,8 @@ def mentions(docs: DataFrame) -> DataFrame:
                     rows = spans + [(None, *span) for span in _candidates(text, spans)]
                 found.append(
                     [
-                        {"kind": kind, "start": start, "end": end, "value": text[start:end].lower(), "context": _context(text, start)}
-                        for kind, start, end in rows
+                        {"kind": kind, "start": start, "end": end, "value": text[start:end].lower(), "patterns": patterns}
+                        for (kind, start, end), patterns in zip(rows, _patterns(text, rows) if rows else (), strict=True)
                     ]
                 )
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "mentions": found})
@@ -114,41 +123,47 @@ def mentions(docs: DataFrame) -> DataFrame:
     return texts.mapInPandas(read, f"doc_id long, mentions array<{_MENTION}>")
 
 
-def trusted_contexts(seen: DataFrame, rounds: int, support: int, trust: float) -> DataFrame:
-    """Contexts in which an unknown value is an identifier: context, kind and score.
+def trusted_patterns(seen: DataFrame, rounds: int, support: int, trust: float) -> DataFrame:
+    """Patterns in which an unknown value is an identifier: pattern, kind `of` the identifier and `trust`.
 
-    seen: kind (null: unknown), value and context, one row per mention. A context needs `support` different
-    known values of its kind and a mean value score of `trust` or more.
+    seen: kind (null: unknown), value and patterns, one row per mention. A pattern is trusted if it holds at least
+    `support` different values that are believed to be of one kind, and if their belief makes up a share of `trust` or
+    more of all its values. Each of the `rounds` believes the unknown values in trusted patterns, then trusts anew.
     """
-    edges = seen.where("context != ''").groupBy("context", "value").agg(F.min("kind").alias("kind"))
-    known = edges.where("kind IS NOT NULL").groupBy("context", "kind").agg(F.count("*").alias("seeds"))
-    # only values in a context with enough seeds can change a score
-    edges = checkpointed(edges.join(known.where(F.col("seeds") >= support).withColumnRenamed("kind", "of"), "context"))
-    scored = edges.withColumn("score", (F.col("kind") == F.col("of")).cast("double"))
-    scored = scored.withColumn("score", F.coalesce("score", F.lit(0.0)))
+    edges = seen.select(F.explode("patterns").alias("pattern"), "value", "kind")
+    edges = edges.groupBy("pattern", "value").agg(F.min("kind").alias("kind"))
+    # with fewer values a pattern never finds support
+    sizes = edges.groupBy("pattern").agg(F.count("*").alias("size")).where(F.col("size") >= support)
+    edges = checkpointed(edges.join(sizes, "pattern"))
+    unknown = edges.where("kind IS NULL").drop("kind")
+    seeds = edges.where("kind IS NOT NULL").select("pattern", "size", F.col("kind").alias("of"), F.lit(1.0).alias("belief"))
+
+    def trusted(believed: DataFrame) -> DataFrame:
+        scores = believed.groupBy("pattern", "of").agg(
+            F.count("*").alias("support"), (F.sum("belief") / F.first("size")).alias("trust")
+        )
+        return scores.where((F.col("support") >= support) & (F.col("trust") >= trust)).drop("support")
+
+    patterns = trusted(seeds)
     for _ in range(rounds):
-        contexts = scored.groupBy("context", "of").agg(F.avg("score").alias("trust"))
-        unknown = edges.where("kind IS NULL").join(contexts, ["context", "of"])
-        values = unknown.groupBy("value", "of").agg(F.max("trust").alias("best"))
-        scored = edges.join(values, ["value", "of"], "left").withColumn(
-            "score", F.when(F.col("kind").isNull(), F.col("best")).otherwise((F.col("kind") == F.col("of")).cast("double"))
+        values = unknown.join(patterns, "pattern").groupBy("value").agg(
+            F.max_by("of", F.struct("trust", "of")).alias("of"), F.max("trust").alias("belief")
         )
-    contexts = scored.groupBy("context", "of").agg(F.avg("score").alias("score")).where(F.col("score") >= trust)
-    return contexts.groupBy("context").agg(F.max_by("of", F.struct("score", "of")).alias("found"))
+        patterns = trusted(seeds.unionByName(unknown.join(values, "value").drop("value")))
+    return patterns
 
 
-def find_personal_data(
-    docs: DataFrame, rounds: int = 2, support: int = 5, trust: float = 0.8
-) -> DataFrame:
+def find_personal_data(docs: DataFrame, rounds: int = 3, support: int = 5, trust: float = 0.8) -> DataFrame:
     """Per document doc_id, `known` and `spans`: arrays of kind, start and end, by start and then kind.
 
-    `known` holds the identifiers of the usual shapes, `spans` also those that a trusted context gives away.
+    `known` holds the identifiers of the usual shapes, `spans` also those that a trusted pattern gives away.
     Null text counts as empty. Rows with the same id are judged separately.
     """
     found = checkpointed(mentions(docs)).withColumn("row", F.monotonically_increasing_id())
     each = found.select("row", F.explode("mentions").alias("mention")).select("row", "mention.*")
-    contexts = trusted_contexts(each, rounds, support, trust)
-    added = each.where("kind IS NULL").join(contexts, "context")
+    patterns = trusted_patterns(each, rounds, support, trust)
+    added = each.where("kind IS NULL").select("row", "start", "end", F.explode("patterns").alias("pattern")).join(patterns, "pattern")
+    added = added.groupBy("row", "start", "end").agg(F.max_by("of", F.struct("trust", "of")).alias("found"))
     added = added.groupBy("row").agg(F.collect_list(_span("found", "start", "end")).alias("added"))
     known = F.transform(F.filter("mentions", lambda m: m["kind"].isNotNull()), lambda m: _span(m["kind"], m["start"], m["end"]))
     both = found.withColumn("known", known).join(added, "row", "left")

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalog_pulse.llm.hashing import chunks, lower_bytes, mixed
+from catalog_pulse.llm.hashing import chunks, lower_bytes, mixed, summed_arrays
 from catalog_pulse.llm.text import checkpointed, whole_text
 
 #: Lengths of the n-grams in bytes, and the number of buckets they are hashed into.
@@ -65,13 +65,14 @@ def _count_by_label(sample: DataFrame) -> np.ndarray:
             toxic = rows["label"].to_numpy()[owner] == 1
             counts[0] += np.bincount(bucket[~toxic], minlength=BUCKETS).astype(np.int32)
             counts[1] += np.bincount(bucket[toxic], minlength=BUCKETS).astype(np.int32)
-        yield pd.DataFrame({"counts": [counts.tobytes()]})
+        yield pd.DataFrame({"array": [counts.tobytes()]})
 
-    parts = sample.mapInPandas(count, "counts binary").toLocalIterator()
-    return sum((np.frombuffer(part[0], np.int32).reshape(2, -1) for part in parts), np.zeros((2, BUCKETS), np.int64))
+    return summed_arrays(sample.mapInPandas(count, "array binary"), np.int32).reshape(2, -1)
 
 
-def _fit_logistic(owner: np.ndarray, value: np.ndarray, slot: np.ndarray, labels: np.ndarray, size: int) -> tuple[np.ndarray, float]:
+def _fit_logistic(
+    owner: np.ndarray, value: np.ndarray, slot: np.ndarray, labels: np.ndarray, size: int
+) -> tuple[np.ndarray, float]:
     """Weights and bias of an L2-penalised logistic regression on sparse features, by accelerated descent."""
     n = len(labels)
     weights, bias = np.zeros(size), 0.0
@@ -90,12 +91,16 @@ def _fit_logistic(owner: np.ndarray, value: np.ndarray, slot: np.ndarray, labels
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, most_rows: int = 12_000, most_features: int = 2_000
+    docs: DataFrame, labels: DataFrame, most_rows: int = 12_000, surprise: float = 5.0
 ) -> ToxicityModel:
     """Fit the classifier on at most `most_rows` labelled documents.
 
     docs: doc_id and text. labels: doc_id and label (0 or 1; null is left out). Rows are chosen by a hash of
-    their id. With one label only, every text gets the share of that label as its score.
+    their id. Rows that repeat an id are documents of their own, each with every label of that id; rows without
+    one have no label. With one label only, every text gets a score near that label.
+
+    An n-gram gets a weight if its shares of toxic and other texts differ by `surprise` standard errors or more. At 5,
+    chance alone picks fewer than one of a million n-grams, so all that tell the labels apart take part.
     """
     chosen = labels.where("label IS NOT NULL").select("doc_id", F.col("label").cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
@@ -110,8 +115,8 @@ def train_toxicity(
     share = (counts + 1) / (np.array([[totals[0]], [totals[1]]]) + 2)
     ratio = np.log(share[1] / share[0])
     overall = (counts.sum(0) + 1) / (sum(totals.values()) + 2)
-    surprise = np.abs(share[1] - share[0]) / np.sqrt(overall * (1 - overall))
-    best = np.argsort(-surprise, kind="stable")[:most_features]
+    noise = np.sqrt(overall * (1 - overall) * (1 / totals[0] + 1 / totals[1]))
+    best = np.flatnonzero(np.abs(share[1] - share[0]) >= surprise * noise)
     slots = none.slots.copy()
     slots[best] = np.arange(len(best), dtype=np.int32)
 
@@ -119,13 +124,13 @@ def train_toxicity(
         for rows in chunks(batches):
             owner, slot = _present(rows["text"], slots)
             ends = np.searchsorted(owner, np.arange(len(rows) + 1))
-            slot = slot.astype(np.int16)
+            slot = slot.astype(np.int32)
             yield pd.DataFrame(
                 {"label": rows["label"].to_numpy(), "slots": [slot[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)]}
             )
 
     rows = sample.mapInPandas(features, "label int, slots binary").toPandas()
-    found = [np.frombuffer(row, np.int16) for row in rows["slots"]]
+    found = [np.frombuffer(row, np.int32) for row in rows["slots"]]
     owner, slot = np.repeat(np.arange(len(found)), list(map(len, found))), np.concatenate(found).astype(np.int64)
     weights, bias = _fit_logistic(owner, ratio[best][slot], slot, rows["label"].to_numpy(float), len(best))
     return ToxicityModel(slots, weights * ratio[best], bias)

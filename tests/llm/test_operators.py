@@ -215,6 +215,78 @@ def test_personal_data_by_pattern_and_by_context(spark):
     assert [s.kind for s in found[8].spans] == ["phone"] and found[9].spans == found[10].spans == []
 
 
+def test_found_identifiers_lead_to_new_patterns(spark):
+    """Badge numbers have no known shape. All addresses and numbers are made up for the test."""
+    rng = random.Random(3)
+    other = (f"{rng.choice('abcdefgh')}{i}" for i in range(10_000))
+    seeds = [f"{next(other)} {next(other)} +1 555 010 {1000 + i} rang {next(other)}" for i in range(40)]
+    badges = [f"b{i}-77{i:03}" for i in range(8)]
+    # the word after them gives these away, then the long one before them those that no seed stands near
+    texts = seeds + [f"{next(other)} {badge} rang {next(other)}" for badge in badges[:7]]
+    texts += [f"{next(other)} {'x' * 200} {badge} {next(other)}" for badge in badges]
+    texts += [f"{next(other)} order 12345{i} {next(other)}" for i in range(9)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
+    assert [found[i] for i in range(40, 55)] == [[badge] for badge in badges[:7] + badges]
+    assert all(found[i] == [] for i in range(55, 64))
+    once = personal_data.find_personal_data(docs, rounds=0).collect()
+    assert next(r.spans for r in once if r.doc_id == 54) == []
+
+
+def test_tree_of_counts_visits_fewer_leaves_than_sizes_do_and_loses_no_link():
+    rng = np.random.default_rng(0)
+    sets = []
+    for _ in range(12):
+        base = rng.integers(0, 2**63, 600, np.uint64)
+        for _ in range(40):
+            own = base.copy()
+            own[rng.random(600) < rng.random() * 0.2] = 0
+            own = np.where(own == 0, rng.integers(0, 2**63, 600, np.uint64), own)[: rng.integers(560, 601)]
+            sets.append(np.unique(own))
+    tree = near_duplicates.CountTree([near_duplicates.group_counts(s) for s in sets])
+    sizes = np.sort(tree.sizes)
+    by_size = [sizes[i : i + near_duplicates.LEAF] for i in range(0, len(sizes), near_duplicates.LEAF)]
+    visited = expected = 0
+    for i, one in enumerate(sets):
+        near = set(tree.near(i, 80).tolist())
+        visited += len(tree.leaves_near(i, 80))
+        expected += sum(100 * leaf[-1] >= 80 * len(one) and 100 * len(one) >= 80 * leaf[0] for leaf in by_size)
+        for j, other in enumerate(sets):
+            both = len(np.intersect1d(one, other, assume_unique=True)) if i // 40 == j // 40 else 0
+            assert j in near or 100 * both < 80 * (len(one) + len(other) - both)
+    assert visited < expected / 3
+
+
+def test_toxicity_scores_equal_a_plain_sum_over_ngrams(spark):
+    """The words are made up for the test; `grubel` stands for a toxic one."""
+    rng = random.Random(5)
+    words = [f"{a}{b}o" for a in "bdfgklm" for b in ("an", "ir", "us")]
+    texts = [" ".join([*rng.choices(words, k=30), *(["Grubel"] if i % 4 == 0 else [])]) for i in range(400)]
+    texts += [None, "", "gru", "grubel " * 50_000]
+    rows = [*enumerate(texts), (None, "grubel"), (1, texts[1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS score", "2 AS label").repartition(3)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)] + [(300, None)], "doc_id long, label int")
+    model = toxicity.train_toxicity(docs, labels)
+
+    def bucket(gram):
+        value = (int.from_bytes(gram, "big") + len(gram)) % 2**64
+        for _ in range(2):
+            value = (value ^ value >> 32) * 0xD6E8FEB86659FD93 % 2**64
+        return (value ^ value >> 32) % toxicity.BUCKETS
+
+    def expected(text):
+        data = (text or "").translate(UPPER).encode()
+        grams = {data[i : i + n] for n in toxicity.LENGTHS for i in range(len(data) - n + 1)}
+        slots = {int(model.slots[bucket(gram)]) for gram in grams} - {-1}
+        return 1 / (1 + math.exp(-model.bias - sum(model.weights[slot] for slot in slots)))
+
+    found = toxicity.score_toxicity(docs, model).collect()
+    want = sorted((repr(key), round(expected(text), 9)) for key, text in rows)
+    assert sorted((repr(r.doc_id), round(r.score, 9)) for r in found) == want
+    assert all((r.score >= 0.3) == (r.doc_id % 4 == 0) for r in found if r.doc_id is not None and r.doc_id < 400)
+    assert toxicity.score_toxicity(docs.limit(0), toxicity.train_toxicity(docs.limit(0), labels)).isEmpty()
+
+
 def test_url_rules_and_reputation(spark):
     urls = ["https://A.good.org/x?y", "http://b.bad.net/", "http://new.bad.net/z#t", "no host", None]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
@@ -226,19 +298,22 @@ def test_url_rules_and_reputation(spark):
     assert found[3] == found[4] == ("", "", None, "allow")
 
 
-def test_classifiers_on_held_out_documents(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+@pytest.mark.parametrize(
+    ("column", "train", "score", "recall", "precision"),
+    [
+        ("toxic", toxicity.train_toxicity, toxicity.score_toxicity, 0.875, 0.9),
+        ("quality", quality_classifier.train_quality, quality_classifier.score_quality, 0.9, 0.85),
+    ],
+)
+def test_classifiers_on_held_out_documents(spark, column, train, score, recall, precision):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    for column, train, score in (
-        ("toxic", toxicity.train_toxicity, toxicity.score_toxicity),
-        ("quality", quality_classifier.train_quality, quality_classifier.score_quality),
-    ):
-        model = train(docs, labels.where(~held_out).select("doc_id", F.col(column).alias("label")))
-        right = score(docs, model).join(labels.where(held_out), "doc_id").agg(
-            F.avg(((F.col("score") >= 0.3) == (F.col(column) == 1)).cast("int"))
-        )
-        assert right.first()[0] > 0.85
+    model = train(docs, labels.where(~held_out).select("doc_id", F.col(column).alias("label")))
+    judged = score(docs, model).join(labels.where(held_out), "doc_id").select(F.col("score") >= 0.3, F.col(column) == 1)
+    counts = collections.Counter(map(tuple, judged.collect()))
+    assert counts[True, True] >= recall * (counts[True, True] + counts[False, True])
+    assert counts[True, True] >= precision * (counts[True, True] + counts[True, False])
 
 
 def test_empty_tables(docs):
