@@ -15,14 +15,18 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalog_pulse.llm.hashing import chunks
-from catalog_pulse.llm.text import checkpointed, whole_text
+from catalog_pulse.llm.text import LOWER, UPPER, checkpointed, whole_text
 
 END_ID = 1
+#: Marks that often follow a word.
+MARKS = "!#$%&*,.:;?|"
 #: Distinct words whose ids a Python worker remembers before it starts afresh, about 200 bytes each.
 REMEMBERED_WORDS = 1_200_000
 #: Characters of text that are tokenised together.
@@ -31,24 +35,49 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class WordTokenizer:
-    """Token ids of texts, for tokenizers that drop white space: each word is encoded once and remembered."""
+    """Token ids of texts, for tokenizers that drop white space: each word is encoded once and remembered.
+
+    Where the tokenizer ignores case and splits marks off words, "Word", "word," and "word." share one entry.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.splits_marks = self._splits_marks()
+
+    def _splits_marks(self) -> bool:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None or normalizer.normalize_str(UPPER + MARKS) != LOWER + MARKS:
+            return False
+        return all([part for part, _ in splitter.pre_tokenize_str(LOWER + end)] == [LOWER, end] for end in (MARKS, *MARKS))
 
     def ids(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        words = set().union(*split)
+        texts = pc.replace_substring(self._simplified(pa.array(texts, pa.large_string())), "\n", " ")
+        words = pc.split_pattern(texts, " ")
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        self._learn(list(words.difference(self.known)))
-        return (b"".join(map(self.known.__getitem__, text)) for text in split)
-
-    def _learn(self, words: list[str], at_once: int = 20_000) -> None:
+        self._learn([word for word in distinct if word not in self.known])
+        found = pa.array([*map(self.known.__getitem__, distinct)], pa.large_binary()).take(coded.indices)
+        _, ends, ids = found.buffers()
+        ends = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()].tolist()
+        ids = memoryview(ids or b"")
+        return (bytes(ids[a:b]) for a, b in zip(ends, ends[1:], strict=False))
+
+    def _simplified(self, texts: pa.Array) -> pa.Array:
+        """The texts in lower case with a space before marks, where that leaves all ids as they are."""
+        if not self.splits_marks:
+            return texts
+        simple = pc.replace_substring_regex(pc.ascii_lower(texts), rf"(\pL)([{MARKS}])", r"\1 \2")
+        for token in self.tokenizer.get_added_tokens_decoder().values():  # these are found before all else
+            simple = pc.if_else(pc.match_substring(texts, token.content, ignore_case=True), texts, simple)
+        return simple
+
+    def _learn(self, words: list[str], at_once: int = 2_000) -> None:
         """Encode words together, which costs half as much as one by one, and part their ids by offset."""
         for first in range(0, len(words), at_once):
             some = words[first : first + at_once]

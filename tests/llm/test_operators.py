@@ -113,6 +113,22 @@ def test_near_copies_of_one_text_need_no_pairs_of_blocks(spark, monkeypatch):
     assert sum(compared) <= 101 + 21 * near_duplicates.REPRESENTATIVES
 
 
+def test_words_are_encoded_once_whatever_their_case_and_marks():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, plain = packing.WordTokenizer(path), Tokenizer.from_file(path)
+    texts = [
+        "Word word, WORD. word!!",
+        "",
+        "a<|endoftext|>B, <|ENDOFTEXT|>. It's 12,5.",
+        " \u00c1rbol, \u00e1rbol\tx\n\nA\u0301. #\u0338 \u03a3\u0391\u03a3; a,'s",
+    ]
+    ids = [np.frombuffer(found, "<u4").tolist() for found in encoder.ids(texts)]
+    assert ids == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [word for word in encoder.known if word.lower().startswith("word")] == ["word"]
+
+
 def test_pieces_hold_the_tokenizers_ids_and_fit(docs):
     from tokenizers import Tokenizer
 
