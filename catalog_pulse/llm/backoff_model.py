@@ -4,6 +4,9 @@ A word's probability after the two words before it is the Good-Turing discounted
 seen together, else its probability after one word, and then on its own, times a weight that makes each history's
 distribution add up to 1. Histories are told apart by a 64-bit hash of all their words.
 
+Every word gets a number, the lower the more often it occurs. Chunks hold and send numbers, since they take less room
+than hashes of words or n-grams.
+
 The corpus is split into chunks of documents. For each n-gram length in turn, a chunk sends its distinct n-grams to
 the partitions that own their histories, where they are counted. The answers are a table, partitioned by history, of
 each count and what the weight of the history follows from. So a frequent n-gram costs one entry per chunk, however
@@ -37,12 +40,12 @@ from catalog_pulse.sources.writers import discard, materialize
 ORDER = 3
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
-#: Hashes that stand for the end of a text and for the words before its first.
-END, START = np.uint64(1), np.uint64(2)
+#: The hash that stands for the end of a text, and the hash and number of the words before its first.
+END, START = np.uint64(1), np.uint64(0)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Characters per chunk of documents and per partition of the n-grams.
 CHUNK_CHARS, PARTITION_CHARS = 5_000_000, 16_000_000
-#: The n-grams of one length are sent and counted, and the chunks answered, in so many parts one after another. Each part
-#: deletes what it has sent before the next begins.
+#: The chunks get their answers in so many parts one after another. Each part deletes what it has sent before the next begins.
 PARTS = 2
 #: A history that occurs more than once in so many characters is spread.
 COMMON_CHARS = 8_192
@@ -74,8 +77,10 @@ class Smoothing(NamedTuple):
         discount[r[:-1]] = (most - (1 + 1 / r[:-1]) ** power) / (most - 1)
         return cls(discount)
 
-    def probability(self, counts: np.ndarray, after: np.ndarray, taken: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """Probability of words after their histories.
+    def probability(
+        self, counts: np.ndarray, after: np.ndarray, taken: np.ndarray, lower: np.ndarray, of: np.ndarray | int = 0
+    ) -> np.ndarray:
+        """Probability of words after their histories; `of` tells which history each word has.
 
         after: by row, how many training tokens follow the history, and how many distinct words do so 1, 2, ...
         DISCOUNTED times. taken: the sum of the lower-order probabilities of the words seen there.
@@ -84,9 +89,9 @@ class Smoothing(NamedTuple):
         total = after[0]
         kept = total - ((1 - self.discount[r]) * r) @ after[1:]
         left = np.maximum(1 - kept / np.maximum(total, 1), 0.5 / (total + 0.5))
-        seen = counts * self.discount[np.minimum(counts, DISCOUNTED + 1)] * (1 - left) / np.maximum(kept, 1e-300)
+        share = (1 - left) / np.maximum(kept, 1e-300)
         weight = np.where(total > 0, left / np.maximum(1 - taken, 1e-7), 1)  # sums are exact to about 1e-7
-        return np.where(counts > 0, seen, weight * lower)
+        return np.where(counts > 0, counts * self.discount[np.minimum(counts, DISCOUNTED + 1)] * share[of], weight[of] * lower)
 
 
 class Level(NamedTuple):
@@ -94,6 +99,8 @@ class Level(NamedTuple):
 
     order: int
     smoothing: Smoothing
+    #: How many n-grams were seen 0, 1, 2, ... times.
+    times: np.ndarray
     tokens: int
     distinct: int
     #: Hashes of the histories that are spread, sorted, and their sums over all partitions.
@@ -103,57 +110,49 @@ class Level(NamedTuple):
 
 
 class Texts(NamedTuple):
-    """The documents of a chunk and what is known about their tokens so far."""
+    """The documents of a chunk and what is known about their tokens so far.
+
+    Arrays about words or n-grams have an entry in front that stands for the words before a text's first.
+    """
 
     #: By row: ids, whether there is an id, tokens, whether the document is for training.
     docs: np.ndarray
+    #: What tells the chunk's distinct words apart in the whole corpus, ascending: hashes at first, then numbers.
     words: np.ndarray
-    #: Each token's probability by the n-grams so far.
+    #: Where each token's word stands in `words`.
+    codes: np.ndarray
+    #: By distinct n-gram of the length counted last: its probability, and whether it occurs in no other chunk.
     lower: np.ndarray
-    #: Whether the longest n-gram so far that each token ends occurs in no other chunk.
     alone: np.ndarray
     #: By row: known tokens and base score of each document.
     base: np.ndarray
 
     def packed(self) -> list[bytes]:
-        """Words as numbers, frequent ones low; probabilities by word where they depend on nothing else."""
-        words, _, codes = distinct(self.words)
-        by_count = np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable")
-        rank = np.empty(len(words), "<u4")
-        rank[by_count] = np.arange(len(words))
-        words, codes, lower = words[by_count], rank[codes], self.lower.astype("<f4")
-        of_word = np.zeros(len(words), "<f4")
-        of_word[codes] = lower
-        lower = of_word if (of_word[codes] == lower).all() else lower
-        return [*map(_pack, (self.docs, words, _planes(codes), _planes(lower), self.alone, self.base))]
+        steps = np.diff(self.words, prepend=np.uint64(0))
+        return [*map(_pack, (self.docs, steps, self.codes.astype("<u4"), self.lower.astype("<f4"), self.alone, self.base))]
 
     @classmethod
     def unpacked(cls, data: list[bytes]) -> Texts:
-        docs, words, codes, lower, alone, base = map(_unpack, data, ("<i8", "<u8", "u1", "u1", "?", "<f8"))
-        codes, lower = _from_planes(codes, "<u4"), _from_planes(lower, "<f4")
-        lower = lower[codes] if len(lower) == len(words) else lower
-        return cls(docs.reshape(4, -1), words[codes], lower, alone, base.reshape(2, -1))
-
-    def per_document(self, values: np.ndarray) -> np.ndarray:
-        owner = np.repeat(np.arange(self.docs.shape[1]), self.docs[2])
-        return np.bincount(owner, values, self.docs.shape[1])
+        docs, steps, codes, lower, alone, base = map(_unpack, data, ("<i8", "<u8", "<u4", "<f4", "?", "<f8"))
+        return cls(docs.reshape(4, -1), np.cumsum(steps, dtype=np.uint64), codes, lower, alone, base.reshape(2, -1))
 
+    def owners(self) -> np.ndarray:
+        """The document of each token."""
+        return np.repeat(np.arange(self.docs.shape[1], dtype=np.int32), self.docs[2])
 
-def _planes(array: np.ndarray) -> np.ndarray:
-    """The first bytes of all numbers, then the second ones, and so on, which makes them easier to compress."""
-    return np.ascontiguousarray(array.view(np.uint8).reshape(-1, array.itemsize).T)
-
-
-def _from_planes(planes: np.ndarray, dtype: str) -> np.ndarray:
-    return np.ascontiguousarray(planes.reshape(np.dtype(dtype).itemsize, -1).T).reshape(-1).view(dtype)
+    def trained(self) -> np.ndarray:
+        """Whether each token is for training."""
+        return np.repeat(self.docs[3] > 0, self.docs[2])
 
 
 def _pack(array: np.ndarray) -> bytes:
-    return zstandard.compress(array.tobytes(), 1)
+    """Compress the first bytes of all numbers, then the second ones, and so on, which takes less room."""
+    return zstandard.compress(np.ascontiguousarray(array.reshape(-1).view(np.uint8).reshape(-1, array.itemsize).T).tobytes(), 1)
 
 
 def _unpack(data: bytes, dtype: str) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), dtype)
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(dtype)
 
 
 def _find(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -162,57 +161,79 @@ def _find(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, among[at] == values
 
 
+def _longer(history: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hashes of n-grams from those of their histories and the numbers of their last words."""
+    return mixed(history + word + _STEP)
+
+
 def _start(length: int) -> np.ndarray:
     """The history of so many words before the first word of a text."""
     history = np.zeros(1, np.uint64)
     for _ in range(length):
-        history = mixed(history + START)
+        history = _longer(history, START)
     return history
 
 
-class Grams:
-    """The distinct n-grams of a chunk, ordered by owning partition and history; those it owns itself come last.
+def _pairs(history: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs in order, as two arrays, the positions that sort all pairs, and where each distinct one begins."""
+    low, middle = len(codes).bit_length(), int(codes.max()).bit_length()
+    if int(history.max()).bit_length() + middle + low <= 64:  # then one number holds a pair and its position
+        keys = (history.astype(np.uint64) << np.uint64(middle)) | codes
+        keys = np.sort((keys << np.uint64(low)) | np.arange(len(codes), dtype=np.uint64))
+        at = (keys & np.uint64((1 << low) - 1)).astype(np.int64)
+        keys >>= np.uint64(low)
+        begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        keys = keys[begin]
+        return (keys >> np.uint64(middle)).astype(np.int64), (keys & np.uint64((1 << middle) - 1)).astype(np.int64), at, begin
+    at = np.lexsort((codes, history))
+    history, codes = history[at].astype(np.int64), codes[at].astype(np.int64)
+    begin = np.flatnonzero(np.append(True, (history[1:] != history[:-1]) | (codes[1:] != codes[:-1])))
+    return history[begin], codes[begin], at, begin
 
-    With `part`, a number and how many there are, only the n-grams of every so many partitions; the first part has its
-    own ones too.
-    """
 
-    def __init__(self, texts: Texts, order: int, common: np.ndarray, buckets: int, part: tuple[int, int] = (0, 1)):
+class Grams:
+    """The distinct n-grams of a chunk, ordered by owning partition and history; those it owns itself come last."""
+
+    def __init__(self, texts: Texts, order: int, common: np.ndarray, buckets: int):
         first = np.cumsum(texts.docs[2]) - texts.docs[2]
-        history = np.zeros(len(texts.words), np.uint64)
-        gram = mixed(history + texts.words)
-        for length in range(1, order):
-            history = np.roll(gram, 1)
-            history[first] = _start(length)
-            gram = mixed(history + texts.words)
-        alone = np.roll(texts.alone, 1)
-        alone[first] = False
-        trained, tokens = np.repeat(texts.docs[3] > 0, texts.docs[2]), None
-        if part[1] > 1:
-            spread = np.where(_find(history, common)[1], gram, history)
-            mine = _bucket(spread, buckets) % part[1] == part[0]
-            tokens = np.flatnonzero(np.where(alone, part[0] == 0, mine))
-            gram, history, trained = gram[tokens], history[tokens], trained[tokens]
-        gram, at, index = distinct(gram)
-        history = history[at]
-        at = at if tokens is None else tokens[at]
-        alone = alone[at]
-        by = np.where(_find(history, common)[1] & ~alone, gram, history)
-        shared, own = (np.flatnonzero(x)[in_order(by[x])] for x in (~alone, alone))
-        by_place = np.concatenate([shared, own])
-        rank = np.empty(len(at), np.int64)
-        rank[by_place] = np.arange(len(at))
-        #: The n-gram that each token ends, and a token that ends each n-gram.
-        self.index, self.at = rank[index], at[by_place]
-        self.hashes, self.histories, by = gram[by_place], history[by_place], by[by_place]
-        place = np.append(_bucket(by[: len(shared)], buckets), np.full(len(own), buckets, np.uint64))
-        self.trained = np.bincount(self.index[trained], minlength=len(at))
-        self.new = np.ones(len(at), bool)
-        self.new[1:] = (self.histories[1:] != self.histories[:-1]) | (place[1:] != place[:-1])
+        ends, columns, hashes = texts.codes, [texts.words], _longer(np.uint64(0), texts.words)
+        for length in range(2, order + 1):
+            history = np.roll(ends, 1)
+            history[first] = 0
+            history, word, self.tokens, begin = _pairs(history, texts.codes)
+            self.sizes = np.diff(begin, append=len(texts.codes))
+            if length < order:
+                ends = np.empty(len(texts.codes), np.int64)
+                ends[self.tokens] = np.repeat(np.arange(1, len(begin) + 1), self.sizes)
+                history, last = np.append(0, history), texts.words[np.append(0, word)]
+                columns, hashes = [*(column[history] for column in columns), last], _longer(hashes[history], last)
+        at, spread = _find(hashes, common)
+        spread &= ~texts.alone
+        place = np.where(texts.alone, np.uint64(buckets), _bucket(hashes, buckets))[history]
+        often = np.flatnonzero(spread[history])
+        place[often] = _bucket(_longer(hashes[history[often]], texts.words[word[often]]), buckets)
+        #: The n-grams in ascending order of history and word, as `sizes` and `tokens` have them, by place in this one.
+        self.by = (np.sort((place << np.uint64(32)) | np.arange(len(place), dtype=np.uint64)) & np.uint64(2**32 - 1)).astype(np.int64)
+        place, history = place[self.by], history[self.by]
+        self.words = texts.words[word[self.by]]
+        self.lower = texts.lower[ends[self.tokens[begin]]][self.by]
+        self.everywhere = self.sizes[self.by]
+        self.trained = np.add.reduceat(texts.trained()[self.tokens], begin, dtype=np.int64)[self.by]
+        self.new = np.append(True, (history[1:] != history[:-1]) | (place[1:] != place[:-1]))
+        #: What follows is by history and partition: its words, and where it stands among the common ones, else -1.
+        history = history[self.new]
+        self.histories = [column[history] for column in columns]
+        self.common = np.where(spread, at, -1)[history]
         ends = np.searchsorted(place, np.arange(buckets + 1, dtype=np.uint64))
-        self.own = slice(ends[-1], len(at))
+        self.own = slice(ends[-1], len(place))
         self.cells = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(ends, ends[1:], strict=False)) if a < b]
 
+    def in_order(self, values: np.ndarray) -> np.ndarray:
+        """Values of the n-grams in ascending order of history and word."""
+        ordered = np.empty_like(values)
+        ordered[self.by] = values
+        return ordered
+
 
 def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """The partition of each hash; it grows with the hash."""
@@ -231,20 +252,79 @@ def _sums(counts: np.ndarray, spread: np.ndarray) -> bytes:
     return np.concatenate([times, [counts.sum(), (counts > 0).sum()], spread.ravel()]).astype(float).tobytes()
 
 
-def _ask(chunk: int, texts: Texts, order: int, common: np.ndarray, buckets: int, part: tuple[int, int]) -> pd.DataFrame:
+def _ask_words(chunk: int, texts: Texts, buckets: int) -> pd.DataFrame:
+    """The chunk's distinct words by partition."""
+    words, size = texts.words[1:], len(texts.words)
+    counts = [np.bincount(codes, minlength=size)[1:].astype("<u4") for codes in (texts.codes[texts.trained()], texts.codes)]
+    ends = np.searchsorted(_bucket(words, buckets), np.arange(buckets + 1, dtype=np.uint64))
+    cells = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(ends, ends[1:], strict=False)) if a < b]
+    rows = [(chunk, i, [_pack(words[own]), *(_pack(count[own]) for count in counts)], None, None) for i, own in cells]
+    return pd.DataFrame(rows, columns=COLUMNS)
+
+
+def _counted_words(rows: pd.DataFrame, buckets: int, least: int) -> pd.DataFrame:
+    """Replace one partition's words by their numbers and counts.
+
+    Frequent words have low numbers, which take less room. Adds a row as `_counted` does.
+    """
+    cells = [[*map(_unpack, cell, ("<u8", "<u4", "<u4"))] for cell in rows["cell"]]
+    hashes, trained, everywhere = map(np.concatenate, zip(*cells, strict=True))
+    words, _, index = distinct(hashes)
+    counts = np.bincount(index, trained, len(words)).astype(np.int64)
+    total = np.bincount(index, everywhere, len(words))
+    numbers = np.empty(len(words), np.uint64)
+    numbers[np.argsort(-total, kind="stable")] = np.arange(len(words), dtype=np.uint64)
+    numbers = numbers * np.uint64(buckets) + np.uint64(rows["bucket"].iloc[0] + 1)  # 0 is START
+    alone = total[index] == everywhere
+    ends = np.cumsum([len(cell[0]) for cell in cells])[:-1]
+    replies = [[*map(_pack, reply)] for reply in zip(*(np.split(x, ends) for x in (numbers[index], counts[index], alone)), strict=True)]
+    often = _longer(np.uint64(0), numbers[total > least])
+    sums = pd.DataFrame([(None, None, None, _sums(counts, np.zeros(0)), often.tobytes())], columns=COLUMNS)
+    return pd.concat([rows.assign(cell=replies), sums], ignore_index=True)
+
+
+def _known_words(texts: Texts, rows: pd.DataFrame, level: Level) -> Texts:
+    """A chunk's documents with its words as numbers, their probabilities, and the base scores."""
+    replies = [[*map(_unpack, cell, ("<u8", "<i8", "?"))] for cell in rows.sort_values("bucket")["cell"]]
+    numbers, counts, alone = map(np.concatenate, zip(*replies, strict=True))
+    by = np.argsort(numbers)
+    codes = np.zeros(len(by) + 1, np.uint32)
+    codes[by + 1] = np.arange(1, len(by) + 1)
+    codes, counts = codes[texts.codes], counts[by]
+    after, one = np.append(level.tokens, level.times[1:-1])[:, None], np.ones(1)
+    lower = level.smoothing.probability(counts, after, 0 * one, one)
+    base = np.log10((counts + 0.5) / (level.tokens + 0.5 * (level.distinct + 1)))
+    owners, size = texts.owners(), texts.docs.shape[1]
+    base = np.stack([np.bincount(owners, np.append(0, x)[codes], size) for x in (counts > 0, base)])
+    return Texts(texts.docs, np.append(START, numbers[by]), codes, np.append(1, lower), np.append(False, alone[by]), base)
+
+
+def _ask(chunk: int, texts: Texts, order: int, common: np.ndarray, buckets: int) -> pd.DataFrame:
     """The chunk's n-grams by partition, and a row with the sums of those it counts itself."""
-    grams = Grams(texts, order, common, buckets, part)
-    counts = grams.trained.astype("<u4"), np.bincount(grams.index, minlength=len(grams.at)).astype("<u4")
-    lower = texts.lower[grams.at].astype("<f4")
+    grams = Grams(texts, order, common, buckets)
     sums = _sums(grams.trained[grams.own], np.zeros((DISCOUNTED + 2, len(common))))
     rows = [(None, chunk % buckets, None, sums, b"")]
+    counts = grams.trained.astype("<u4"), grams.everywhere.astype("<u4")
+    lower, before = np.where(grams.trained > 0, grams.lower, 0).astype("<f4"), 0
     for bucket, own in grams.cells:
-        new = grams.new[own]
-        parts = grams.hashes[own], grams.histories[own][new], new, *(count[own] for count in counts), lower[own]
-        rows.append((chunk, bucket, [*map(_pack, parts)], None, None))
+        here = slice(before, before := before + np.count_nonzero(grams.new[own]))
+        first, *others = (column[here] for column in grams.histories)
+        parts = grams.new[own], grams.words[own], *(count[own] for count in counts), lower[own]
+        rows.append((chunk, bucket, [*map(_pack, (*parts, np.diff(first, prepend=np.uint64(0)), *others))], None, None))
     return pd.DataFrame(rows, columns=COLUMNS)
 
 
+def _received(cell: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Hashes of a cell's histories, by n-gram, and of its n-grams; where a history begins; counts and probabilities."""
+    new, words, trained, everywhere, lower = map(_unpack, cell[:5], ("?", "<u8", "<u4", "<u4", "<f4"))
+    first, *others = (_unpack(column, "<u8") for column in cell[5:])
+    histories = _longer(np.uint64(0), np.cumsum(first, dtype=np.uint64))
+    for column in others:
+        histories = _longer(histories, column)
+    histories = histories[np.cumsum(new) - 1]
+    return histories, _longer(histories, words), new, trained, everywhere, lower
+
+
 def _counted(rows: pd.DataFrame, common: np.ndarray, least: int) -> pd.DataFrame:
     """Replace one partition's n-grams by their counts and their histories' sums.
 
@@ -253,23 +333,25 @@ def _counted(rows: pd.DataFrame, common: np.ndarray, least: int) -> pd.DataFrame
     kept, rows = rows[rows["cell"].isna()], rows[rows["cell"].notna()]
     if not len(rows):
         return kept
-    types = "<u8", "<u8", "?", "<u4", "<u4", "<f4"
-    cells = [[*map(_unpack, cell, types)] for cell in rows["cell"]]
-    hashes, _, new, trained, everywhere, lower = map(np.concatenate, zip(*cells, strict=True))
-    histories = np.concatenate([cell[1][np.cumsum(cell[2]) - 1] for cell in cells])
+    cells = [_received(cell) for cell in rows["cell"]]
+    histories, hashes, new, trained, everywhere, lower = map(np.concatenate, zip(*cells, strict=True))
+    ends = np.cumsum([len(cell[0]) for cell in cells])
+    del cells
     grams, at, index = distinct(hashes)
     counts = np.bincount(index, trained, len(grams)).astype(np.int64)
     total = np.bincount(index, everywhere, len(grams))
     alone = total[index] == everywhere
+    below = np.zeros(len(grams), np.float32)
+    below[index[trained > 0]] = lower[trained > 0]
     histories, _, of = distinct(histories[at])
-    size = len(histories)
-    after, taken = _after(of, size, counts, lower[at])
+    after, taken = _after(of, len(histories), counts, below)
     replies, done = [], 0
-    for cell in cells:
-        part = slice(done, done := done + len(cell[0]))
-        own = index[part]
-        asked = of[own[cell[2]]]
-        replies.append([_pack(counts[own]), _pack(after[:, asked]), _pack(taken[asked].astype("<f4")), _pack(alone[part])])
+    for end in ends:
+        part = slice(done, done := end)
+        own, begin = index[part], np.flatnonzero(new[part])
+        asked, found = of[own[begin]], counts[own]
+        unseen = np.minimum.reduceat(found, begin) == 0  # only then does the chunk need what is taken
+        replies.append([*map(_pack, (found, after[:, asked], np.where(unseen, taken[asked], 0).astype("<f4"), alone[part]))])
     spread = np.zeros((DISCOUNTED + 2, len(common)))
     place, found = _find(histories, common)
     spread[:, place[found]] = np.vstack([after, taken])[:, found]
@@ -277,30 +359,38 @@ def _counted(rows: pd.DataFrame, common: np.ndarray, least: int) -> pd.DataFrame
     return pd.concat([kept, rows.assign(cell=replies), total], ignore_index=True)
 
 
-def _answered(chunk: pd.DataFrame, rows: pd.DataFrame, level: Level, buckets: int) -> Texts:
-    """A chunk's documents with the probabilities that follow from the replies of all partitions."""
-    texts = Texts.unpacked(chunk["state"].iloc[0])
+def _answered(texts: Texts, rows: pd.DataFrame, level: Level, buckets: int) -> tuple[Grams, np.ndarray, np.ndarray]:
+    """A chunk's n-grams, their probabilities that follow from the replies of all partitions, and which occur nowhere else.
+
+    Both arrays are in ascending order of history and word.
+    """
     grams = Grams(texts, level.order, level.common, buckets)
-    replies = rows.sort_values("bucket")["cell"]
-    replies = [[*map(_unpack, cell, ("<i8", "<i8", "<f4", "?"))] for cell in replies]
-    own, before = grams.own, texts.lower[grams.at].astype(float)
+    replies = [[*map(_unpack, cell, ("<i8", "<i8", "<f4", "?"))] for cell in rows.sort_values("bucket")["cell"]]
+    own, before = grams.own, grams.lower.astype(float)
     if own.start < own.stop:
         of = np.cumsum(grams.new[own]) - 1
         replies.append([grams.trained[own], *_after(of, of[-1] + 1, grams.trained[own], before[own]), np.ones(len(of), bool)])
     counts, after, taken, alone = zip(*replies, strict=True)
-    counts, alone, history = np.concatenate(counts), np.concatenate(alone)[grams.index], np.cumsum(grams.new) - 1
-    after = np.concatenate([part.reshape(DISCOUNTED + 1, -1) for part in after], axis=1)[:, history]
-    taken = np.concatenate(taken).astype(float)[history]
-    place, spread = _find(grams.histories, level.common)
-    spread[own] = False
-    after = np.where(spread, level.after[:, place], after)
-    taken = np.where(spread, level.taken[place], taken)
-    lower = level.smoothing.probability(counts, after, taken, before)[grams.index]
-    if level.order > 1:
-        return texts._replace(lower=lower, alone=alone)
-    base = np.log10((counts + 0.5) / (level.tokens + 0.5 * (level.distinct + 1)))
-    base = np.stack([texts.per_document(x[grams.index]) for x in (counts > 0, base)])
-    return texts._replace(lower=lower, alone=alone, base=base)
+    counts, alone = np.concatenate(counts), np.concatenate(alone)
+    after = np.concatenate([part.reshape(DISCOUNTED + 1, -1) for part in after], axis=1)
+    taken, spread = np.concatenate(taken).astype(float), grams.common >= 0
+    after[:, spread], taken[spread] = level.after[:, grams.common[spread]], level.taken[grams.common[spread]]
+    lower = level.smoothing.probability(counts, after, taken, before, np.cumsum(grams.new) - 1)
+    return grams, grams.in_order(lower), grams.in_order(alone)
+
+
+def _next_texts(texts: Texts, rows: pd.DataFrame, level: Level, buckets: int) -> Texts:
+    """A chunk's documents with what is known once the n-grams of one more length are counted."""
+    if level.order == 1:
+        return _known_words(texts, rows, level)
+    _, lower, alone = _answered(texts, rows, level, buckets)
+    return texts._replace(lower=np.append(1, lower), alone=np.append(False, alone))
+
+
+def _document_scores(texts: Texts, rows: pd.DataFrame, level: Level, buckets: int) -> np.ndarray:
+    """Each document's log10 probability by the longest n-grams."""
+    grams, lower, _ = _answered(texts, rows, level, buckets)
+    return np.bincount(texts.owners()[grams.tokens], np.repeat(np.log10(lower), grams.sizes), texts.docs.shape[1])
 
 
 def _read(docs: pd.DataFrame) -> Texts:
@@ -309,9 +399,10 @@ def _read(docs: pd.DataFrame) -> Texts:
         found, first = word_hashes(list(part["text"]))
         words.append(np.insert(found, first[1:], END))
         sizes.append(np.diff(first) + 1)
-    words, ids = np.concatenate(words), docs["doc_id"]
+    (words, _, codes), ids = distinct(np.concatenate(words)), docs["doc_id"]
     about = ids.fillna(0).to_numpy(np.int64), ids.notna(), np.concatenate(sizes), docs["trained"].to_numpy(bool)
-    return Texts(np.stack(about).astype(np.int64), words, np.ones(len(words)), np.zeros(len(words), bool), np.zeros((2, len(docs))))
+    nothing = np.zeros(0)
+    return Texts(np.stack(about).astype(np.int64), np.append(START, words), codes + 1, nothing, nothing > 0, nothing)
 
 
 def _level(counted: DataFrame, order: int, common: np.ndarray) -> Level:
@@ -319,8 +410,7 @@ def _level(counted: DataFrame, order: int, common: np.ndarray) -> Level:
     if isinstance(sums, int):
         sums = np.zeros(size + 2 + size * len(common))
     spread = sums[size + 2 :].reshape(size, -1)
-    taken = spread[-1] if order > 1 else np.zeros(len(common))  # nothing is below single words
-    return Level(order, Smoothing.fit(sums[:size]), int(sums[size]), int(sums[size + 1]), common, spread[:-1], taken)
+    return Level(order, Smoothing.fit(sums[:size]), sums[:size], int(sums[size]), int(sums[size + 1]), common, spread[:-1], spread[-1])
 
 
 def score_documents(docs: DataFrame, trained: Column) -> DataFrame:
@@ -338,7 +428,7 @@ def score_documents(docs: DataFrame, trained: Column) -> DataFrame:
     chars = texts.agg(F.sum(F.char_length("text"))).first()[0] or 0
     buckets, least = max(1, -(-chars // PARTITION_CHARS)), chars // COMMON_CHARS
     context = docs.sparkSession.sparkContext
-    common = _start(0)
+    common = np.zeros(0, np.uint64)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = TaskContext.get().partitionId() << 32
@@ -350,12 +440,7 @@ def score_documents(docs: DataFrame, trained: Column) -> DataFrame:
     stored = [state]
     for order in range(1, ORDER + 1):
         shared = context.broadcast(common)
-        parts = PARTS if order > 1 else 1  # single words take little
-        tables = [
-            _stored(_count(_ask_all(state, order, shared, buckets, (part, parts)), shared, least))
-            for part in range(parts)
-        ]
-        counted = reduce(DataFrame.unionByName, tables)
+        counted = _stored(_count(_ask_all(state, order, shared, buckets), order, shared, buckets, least))
         level = _level(counted, order, common)
         tokens = level.tokens if order == 1 else tokens
         if order < ORDER:
@@ -369,7 +454,7 @@ def score_documents(docs: DataFrame, trained: Column) -> DataFrame:
             after.append(_stored(_scores(both, told, buckets, tokens) if order == ORDER else _next(both, told, buckets)))
             if len(stored) > 1:
                 discard(stored[part])
-        for table in [*tables, *(stored if len(stored) == 1 else [])]:
+        for table in [counted, *(stored if len(stored) == 1 else [])]:
             discard(table)
         stored, state = after, reduce(DataFrame.unionByName, after)
     return state
@@ -389,33 +474,38 @@ def _stored(frame: DataFrame) -> DataFrame:
     return table
 
 
-def _ask_all(state: DataFrame, order: int, common, buckets: int, part: tuple[int, int]) -> DataFrame:
-    """The n-grams of all chunks in one part of the partitions, each addressed to the partition that counts it."""
+def _ask_all(state: DataFrame, order: int, common, buckets: int) -> DataFrame:
+    """The n-grams of all chunks, each addressed to the partition that counts it."""
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for chunk, data in zip(batch["chunk"], batch["state"], strict=True):
-                yield _ask(chunk, Texts.unpacked(data), order, common.value, buckets, part)
+                texts = Texts.unpacked(data)
+                yield _ask_words(chunk, texts, buckets) if order == 1 else _ask(chunk, texts, order, common.value, buckets)
 
     return state.mapInPandas(ask, ROWS)
 
 
-def _count(asked: DataFrame, common, least: int) -> DataFrame:
-    return asked.groupBy("bucket").applyInPandas(lambda rows: _counted(rows, common.value, least), ROWS)
+def _count(asked: DataFrame, order: int, common, buckets: int, least: int) -> DataFrame:
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        return _counted_words(rows, buckets, least) if order == 1 else _counted(rows, common.value, least)
+
+    return asked.groupBy("bucket").applyInPandas(count, ROWS)
 
 
 def _next(both, level, buckets: int) -> DataFrame:
-    """The chunks with their tokens' probabilities by the n-grams just counted."""
+    """The chunks with the probabilities of the n-grams just counted."""
 
     def answer(chunk: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"chunk": chunk["chunk"], "state": [_answered(chunk, rows, level.value, buckets).packed()]})
+        texts = _next_texts(Texts.unpacked(chunk["state"].iloc[0]), rows, level.value, buckets)
+        return pd.DataFrame({"chunk": chunk["chunk"], "state": [texts.packed()]})
 
     return both.applyInPandas(answer, CHUNKS)
 
 
 def _scores(both, level, buckets: int, tokens: int) -> DataFrame:
     def score(chunk: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        texts = _answered(chunk, rows, level.value, buckets)
+        texts = Texts.unpacked(chunk["state"].iloc[0])
         ids, named, sizes, _ = texts.docs
         return pd.DataFrame(
             {
@@ -424,7 +514,7 @@ def _scores(both, level, buckets: int, tokens: int) -> DataFrame:
                 "n_known": texts.base[0].astype(np.int64),
                 "train_tokens": tokens,
                 "base_score": texts.base[1],
-                "score": texts.per_document(np.log10(texts.lower)),
+                "score": _document_scores(texts, rows, level.value, buckets),
             }
         )
 

@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -332,6 +333,33 @@ def test_classifiers_on_held_out_documents(spark, column, train, score, recall,
     assert counts[True, True] >= precision * (counts[True, True] + counts[True, False])
 
 
+def test_chunks_of_the_language_model_send_few_bytes_per_pair_of_words():
+    rng = np.random.default_rng(0)
+    texts = [" ".join(f"w{i}" for i in rng.zipf(1.3, 500) % 50_000) for _ in range(200)]  # made up for this test
+    rows = pd.DataFrame({"doc_id": range(200), "text": texts, "trained": True})
+    chunk = backoff_model._read(rows)
+    counted = backoff_model._counted_words(backoff_model._ask_words(0, chunk, 1), 1, 10**9)
+    sums = np.frombuffer(counted["array"].iloc[-1])
+    size, none = backoff_model.DISCOUNTED + 2, np.zeros(0)
+    smoothing = backoff_model.Smoothing.fit(sums[:size])
+    level = backoff_model.Level(1, smoothing, sums[:size], int(sums[size]), int(sums[size + 1]), none, none, none)
+    chunk = backoff_model._known_words(chunk, counted[counted["cell"].notna()], level)
+    chunk = chunk._replace(alone=np.zeros(len(chunk.alone), bool))  # as if other chunks had all the words too
+    cells = backoff_model._ask(0, chunk, 2, backoff_model._start(1), 1)["cell"].dropna()
+    words = [["<", *_words(text), "\n"] for text in texts]
+    pairs = {pair for text in words for pair in zip(text, text[1:], strict=False)}
+    assert sum(len(part) for cell in cells for part in cell) < 8 * len(pairs)
+
+
+def test_pairs_are_sorted_alike_whether_or_not_they_fit_one_number():
+    rng = np.random.default_rng(0)
+    history, codes = rng.integers(0, 30, 2_000), rng.integers(1, 30, 2_000).astype(np.uint32)
+    small = backoff_model._pairs(history, codes)
+    large = backoff_model._pairs(history << 50, codes)
+    assert len(small[0]) == len({*zip(history.tolist(), codes.tolist(), strict=True)})
+    assert all((a == b).all() for a, b in zip((small[0] << 50, *small[1:]), large, strict=True))
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
